@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import parsing as P
+from tessera.functions.sql_fragments import (
+    sql_lease_months_part,
+    sql_lease_years,
+    sql_month_number,
+    sql_month_year,
+    sql_remaining_lease_months,
+    sql_storey_avg,
+)
 from tessera.operators import profile as prof
 from tessera.operators.dedupe import distinct_rows
 from tessera.operators.star import number_sales
@@ -101,3 +109,41 @@ DERIVED_FEATURES = ["remaining_lease_months", "flat_age", "storey_avg"]
 def clean_feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate range check (min, quartiles, max) of the derived features."""
     return prof.approx_five_number_summary(clean_table(_raw(spark, tables_dir)), DERIVED_FEATURES)
+
+
+# ---------------------------------------------------------------------------
+# The same jobs stated in plain DuckDB SQL, for testing against another engine.
+
+DEDUPE_ROWS_SQL = "SELECT DISTINCT * FROM resale_raw"
+
+SALE_MONTH_PARTS_SQL = f"""
+SELECT month, {sql_month_year('month')} AS transaction_year, {sql_month_number('month')} AS transaction_month
+FROM (SELECT DISTINCT month FROM resale_raw)
+"""
+
+REMAINING_LEASE_MONTHS_SQL = f"""
+SELECT remaining_lease, {sql_lease_years('remaining_lease')} AS lease_years,
+       {sql_lease_months_part('remaining_lease')} AS lease_months_part,
+       {sql_remaining_lease_months('remaining_lease')} AS remaining_lease_months
+FROM (SELECT DISTINCT remaining_lease FROM resale_raw)
+"""
+
+FLAT_AGE_SQL = f"""
+SELECT month, lease_commence_date, {sql_month_year('month')} AS transaction_year,
+       {sql_month_year('month')} - lease_commence_date AS flat_age
+FROM (SELECT DISTINCT month, lease_commence_date FROM resale_raw)
+"""
+
+STOREY_MIDPOINT_SQL = f"""
+SELECT storey_range, {sql_storey_avg('storey_range')} AS storey_avg
+FROM (SELECT DISTINCT storey_range FROM resale_raw)
+"""
+
+CLEAN_FEATURES_SQL = f"""
+SELECT town, flat_type, flat_model, floor_area_sqm, lease_commence_date,
+       {sql_month_year('month')} AS transaction_year, {sql_month_number('month')} AS transaction_month,
+       {sql_remaining_lease_months('remaining_lease')} AS remaining_lease_months,
+       {sql_month_year('month')} - lease_commence_date AS flat_age,
+       {sql_storey_avg('storey_range')} AS storey_avg, resale_price
+FROM (SELECT DISTINCT * FROM resale_raw)
+"""

@@ -109,3 +109,66 @@ def metrics_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics_log.append_rows(read_table(spark, tables_dir, "metrics_log"), log_path)
     metrics_log.save_metrics(spark, APPEND_EXAMPLE_METRICS, log_path, APPEND_EXAMPLE_MODEL, APPEND_EXAMPLE_TIME)
     return metrics_log.read_log(spark, log_path)
+
+
+# ---------------------------------------------------------------------------
+# The same reports stated in plain DuckDB SQL, for testing against another engine.
+
+_RUNS_CTE = """
+rows AS (SELECT DISTINCT * FROM metrics_log),
+runs AS (SELECT DISTINCT run_id, created_at_utc, model, TRY_CAST(created_at_utc AS TIMESTAMPTZ) AS run_at FROM rows)
+"""
+
+METRICS_LATEST_BY_MODEL_SQL = f"""
+WITH {_RUNS_CTE},
+latest AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY model ORDER BY run_at DESC NULLS LAST, run_id DESC NULLS LAST) AS rn
+    FROM runs) WHERE rn = 1
+)
+SELECT l.model, l.run_id, l.created_at_utc,
+""" + ",\n".join(
+    f"  (SELECT FIRST(r.value) FROM rows r WHERE r.run_id = l.run_id AND r.created_at_utc = l.created_at_utc "
+    f"AND r.model = l.model AND r.metric = '{m}') AS {m}"
+    for m in METRIC_NAMES
+) + """
+FROM latest l ORDER BY l.model
+"""
+
+MODEL_LEADERBOARD_SQL = f"""
+WITH {_RUNS_CTE},
+counts AS (SELECT model, CAST(COUNT(*) AS BIGINT) AS runs FROM (SELECT DISTINCT model, run_id, created_at_utc FROM rows) GROUP BY model),
+rmse AS (
+  SELECT r.model, r.value, r.run_id, TRY_CAST(r.created_at_utc AS TIMESTAMPTZ) AS run_at FROM rows r
+  WHERE r.metric = 'rmse' AND r.value IS NOT NULL AND NOT isnan(r.value)
+),
+best AS (
+  SELECT model, value AS best_rmse, run_id AS best_run_id FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY model ORDER BY value ASC, run_at DESC NULLS LAST, run_id DESC NULLS LAST) AS rn
+    FROM rmse) WHERE rn = 1
+),
+r2 AS (
+  SELECT model, AVG(v) AS mean_r2 FROM (
+    SELECT model, run_id, created_at_utc, AVG(value) AS v FROM rows
+    WHERE metric = 'r2' AND value IS NOT NULL AND NOT isnan(value) GROUP BY ALL) GROUP BY model
+),
+board AS (
+  SELECT c.model, c.runs, b.best_rmse, b.best_run_id, r2.mean_r2
+  FROM counts c LEFT JOIN best b ON c.model = b.model LEFT JOIN r2 ON c.model = r2.model
+)
+SELECT *, CAST(DENSE_RANK() OVER (ORDER BY best_rmse ASC NULLS LAST) AS INTEGER) AS rank
+FROM board ORDER BY rank, model
+"""
+
+METRICS_LOG_APPEND_SQL = """
+SELECT run_id, created_at_utc, model, metric, value FROM metrics_log
+UNION ALL
+SELECT * FROM (VALUES
+  ('20250102T030405Z', '2025-01-02T03:04:05.678901+00:00', 'Linear Regression', 'rmse', 50000.0::DOUBLE),
+  ('20250102T030405Z', '2025-01-02T03:04:05.678901+00:00', 'Linear Regression', 'mae', 36000.0::DOUBLE),
+  ('20250102T030405Z', '2025-01-02T03:04:05.678901+00:00', 'Linear Regression', 'r2', 0.85::DOUBLE),
+  ('20250102T030405Z', '2025-01-02T03:04:05.678901+00:00', 'Linear Regression', 'mse', 2500000000.0::DOUBLE),
+  ('20250102T030405Z', '2025-01-02T03:04:05.678901+00:00', 'Linear Regression', 'mape', NULL::DOUBLE),
+  ('20250102T030405Z', '2025-01-02T03:04:05.678901+00:00', 'Linear Regression', 'count', 12345.0::DOUBLE)
+) AS appended(run_id, created_at_utc, model, metric, value)
+"""

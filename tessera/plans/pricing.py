@@ -32,7 +32,7 @@ from tessera.functions import parsing as P
 from tessera.operators import profile as prof
 from tessera.operators.dedupe import distinct_rows, duplicate_count
 from tessera.plans.evaluation import evaluate_regression
-from tessera.plans.features import DERIVED_FEATURES, clean_table
+from tessera.plans.features import CLEAN_FEATURES_SQL, DERIVED_FEATURES, clean_table
 from tessera.plans.profiling import OUTLIER_CHECK_COLUMNS
 from tessera.session import fresh_dir
 from tessera.sources import metrics_log
@@ -427,3 +427,34 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     sys.exit(main())
+
+
+# ---------------------------------------------------------------------------
+# Model input rows and category indexes stated in plain DuckDB SQL, for testing.
+_NUMERIC_DOUBLES = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in TRAINING_NUMERIC + [LABEL])
+_COMPLETE = " AND ".join(
+    [f"{c} IS NOT NULL" for c in CATEGORICAL]
+    + [f"{c} IS NOT NULL AND NOT isnan({c})" for c in TRAINING_NUMERIC + [LABEL]]
+)
+
+TRAINING_ROWS_LOAD_SQL = f"""
+SELECT * FROM (SELECT {', '.join(CATEGORICAL)}, {_NUMERIC_DOUBLES} FROM ({CLEAN_FEATURES_SQL}))
+WHERE {_COMPLETE}
+"""
+
+CATEGORY_INDEX_SQL = f"""
+WITH rows AS ({TRAINING_ROWS_LOAD_SQL}),
+long AS (
+  SELECT 'town' AS column_name, town AS category FROM rows
+  UNION ALL SELECT 'flat_type', flat_type FROM rows
+  UNION ALL SELECT 'flat_model', flat_model FROM rows
+),
+counts AS (SELECT column_name, category, CAST(COUNT(*) AS BIGINT) AS rows FROM long GROUP BY ALL)
+SELECT column_name, category,
+       CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY rows DESC, category ASC) - 1 AS INTEGER) AS category_index,
+       rows
+FROM counts
+UNION ALL
+SELECT column_name, NULL, CAST(COUNT(*) AS INTEGER), CAST(0 AS BIGINT) FROM counts GROUP BY column_name
+ORDER BY column_name, category_index
+"""

@@ -146,3 +146,106 @@ def booking_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# The same profiles stated in plain DuckDB SQL, for testing against another engine.
+
+_RAW_COLUMNS = [f.name for f in TABLES["resale_raw"].fields]
+_RAW_DOUBLES = ["floor_area_sqm", "resale_price"]
+_HOTEL_NUMERIC = [
+    "is_canceled",
+    "lead_time",
+    "arrival_date_year",
+    "arrival_date_day_of_month",
+    "stays_in_weekend_nights",
+    "stays_in_week_nights",
+    "adults",
+    "children",
+    "babies",
+    "agent",
+    "adr",
+]
+
+
+def _schema_text(name: str) -> str:
+    return ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in TABLES[name].fields)
+
+
+TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, "
+    f"{len(TABLES[name].fields)} AS column_count, '{_schema_text(name)}' AS column_schema FROM {name}"
+    for name in TABLES
+)
+
+TABLE_PREVIEW_SQL = (
+    "SELECT * FROM resale_raw ORDER BY "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in _RAW_COLUMNS)
+    + " LIMIT 10"
+)
+
+NULL_COUNTS_SQL = "SELECT " + ", ".join(
+    f"CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS {c}" for c in _RAW_COLUMNS
+) + " FROM resale_raw"
+
+MISSING_RANKING_SQL = (
+    "SELECT * FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST(COUNT(*) FILTER (WHERE {c} IS NULL"
+        + (f" OR isnan({c})" if c in _RAW_DOUBLES else "")
+        + ") AS BIGINT) AS missing FROM resale_raw"
+        for c in _RAW_COLUMNS
+    )
+    + ") ORDER BY missing DESC, column_name ASC"
+)
+
+DUPLICATE_COUNT_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS total_rows,
+       CAST((SELECT COUNT(*) FROM (SELECT DISTINCT * FROM resale_raw)) AS BIGINT) AS distinct_rows,
+       CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM resale_raw)) AS BIGINT) AS duplicate_rows
+FROM resale_raw
+"""
+
+DUPLICATE_EXAMPLES_SQL = f"""
+WITH repeated AS (
+  SELECT * EXCLUDE (copies) FROM (SELECT *, COUNT(*) AS copies FROM hotel_bookings GROUP BY ALL) WHERE copies > 1
+)
+SELECT {', '.join(f.name for f in TABLES['hotel_bookings'].fields)}
+FROM repeated CROSS JOIN range(2)
+"""
+
+VALUE_COUNTS_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM hotel_bookings) SELECT * FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, CAST(COUNT(*) AS BIGINT) AS count "
+        f"FROM d GROUP BY {c}"
+        for c in BOOKING_FREQUENCY_COLUMNS
+    )
+    + ") ORDER BY column_name, count DESC, value ASC NULLS FIRST"
+)
+
+NUMERIC_COLUMNS_SQL = f"SELECT {', '.join(_HOTEL_NUMERIC)} FROM hotel_bookings"
+
+DESCRIBE_NUMERIC_SQL = "WITH d AS (SELECT DISTINCT * FROM hotel_bookings) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(COUNT({c}) AS BIGINT) AS count, CAST(AVG({c}) AS DOUBLE) AS mean, "
+    f"CAST(STDDEV_SAMP({c}) AS DOUBLE) AS stddev, CAST(MIN({c}) AS DOUBLE) AS min, "
+    f"CAST(MAX({c}) AS DOUBLE) AS max FROM d"
+    for c in _HOTEL_NUMERIC
+)
+
+
+def _exact_quantile_sql(c: str, p: float) -> str:
+    # The smallest value v with at least p * n values <= v.
+    return (
+        f"(SELECT MIN(v) FROM (SELECT v, COUNT(*) OVER (ORDER BY v RANGE UNBOUNDED PRECEDING) AS le, "
+        f"COUNT(*) OVER () AS n FROM (SELECT CAST({c} AS DOUBLE) AS v FROM resale_raw WHERE {c} IS NOT NULL)) "
+        f"WHERE le >= {p} * n)"
+    )
+
+
+FIVE_NUMBER_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(MIN({c}) AS DOUBLE) AS min, {_exact_quantile_sql(c, 0.25)} AS p25, "
+    f"{_exact_quantile_sql(c, 0.5)} AS p50, {_exact_quantile_sql(c, 0.75)} AS p75, "
+    f"CAST(MAX({c}) AS DOUBLE) AS max FROM resale_raw"
+    for c in OUTLIER_CHECK_COLUMNS
+)

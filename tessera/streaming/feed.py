@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions import parsing as P
+from tessera.functions.sql_fragments import sql_month_number, sql_month_year
 from tessera.session import fresh_dir
 from tessera.sources.schemas import RESALE_FEED, SALE_COLUMNS
 from tessera.sources.tables import read_table
@@ -180,3 +181,62 @@ def batch_audit(feed: DataFrame) -> DataFrame:
 def feed_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of every feed delivery batch."""
     return batch_audit(read_table(spark, tables_dir, "resale_feed"))
+
+
+# ---------------------------------------------------------------------------
+# Final results stated in plain DuckDB SQL over the whole feed, for testing.
+
+_LATEST_SQL = """
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY record_id ORDER BY received_at DESC) AS rn FROM resale_feed
+  ) WHERE rn = 1
+)
+"""
+
+RESALE_FEED_STREAM_INGEST_SQL = f"WITH {_LATEST_SQL} SELECT * FROM latest"
+
+MONTHLY_REVENUE_STREAM_SQL = f"""
+WITH {_LATEST_SQL}
+SELECT {sql_month_year('month')} AS year, {sql_month_number('month')} AS month_num,
+       CAST(COUNT(*) AS BIGINT) AS sales, CAST(SUM(resale_price) AS DOUBLE) AS revenue
+FROM latest WHERE {sql_month_year('month')} IS NOT NULL GROUP BY 1, 2
+"""
+
+_SALE_EQ = " AND ".join(f"v.{c} IS NOT DISTINCT FROM p.{c}" for c in SALE_COLUMNS)
+
+FEED_BATCH_AUDIT_SQL = f"""
+WITH versions AS (SELECT DISTINCT * FROM resale_feed),
+prev AS (
+  SELECT v.record_id, v.received_at,
+         (SELECT MAX(p.received_at) FROM versions p WHERE p.record_id = v.record_id AND p.received_at < v.received_at) AS prev_at
+  FROM versions v
+),
+flags AS (
+  SELECT v.record_id, v.received_at,
+         pr.prev_at IS NOT NULL AND EXISTS (
+           SELECT 1 FROM versions p WHERE p.record_id = v.record_id AND p.received_at = pr.prev_at AND {_SALE_EQ}
+         ) AS replay,
+         pr.prev_at IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM versions p WHERE p.record_id = v.record_id AND p.received_at = pr.prev_at AND {_SALE_EQ}
+         ) AS correction
+  FROM versions v JOIN prev pr ON v.record_id = pr.record_id AND v.received_at = pr.received_at
+),
+rows_ AS (
+  SELECT f.*, r.batch_id, r.month,
+         make_date({sql_month_year('r.month')}, {sql_month_number('r.month')}, 1) AS sale_month,
+         CAST(date_trunc('month', CAST(r.received_at AS TIMESTAMP)) AS DATE) AS received_month
+  FROM resale_feed r JOIN flags f ON r.record_id = f.record_id AND r.received_at = f.received_at
+),
+repeats AS (
+  SELECT batch_id, SUM(c - 1) AS exact_repeats
+  FROM (SELECT batch_id, COUNT(*) AS c FROM resale_feed GROUP BY {", ".join(FEED_COLUMNS)}) GROUP BY batch_id
+)
+SELECT r.batch_id, CAST(COUNT(*) AS BIGINT) AS rows, CAST(MAX(p.exact_repeats) AS BIGINT) AS exact_repeats,
+       CAST(COUNT(*) FILTER (WHERE replay) AS BIGINT) AS replays,
+       CAST(COUNT(*) FILTER (WHERE correction) AS BIGINT) AS corrections,
+       CAST(COUNT(*) FILTER (WHERE sale_month IS NOT NULL AND sale_month <= received_month - INTERVAL 2 MONTH) AS BIGINT) AS late_sales,
+       CAST(COUNT(*) FILTER (WHERE sale_month IS NULL) AS BIGINT) AS bad_months
+FROM rows_ r JOIN repeats p ON r.batch_id = p.batch_id
+GROUP BY r.batch_id ORDER BY r.batch_id
+"""
