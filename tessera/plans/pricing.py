@@ -34,7 +34,7 @@ from tessera.operators.dedupe import distinct_rows, duplicate_count
 from tessera.plans.evaluation import evaluate_regression
 from tessera.plans.features import CLEAN_FEATURES_SQL, DERIVED_FEATURES, clean_table
 from tessera.plans.profiling import OUTLIER_CHECK_COLUMNS
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, materialize
 from tessera.sources import metrics_log
 from tessera.sources.schemas import CLEAN, CLEAN_COLUMNS, SALE_COLUMNS
 from tessera.sources.tables import CSV_EXACT_READ, CSV_EXACT_WRITE, read_table
@@ -226,11 +226,11 @@ def prepare_splits(
         "five_numbers_before": prof.five_number_summary(raw, OUTLIER_CHECK_COLUMNS),
     }
     split = clean_with_split(raw, seed, train_fraction)
-    train_path, test_path = f"{out_dir}/train", f"{out_dir}/test"
-    for name, path in (("train", train_path), ("test", test_path)):
-        split.where(F.col("split") == name).select(*CLEAN_COLUMNS).write.mode("overwrite").options(
-            **CSV_EXACT_WRITE
-        ).csv(path)
+    # One pass writes both splits: out_dir/split=train and out_dir/split=test.
+    split.select(*CLEAN_COLUMNS, "split").write.mode("overwrite").partitionBy("split").options(
+        **CSV_EXACT_WRITE
+    ).csv(out_dir)
+    train_path, test_path = f"{out_dir}/split=train", f"{out_dir}/split=test"
     train = read_split(spark, train_path)
     checks["nulls_after"] = prof.null_counts(train.unionByName(read_split(spark, test_path)))
     checks["ranges_after"] = prof.approx_five_number_summary(
@@ -390,7 +390,7 @@ def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training feature vector (unscaled) of each model input row, as an array."""
-    rows = training_rows_load(spark, tables_dir)
+    rows = materialize(training_rows_load(spark, tables_dir), "feature-rows")
     model = Pipeline(stages=feature_stages("training", scale=False)).fit(rows)
     return model.transform(rows).select(*REQUIRED_COLUMNS, vector_to_array("features").alias("features"))
 
@@ -398,7 +398,7 @@ def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preparation feature vector (centred, unit sample stddev) of each complete clean row."""
     clean = clean_table(read_table(spark, tables_dir, "resale_raw"))
-    complete = clean.na.drop(subset=CATEGORICAL + PREPARATION_NUMERIC)
+    complete = materialize(clean.na.drop(subset=CATEGORICAL + PREPARATION_NUMERIC), "scaled-rows")
     model = Pipeline(stages=feature_stages("preparation")).fit(complete)
     return model.transform(complete).select(*CLEAN_COLUMNS, vector_to_array("features").alias("features"))
 

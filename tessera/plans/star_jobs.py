@@ -14,14 +14,13 @@ from tessera.operators.star import (
     FACT_COLUMNS,
     attach_ids,
     build_dimension,
-    build_star,
     finish_dimension,
     number_sales,
     round_trip_check,
     sales_from_star,
 )
 from tessera.plans import reports as R
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, materialize
 from tessera.sources.schemas import RESALE_FEED, SALE_COLUMNS, STAR_SCHEMAS
 from tessera.sources.tables import CSV_EXACT_READ, CSV_EXACT_WRITE, read_table
 
@@ -184,51 +183,76 @@ def current_feed_versions(feed: DataFrame) -> DataFrame:
 
 
 def merge_sales_into_star(star: dict[str, DataFrame], new_sales: DataFrame) -> dict[str, DataFrame]:
-    """Add sales to a star, keeping every existing id.
+    """Rows to add to a star so that it also holds ``new_sales``; existing ids are kept.
 
-    Sales already present (NULLs equal) add nothing. New dimension members
-    and new sales get ids above the current maximum, numbered in content
-    order, so the same input always gets the same ids and ids stay dense.
+    Returns, per star table, only the rows to append. Sales already present
+    (NULLs equal) add nothing. New dimension members and new sales get ids
+    above the current maximum, numbered in content order, so ids stay dense
+    and the same input always gets the same ids.
+
+    Work is driven from the (small) incoming side: incoming sales look up
+    their member ids in each dimension, and the fact is only semi-joined with
+    the incoming id tuples, so the fact is never joined back to its
+    dimensions. Intermediate results are written once below the shared root.
     """
-    existing_sales = sales_from_star(star)
     candidates = distinct_rows(new_sales.select(*SALE_COLUMNS))
-    added = null_safe_join(candidates, existing_sales, SALE_COLUMNS, "left_anti")
-    merged = {}
+    keyed = candidates
+    for name, (id_col, cols) in DIMENSIONS.items():
+        keyed = null_safe_join(keyed, star[name].select(id_col, *cols), cols, "left")
+    keyed = materialize(keyed, "merge-keyed")
+    id_cols = [DIMENSIONS[n][0] for n in DIMENSIONS]
+    fact_key = id_cols + ["resale_price"]
+    present = null_safe_join(
+        star["resale"].select(*fact_key), keyed.select(*fact_key).distinct(), fact_key, "left_semi"
+    )
+    added = materialize(null_safe_join(keyed, present, fact_key, "left_anti"), "merge-added")
+
+    appended = {}
+    resolved = added
     for name, (id_col, cols) in DIMENSIONS.items():
-        dim = star[name]
-        fresh = null_safe_join(added.select(*cols).distinct(), dim.select(*cols), cols, "left_anti")
-        top = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
-        numbered = dense_ids(fresh, id_col, cols, start=1).join(F.broadcast(top)).withColumn(
-            id_col, F.col(id_col) + F.col("_top")
+        fresh = added.where(F.col(id_col).isNull()).select(*cols).distinct()
+        top = star[name].agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
+        numbered = (
+            dense_ids(fresh, id_col, cols)
+            .join(F.broadcast(top))
+            .withColumn(id_col, F.col(id_col) + F.col("_top"))
+            .drop("_top")
         )
-        merged[name] = dim.unionByName(finish_dimension(numbered, name))
+        new_members = materialize(finish_dimension(numbered, name), f"merge-{name}")
+        appended[name] = new_members
+        resolved = null_safe_join(
+            resolved, new_members.select(F.col(id_col).alias(f"_new_{id_col}"), *cols), cols, "left"
+        ).withColumn(id_col, F.coalesce(F.col(id_col), F.col(f"_new_{id_col}"))).drop(f"_new_{id_col}")
     top_tx = star["resale"].agg(F.coalesce(F.max("transaction_id"), F.lit(0)).alias("_top"))
     new_fact = (
-        dense_ids(added, "transaction_id", SALE_COLUMNS)
+        dense_ids(resolved, "transaction_id", SALE_COLUMNS)
         .join(F.broadcast(top_tx))
         .withColumn("transaction_id", F.col("transaction_id") + F.col("_top"))
+        .select(*FACT_COLUMNS)
     )
-    merged["resale"] = star["resale"].unionByName(attach_ids(new_fact, merged))
-    return merged
+    appended["resale"] = materialize(new_fact, "merge-fact")
+    return appended
 
 
 def write_merged_star(spark: SparkSession, star_dir: str, feed: DataFrame) -> dict[str, int]:
-    """Upsert the current feed sales into the star written at ``star_dir``.
+    """Upsert the current feed sales into the star written at ``star_dir``, in place.
 
-    The merged tables are staged under the shared folder first, because a
-    table cannot be overwritten while it is being read, then written back in
-    place. Re-running with the same feed leaves the star unchanged.
+    New dimension members and new sales are appended to the written tables
+    (dimensions first, the fact last); existing rows are never rewritten.
+    Re-running with the same feed appends nothing, and a rerun after a
+    failure between appends finds the members already present and adds only
+    what is missing. Returns the number of rows appended to each table.
     """
     star = read_star(spark, star_dir)
     feed_sales = current_feed_versions(feed).select(*SALE_COLUMNS)
-    merged = merge_sales_into_star(star, feed_sales)
-    staging = fresh_dir(spark, "star-merge")
-    for name in STAR_TABLES:
-        merged[name].write.mode("overwrite").parquet(f"{staging}/{name}")
-    for name in STAR_TABLES:
-        staged = spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{staging}/{name}")
-        write_star_table(staged, f"{star_dir}/{name}")
-    return star_row_counts(read_star(spark, star_dir))
+    appended = merge_sales_into_star(star, feed_sales)
+    counts = {}
+    for name in [*DIMENSIONS, "resale"]:
+        rows = appended[name]
+        counts[name] = rows.count()
+        if counts[name]:
+            rows.write.mode("append").options(**CSV_EXACT_WRITE).csv(f"{star_dir}/{name}")
+    return counts
 
 
 def resale_star_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

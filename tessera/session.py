@@ -28,3 +28,15 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder below the shared root, for one run."""
     return f"{shared_root(spark)}/tessera-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the shared root and return it read back.
+
+    Cuts lineage: later actions read the written files instead of recomputing
+    the plan, and the files survive a lost executor, unlike cached blocks.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
