@@ -112,3 +112,56 @@ def test_star_build_job_at_scale(spark, sf001):
                       | F.col("time_id").isNull()).count() == 0
     assert fact.columns == ["transaction_id", "time_id", "location_id", "flat_id", "lease_id", "resale_price"]
     assert SALE_COLUMNS[0] == "month"
+
+
+def _delivery(spark, rows):
+    return spark.createDataFrame(rows, RESALE_FEED)
+
+
+def test_delivery_by_delivery_merge_replaces_corrected_rows(spark, scratch):
+    from tessera.plans import star_feed
+
+    raw = _sales(spark)
+    star_dir = f"{scratch}/star"
+    star_jobs.write_star(spark, raw, star_dir)
+    t0 = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    week = dt.timedelta(days=7)
+    s_a = ("2024-06", "LARKSPUR", "3 ROOM", "9", "IVY CL", "01 TO 03", 70.0, "MODEL A", 2000, "75 years", 400000.0)
+    s_b = s_a[:10] + (410000.0,)
+    s_c = s_a[:1] + ("ELMSTEAD",) + s_a[2:]
+    deliveries = [
+        [(1, 1, t0, *s_a), (2, 1, t0, *ROW), (3, 1, t0, *s_c)],
+        [(1, 2, t0 + week, *s_b), (3, 2, t0 + week, *s_c)],  # a correction and a replay
+        [(1, 2, t0 + week, *s_b)],  # the same delivery again
+    ]
+    tids = []
+    for rows in deliveries:
+        star_feed.merge_feed_delivery(spark, star_dir, _delivery(spark, rows))
+        tids.append(_by_id(star_jobs.read_star(spark, star_dir)))
+    history = raw.distinct().count()
+    after_first, after_second, after_third = tids
+    tid_a = next(k for k, v in after_first.items() if v[1:] == s_a)
+    assert after_second[tid_a][1:] == s_b  # the correction took over the row of its old version
+    assert after_third == after_second
+    assert sorted(after_second) == list(range(1, history + 3))
+    expected = {_key(r) for r in raw.distinct().collect()} | {s_b, s_c}
+    assert {v[1:] for v in after_second.values()} == expected
+
+
+def test_star_merge_stream_survives_restart(spark, scratch):
+    from tessera.plans import star_feed
+
+    raw = _sales(spark)
+    star_dir, landing, ck = f"{scratch}/star", f"{scratch}/landing", f"{scratch}/ck"
+    star_jobs.write_star(spark, raw, star_dir)
+    t0 = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    s_a = ("2024-06", "LARKSPUR", "3 ROOM", "9", "IVY CL", "01 TO 03", 70.0, "MODEL A", 2000, "75 years", 400000.0)
+    s_b = s_a[:10] + (410000.0,)
+    _delivery(spark, [(1, 1, t0, *s_a)]).write.parquet(f"{landing}/week=1")
+    star_feed.start_star_merge_stream(spark, landing, star_dir, ck, max_files_per_trigger=1).awaitTermination()
+    _delivery(spark, [(1, 2, t0 + dt.timedelta(days=7), *s_b)]).write.parquet(f"{landing}/week=2")
+    star_feed.start_star_merge_stream(spark, landing, star_dir, ck, max_files_per_trigger=1).awaitTermination()
+    star_feed.start_star_merge_stream(spark, landing, star_dir, ck, max_files_per_trigger=1).awaitTermination()
+    final = _by_id(star_jobs.read_star(spark, star_dir))
+    assert {v[1:] for v in final.values()} == {_key(r) for r in raw.distinct().collect()} | {s_b}
+    assert sorted(final) == list(range(1, len(final) + 1))
