@@ -58,6 +58,8 @@ town_market_share = _job(R.town_market_share)
 storey_premium = _job(R.storey_premium)
 lease_depreciation = _job(R.lease_depreciation)
 town_price_quartiles_approx = _job(R.town_price_quartiles)
+town_yearly_price_growth = _job(R.town_yearly_price_growth)
+flat_type_price_per_sqm_trend = _job(R.flat_type_price_per_sqm_trend)
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,3 +263,23 @@ SELECT {sql_lease_status('remaining_lease')} AS lease_status, CAST(COUNT(*) AS B
        {sql_round2(f'AVG({_PPS})')} AS avg_price_per_sqm
 FROM sales GROUP BY 1 ORDER BY lease_status
 """
+
+
+def _yearly_trend_sql(group_col: str, value: str, value_name: str) -> str:
+    year = sql_month_year("month")
+    return f"""
+WITH {SQL_SALES},
+yearly AS (
+  SELECT {group_col}, {year} AS year, CAST(COUNT(*) AS BIGINT) AS sales,
+         {sql_round2(f'AVG({value})')} AS {value_name}
+  FROM sales WHERE {year} IS NOT NULL GROUP BY 1, 2
+),
+lagged AS (SELECT *, LAG({value_name}) OVER (PARTITION BY {group_col} ORDER BY year) AS prev_{value_name} FROM yearly)
+SELECT *, CASE WHEN prev_{value_name} <> 0 THEN
+  {sql_round2(f'({value_name} - prev_{value_name}) / prev_{value_name} * 100')} END AS pct_change
+FROM lagged ORDER BY {group_col} ASC NULLS FIRST, year
+"""
+
+
+TOWN_YEARLY_PRICE_GROWTH_SQL = _yearly_trend_sql("town", "resale_price", "avg_price")
+FLAT_TYPE_PRICE_PER_SQM_TREND_SQL = _yearly_trend_sql("flat_type", _PPS, "avg_price_per_sqm")

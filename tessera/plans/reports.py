@@ -326,6 +326,32 @@ def town_price_quartiles(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def _yearly_trend(sales: DataFrame, group_col: str, value: F.Column, value_name: str) -> DataFrame:
+    dated = sales.withColumn("year", P.month_year("month")).where(F.col("year").isNotNull())
+    yearly = dated.groupBy(group_col, "year").agg(
+        F.count(F.lit(1)).cast("long").alias("sales"), F.round(F.avg(value), 2).alias(value_name)
+    )
+    # One row per group and year: the window holds a handful of years per group.
+    prev = F.lag(value_name).over(Window.partitionBy(group_col).orderBy("year"))
+    return (
+        yearly.withColumn(f"prev_{value_name}", prev)
+        .withColumn("pct_change", pct_change(F.col(value_name), F.col(f"prev_{value_name}")))
+        .orderBy(F.col(group_col).asc_nulls_first(), "year")
+    )
+
+
+def town_yearly_price_growth(sales: DataFrame) -> DataFrame:
+    """Per town and year: sales, rounded mean price, the town's previous year present, percent change."""
+    return _yearly_trend(sales, "town", F.col("resale_price"), "avg_price")
+
+
+def flat_type_price_per_sqm_trend(sales: DataFrame) -> DataFrame:
+    """Per flat type and year: sales and rounded mean price per square metre, with percent change."""
+    return _yearly_trend(
+        sales, "flat_type", P.price_per_sqm("resale_price", "floor_area_sqm"), "avg_price_per_sqm"
+    )
+
+
 # Report name -> function of the sales table, for running the whole suite.
 REPORTS = {
     "priciest_towns": priciest_towns,

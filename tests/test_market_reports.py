@@ -27,6 +27,9 @@ REPORTS = [
     ("town_market_share", market.town_market_share, market.TOWN_MARKET_SHARE_SQL),
     ("storey_premium", market.storey_premium, market.STOREY_PREMIUM_SQL),
     ("lease_depreciation", market.lease_depreciation, market.LEASE_DEPRECIATION_SQL),
+    ("town_yearly_price_growth", market.town_yearly_price_growth, market.TOWN_YEARLY_PRICE_GROWTH_SQL),
+    ("flat_type_price_per_sqm_trend", market.flat_type_price_per_sqm_trend,
+     market.FLAT_TYPE_PRICE_PER_SQM_TREND_SQL),
 ]
 
 
@@ -35,7 +38,7 @@ def test_report_matches_sql(spark, sf001, name, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql, ordered=True)
 
 
-@pytest.mark.parametrize("name,job,sql", REPORTS[:6], ids=[r[0] for r in REPORTS[:6]])
+@pytest.mark.parametrize("name,job,sql", REPORTS, ids=[r[0] for r in REPORTS])
 def test_report_on_odd_rows(spark, data_root, name, job, sql):
     odd = f"{data_root}/odd"
     assert_matches_sql(job(spark, odd), odd, sql, ordered=True)
