@@ -18,29 +18,31 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# A sale month is four digits, a hyphen and a one- or two-digit month number.
-MONTH_PATTERN = r"^(\d{4})-(\d{1,2})$"
+# A sale month is four digits, a hyphen and a one- or two-digit month number,
+# nothing else. It is checked with plain string functions rather than a
+# regular expression because it runs on every row.
 
 
-def _month_match(month: ColumnLike) -> Column:
+def _month_shape(month: ColumnLike) -> Column:
     m = _col(month)
-    # rlike's "$" also matches before a trailing newline; the length check
-    # rules that out so the whole text must be the month.
-    return m.rlike(MONTH_PATTERN) & (F.length(m) <= 7) & ~m.contains("\n")
+    return (
+        F.length(m).isin(6, 7)
+        & (F.substring(m, 5, 1) == "-")
+        & (F.translate(m, "0123456789", "") == "-")
+    )
 
 
 def month_number(month: ColumnLike) -> Column:
     """Month number 1..12 of a ``yyyy-M`` or ``yyyy-MM`` text, else NULL."""
     m = _col(month)
-    num = F.regexp_extract(m, MONTH_PATTERN, 2).try_cast("int")
-    return F.when(_month_match(m) & num.between(1, 12), num).cast("int")
+    num = F.substring(m, 6, 2).try_cast("int")
+    return F.when(_month_shape(m) & num.between(1, 12), num).cast("int")
 
 
 def month_year(month: ColumnLike) -> Column:
     """Four-digit year of a sale month, NULL when the month does not parse."""
     m = _col(month)
-    year = F.regexp_extract(m, MONTH_PATTERN, 1).try_cast("int")
-    return F.when(month_number(m).isNotNull(), year).cast("int")
+    return F.when(month_number(m).isNotNull(), F.substring(m, 1, 4).try_cast("int")).cast("int")
 
 
 def quarter_of(month_num: ColumnLike) -> Column:
@@ -54,21 +56,17 @@ LEASE_MONTHS_PATTERN = r"(\d+)\s*months?"
 
 
 def lease_years(text: ColumnLike) -> Column:
-    """Years in the first ``N year(s)`` of the text; 0 when absent or NULL."""
-    t = _col(text)
-    hit = t.rlike(LEASE_YEARS_PATTERN)
-    return F.coalesce(
-        F.when(hit, F.regexp_extract(t, LEASE_YEARS_PATTERN, 1).try_cast("int")), F.lit(0)
-    ).cast("int")
+    """Years in the first ``N year(s)`` of the text; 0 when absent or NULL.
+
+    ``regexp_extract`` gives an empty string when nothing matches, which
+    ``try_cast`` turns into NULL and the default into 0.
+    """
+    return F.coalesce(F.regexp_extract(_col(text), LEASE_YEARS_PATTERN, 1).try_cast("int"), F.lit(0)).cast("int")
 
 
 def lease_months_part(text: ColumnLike) -> Column:
     """Months in the first ``N month(s)`` of the text; 0 when absent or NULL."""
-    t = _col(text)
-    hit = t.rlike(LEASE_MONTHS_PATTERN)
-    return F.coalesce(
-        F.when(hit, F.regexp_extract(t, LEASE_MONTHS_PATTERN, 1).try_cast("int")), F.lit(0)
-    ).cast("int")
+    return F.coalesce(F.regexp_extract(_col(text), LEASE_MONTHS_PATTERN, 1).try_cast("int"), F.lit(0)).cast("int")
 
 
 def remaining_lease_months(text: ColumnLike) -> Column:

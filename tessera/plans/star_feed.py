@@ -29,26 +29,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.joins import null_safe_join
 from tessera.operators.numbering import dense_ids
 from tessera.operators.star import DIMENSIONS, FACT_COLUMNS, finish_dimension, sales_from_star
-from tessera.plans.star_jobs import current_feed_versions, read_star, write_star_table
+from tessera.plans.star_jobs import (
+    FACT_PARTITION,
+    current_feed_versions,
+    overwrite_fact_months,
+    read_star,
+    write_star_table,
+)
 from tessera.session import materialize
-from tessera.sources.schemas import SALE_COLUMNS
-from tessera.sources.tables import CSV_EXACT_WRITE
+from tessera.sources.schemas import FACT_TOP, FEED_RECORDS, HISTORY_TOP, SALE_COLUMNS
 from tessera.streaming.feed import feed_stream
 
-RECORDS = T.StructType(
-    [
-        T.StructField("record_id", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("transaction_id", T.LongType()),
-    ]
-)
-HISTORY_TOP = T.StructType([T.StructField("history_top", T.LongType())])
+RECORDS = FEED_RECORDS
 ID_COLS = [DIMENSIONS[n][0] for n in DIMENSIONS]
 FACT_KEY = ID_COLS + ["resale_price"]
 
@@ -71,6 +68,18 @@ def _history_top(spark: SparkSession, star_dir: str, fact: DataFrame) -> int:
         return spark.read.schema(HISTORY_TOP).parquet(path).first()["history_top"]
 
 
+def _fact_top(spark: SparkSession, star_dir: str, fact: DataFrame) -> int:
+    """Largest transaction id, kept beside the star so merges need not scan the fact."""
+    try:
+        return spark.read.schema(FACT_TOP).parquet(f"{star_dir}/fact_top").first()["fact_top"]
+    except Exception:
+        return fact.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0]
+
+
+def _write_fact_top(spark: SparkSession, star_dir: str, top: int) -> None:
+    spark.createDataFrame([(int(top),)], FACT_TOP).write.mode("overwrite").parquet(f"{star_dir}/fact_top")
+
+
 def _append_members(star: dict[str, DataFrame], keyed: DataFrame, star_dir: str) -> DataFrame:
     """Append new dimension members and fill in the ids of ``keyed`` rows."""
     resolved = keyed
@@ -85,7 +94,7 @@ def _append_members(star: dict[str, DataFrame], keyed: DataFrame, star_dir: str)
         )
         members = materialize(finish_dimension(numbered, name), f"feed-merge-{name}")
         if members.count():
-            members.write.mode("append").options(**CSV_EXACT_WRITE).csv(f"{star_dir}/{name}")
+            write_star_table(members, f"{star_dir}/{name}", mode="append")
         resolved = null_safe_join(
             resolved, members.select(F.col(id_col).alias("_new"), *cols), cols, "left"
         ).withColumn(id_col, F.coalesce(F.col(id_col), F.col("_new"))).drop("_new")
@@ -99,7 +108,12 @@ def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame)
     history_top = _history_top(spark, star_dir, star["resale"])
 
     incoming = current_feed_versions(delivery).select("record_id", "received_at", *SALE_COLUMNS)
-    known = records.select("record_id", F.col("received_at").alias("_known_at"), F.col("transaction_id").alias("_old_tid"))
+    known = records.select(
+        "record_id",
+        F.col("received_at").alias("_known_at"),
+        F.col("transaction_id").alias("_old_tid"),
+        F.col("time_id").alias("_old_time"),
+    )
     changes = incoming.join(known, "record_id", "left").where(
         F.col("_known_at").isNull() | (F.col("received_at") > F.col("_known_at"))
     )
@@ -112,9 +126,16 @@ def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame)
         keyed = null_safe_join(keyed, star[name].select(id_col, *cols), cols, "left")
     keyed = materialize(_append_members(star, keyed, star_dir), "feed-merge-keyed")
 
-    # Sales already in the fact, found by a semi-join of the fact with the incoming keys.
+    # Only the month folders of incoming sales and of the rows they supersede are
+    # read or rewritten. Their ids are at most one per time member, a bounded list.
+    months = sorted(
+        {r[0] for r in keyed.select("time_id").union(keyed.select("_old_time")).distinct().collect() if r[0] is not None}
+    )
+    fact_slice = star["resale"].where(F.col(FACT_PARTITION).isin(months))
+
+    # Sales already in the fact, found by joining the month slice with the incoming keys.
     present = null_safe_join(
-        star["resale"].select("transaction_id", *FACT_KEY),
+        fact_slice.select("transaction_id", *FACT_KEY),
         keyed.select(*FACT_KEY).distinct(),
         FACT_KEY,
         "inner",
@@ -155,7 +176,13 @@ def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame)
         .select(*FACT_KEY, *SALE_COLUMNS)
         .dropDuplicates(FACT_KEY)
     )
-    top_tx = star["resale"].agg(F.coalesce(F.max("transaction_id"), F.lit(0)).alias("_top"))
+    # The largest id so far: the recorded one, or a larger one left in this
+    # slice by an earlier attempt of this delivery that stopped half way.
+    top_tx = fact_slice.agg(
+        F.greatest(F.coalesce(F.max("transaction_id"), F.lit(0)), F.lit(_fact_top(spark, star_dir, star["resale"]))).alias(
+            "_top"
+        )
+    )
     appended = materialize(
         dense_ids(appended_sales, "_n", SALE_COLUMNS)
         .join(F.broadcast(top_tx))
@@ -180,14 +207,26 @@ def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame)
     n_touched = touched.count()
     if n_touched:
         staged = materialize(
-            star["resale"].join(touched, "transaction_id", "left_anti")
+            fact_slice.join(touched, "transaction_id", "left_anti")
             .unionByName(replaced.select(*FACT_COLUMNS))
             .unionByName(appended.select(*FACT_COLUMNS)),
             "feed-merge-fact",
         )
-        write_star_table(staged, f"{star_dir}/resale")
+        kept_months = {r[0] for r in staged.select(FACT_PARTITION).distinct().collect()}
+        if set(months) <= kept_months:
+            overwrite_fact_months(staged, f"{star_dir}/resale")
+        else:
+            # A month lost its last row: dynamic overwrite cannot empty a folder,
+            # so the whole fact is rewritten from a staged copy.
+            whole = materialize(
+                star["resale"].where(~F.col(FACT_PARTITION).isin(months)).unionByName(staged), "feed-merge-whole"
+            )
+            write_star_table(whole, f"{star_dir}/resale")
     elif appended.count():
-        appended.select(*FACT_COLUMNS).write.mode("append").options(**CSV_EXACT_WRITE).csv(f"{star_dir}/resale")
+        write_star_table(appended.select(*FACT_COLUMNS), f"{star_dir}/resale", mode="append")
+    new_top = appended.agg(F.max("transaction_id")).first()[0]
+    if new_top is not None:
+        _write_fact_top(spark, star_dir, new_top)
 
     new_records = materialize(
         records.join(final.select("record_id"), "record_id", "left_anti").unionByName(

@@ -21,17 +21,39 @@ from tessera.operators.star import (
 )
 from tessera.plans import reports as R
 from tessera.session import fresh_dir, materialize
-from tessera.sources.schemas import RESALE_FEED, SALE_COLUMNS, STAR_SCHEMAS
+from tessera.sources.schemas import FACT_TOP, FEED_RECORDS, HISTORY_TOP, RESALE_FEED, SALE_COLUMNS, STAR_SCHEMAS
 from tessera.sources.tables import CSV_EXACT_READ, CSV_EXACT_WRITE, read_table
 
 STAR_TABLES = ["resale", "location", "flat", "lease", "time"]
 
-def write_star_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_EXACT_WRITE).csv(path)
+# The fact is stored in one folder per time member (sale month), so a merge of
+# recent deliveries reads and rewrites only the months it touches.
+FACT_PARTITION = "time_id"
+
+
+def write_star_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write one star table as headed CSV; the fact is partitioned by sale month."""
+    writer = df.write.mode(mode).options(**CSV_EXACT_WRITE)
+    if "transaction_id" in df.columns:
+        writer = writer.partitionBy(FACT_PARTITION)
+    writer.csv(path)
+
+
+def overwrite_fact_months(df: DataFrame, path: str) -> None:
+    """Replace only the month folders of the fact that ``df`` has rows for."""
+    (
+        df.select(*FACT_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**CSV_EXACT_WRITE)
+        .partitionBy(FACT_PARTITION)
+        .csv(path)
+    )
 
 
 def read_star_table(spark: SparkSession, star_dir: str, name: str) -> DataFrame:
-    return spark.read.options(**CSV_EXACT_READ).schema(STAR_SCHEMAS[name]).csv(f"{star_dir}/{name}")
+    df = spark.read.options(**CSV_EXACT_READ).schema(STAR_SCHEMAS[name]).csv(f"{star_dir}/{name}")
+    return df.select(*STAR_SCHEMAS[name].fieldNames())
 
 
 def read_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
@@ -81,9 +103,17 @@ def write_star(spark: SparkSession, raw: DataFrame, star_dir: str) -> dict[str,
         sales.unpersist()
     star = read_star(spark, star_dir)
     counts = star_row_counts(star)
+    reset_merge_state(spark, star_dir, counts["resale"])
     return counts
 
 
+def reset_merge_state(spark: SparkSession, star_dir: str, top: int) -> None:
+    """Start feed-merge state afresh for a newly built star whose ids run 1..top."""
+    spark.createDataFrame([], FEED_RECORDS).write.mode("overwrite").parquet(f"{star_dir}/records")
+    spark.createDataFrame([(int(top),)], HISTORY_TOP).write.mode("overwrite").parquet(f"{star_dir}/history_top")
+    spark.createDataFrame([(int(top),)], FACT_TOP).write.mode("overwrite").parquet(f"{star_dir}/fact_top")
+
+
 def read_star_dims(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
     return {name: read_star_table(spark, star_dir, name) for name in DIMENSIONS}
 
@@ -251,7 +281,10 @@ def write_merged_star(spark: SparkSession, star_dir: str, feed: DataFrame) -> di
         rows = appended[name]
         counts[name] = rows.count()
         if counts[name]:
-            rows.write.mode("append").options(**CSV_EXACT_WRITE).csv(f"{star_dir}/{name}")
+            write_star_table(rows, f"{star_dir}/{name}", mode="append")
+    top = appended["resale"].agg(F.max("transaction_id")).first()[0]
+    if top is not None:
+        spark.createDataFrame([(int(top),)], FACT_TOP).write.mode("overwrite").parquet(f"{star_dir}/fact_top")
     return counts
 
 

@@ -126,6 +126,20 @@ RESALE = T.StructType(
     ]
 )
 
+# State kept beside a star by delivery-by-delivery feed merges: the current
+# version of each merged record and the fact row holding its sale, the largest
+# id built from the history, and the largest id so far.
+FEED_RECORDS = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("time_id", T.LongType()),
+    ]
+)
+HISTORY_TOP = T.StructType([T.StructField("history_top", T.LongType())])
+FACT_TOP = T.StructType([T.StructField("fact_top", T.LongType())])
+
 STAR_SCHEMAS = {
     "resale": RESALE,
     "location": LOCATION,
