@@ -200,7 +200,7 @@ MODELS = {
 class PreparedSplits:
     train_path: str
     test_path: str
-    checks: dict[str, DataFrame] = field(default_factory=dict)
+    checks: dict[str, list] = field(default_factory=dict)
     feature_model: PipelineModel | None = None
 
 
@@ -211,20 +211,22 @@ def prepare_splits(
     seed: int = SPLIT_SEED,
     train_fraction: float = TRAIN_FRACTION,
     fit_features: bool = True,
+    run_checks: bool = True,
 ) -> PreparedSplits:
     """Clean, check, split and write train and test as headed CSV (overwriting).
 
     Checks before cleaning: duplicates, NULLs and the five-number summary of
     price, area and lease year. After cleaning: NULLs and an approximate range
-    check of the derived features. The preparation feature pipeline is fitted
+    check of the derived features. Each check is one small aggregation whose
+    result rows are returned in ``checks``. The preparation feature pipeline is fitted
     on the train split only. Each split is written as one headed CSV folder
     with parallel part files.
     """
-    checks = {
-        "duplicates_before": duplicate_count(raw),
-        "nulls_before": prof.null_counts(raw),
-        "five_numbers_before": prof.five_number_summary(raw, OUTLIER_CHECK_COLUMNS),
-    }
+    checks = {}
+    if run_checks:
+        checks["duplicates_before"] = duplicate_count(raw).collect()
+        checks["nulls_before"] = prof.null_counts(raw).collect()
+        checks["five_numbers_before"] = prof.five_number_summary(raw, OUTLIER_CHECK_COLUMNS).collect()
     split = clean_with_split(raw, seed, train_fraction)
     # One pass writes both splits: out_dir/split=train and out_dir/split=test.
     split.select(*CLEAN_COLUMNS, "split").write.mode("overwrite").partitionBy("split").options(
@@ -232,10 +234,10 @@ def prepare_splits(
     ).csv(out_dir)
     train_path, test_path = f"{out_dir}/split=train", f"{out_dir}/split=test"
     train = read_split(spark, train_path)
-    checks["nulls_after"] = prof.null_counts(train.unionByName(read_split(spark, test_path)))
-    checks["ranges_after"] = prof.approx_five_number_summary(
-        train.unionByName(read_split(spark, test_path)), DERIVED_FEATURES
-    )
+    if run_checks:
+        both = train.unionByName(read_split(spark, test_path))
+        checks["nulls_after"] = prof.null_counts(both).collect()
+        checks["ranges_after"] = prof.approx_five_number_summary(both, DERIVED_FEATURES).collect()
     model = None
     if fit_features:
         complete = train.na.drop(subset=CATEGORICAL + PREPARATION_NUMERIC)
@@ -294,7 +296,9 @@ def score(model_path: str, rows: DataFrame) -> DataFrame:
 
 def _train_one(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
     work = fresh_dir(spark, f"model-{key}")
-    prepared = prepare_splits(spark, read_table(spark, tables_dir, "resale_raw"), f"{work}/data", fit_features=False)
+    prepared = prepare_splits(
+        spark, read_table(spark, tables_dir, "resale_raw"), f"{work}/data", fit_features=False, run_checks=False
+    )
     log_path = f"{work}/metrics_log"
     result = run_training(
         spark, MODELS[key], prepared.train_path, prepared.test_path, f"{work}/models", log_path
@@ -321,7 +325,7 @@ def model_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every clean sale with the saved ridge model (loaded from storage)."""
     work = fresh_dir(spark, "scoring")
     raw = read_table(spark, tables_dir, "resale_raw")
-    prepared = prepare_splits(spark, raw, f"{work}/data", fit_features=False)
+    prepared = prepare_splits(spark, raw, f"{work}/data", fit_features=False, run_checks=False)
     result = run_training(
         spark, MODELS["linear"], prepared.train_path, prepared.test_path, f"{work}/models", None, False
     )
@@ -332,7 +336,9 @@ def model_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three price models fitted on one shared split, held-out metrics side by side."""
     work = fresh_dir(spark, "comparison")
-    prepared = prepare_splits(spark, read_table(spark, tables_dir, "resale_raw"), f"{work}/data", fit_features=False)
+    prepared = prepare_splits(
+        spark, read_table(spark, tables_dir, "resale_raw"), f"{work}/data", fit_features=False, run_checks=False
+    )
     rows = []
     for key in ("linear", "forest", "boosted"):
         spec = MODELS[key]

@@ -147,3 +147,10 @@ def test_log_appends_never_change_existing_rows(spark, sf0001, tmp_path):
     assert after.count() == existing.count() + 3
     new = {r.metric: r.value for r in after.where(F.col("run_id") == run).collect()}
     assert new["rmse"] == 1.0 and new["mape"] is None and math.isnan(new["r2"])
+
+
+def test_preparation_runs_its_checks(prepared):
+    assert prepared.checks["duplicates_before"][0]["total_rows"] >= prepared.checks["duplicates_before"][0]["distinct_rows"]
+    assert [r["column_name"] for r in prepared.checks["ranges_after"]] == ["remaining_lease_months", "flat_age", "storey_avg"]
+    assert len(prepared.checks["five_numbers_before"]) == 3
+    assert prepared.feature_model is not None

@@ -165,3 +165,13 @@ def test_star_merge_stream_survives_restart(spark, scratch):
     final = _by_id(star_jobs.read_star(spark, star_dir))
     assert {v[1:] for v in final.values()} == {_key(r) for r in raw.distinct().collect()} | {s_b}
     assert sorted(final) == list(range(1, len(final) + 1))
+
+
+def test_report_suite_over_the_star_matches_the_direct_reports(spark, sf0001):
+    from tessera.plans import market
+
+    suite = {r.report: r.rows for r in star_jobs.market_report_suite(spark, sf0001).collect()}
+    assert len(suite) == 21
+    for name in ("priciest_towns", "top_sales_per_year", "modal_type_by_town", "monthly_revenue_growth",
+                 "town_market_share", "storey_premium", "price_outliers", "area_extent"):
+        assert suite[name] == getattr(market, name)(spark, sf0001).count(), name
