@@ -33,16 +33,22 @@ FACT_PARTITION = "time_id"
 
 def write_star_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write one star table as headed CSV; the fact is partitioned by sale month."""
-    writer = df.write.mode(mode).options(**CSV_EXACT_WRITE)
     if "transaction_id" in df.columns:
-        writer = writer.partitionBy(FACT_PARTITION)
-    writer.csv(path)
+        # Range-partitioning on (month, id) gives each task a contiguous slice,
+        # so a task writes to few month folders and a big month is split across
+        # tasks instead of landing in one.
+        df.repartitionByRange(FACT_PARTITION, "transaction_id").write.mode(mode).options(
+            **CSV_EXACT_WRITE
+        ).partitionBy(FACT_PARTITION).csv(path)
+    else:
+        df.write.mode(mode).options(**CSV_EXACT_WRITE).csv(path)
 
 
 def overwrite_fact_months(df: DataFrame, path: str) -> None:
     """Replace only the month folders of the fact that ``df`` has rows for."""
     (
         df.select(*FACT_COLUMNS)
+        .repartitionByRange(FACT_PARTITION, "transaction_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_EXACT_WRITE)
