@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions import parsing as P
 from tessera.functions.sql_fragments import sql_month_number, sql_month_year
+from tessera.operators.ranking import previous_row
 from tessera.session import fresh_dir
 from tessera.sources.schemas import RESALE_FEED, SALE_COLUMNS
 from tessera.sources.tables import read_table
@@ -140,19 +141,21 @@ def batch_audit(feed: DataFrame) -> DataFrame:
     """Per delivery batch: rows, exact repeats, replays, corrections, late sales, bad months.
 
     Exact copies are collapsed first (a map-side partial aggregate) and carry
-    their multiplicity, so the per-record window sees one row per version.
-    Rows equal in (record_id, received_at) are copies, so each version's
-    predecessor is well defined.
+    their multiplicity, so each version appears once. Rows equal in
+    (record_id, received_at) are copies, so each version's predecessor is well
+    defined; it is found without holding all versions of a record in one
+    task (see ``previous_row``), so a record replayed very many times is
+    split across tasks.
     """
     copies = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    by_record = Window.partitionBy("record_id").orderBy("received_at")
-    prev_seen = F.lag("received_at").over(by_record).isNotNull()
+    versions = previous_row(copies, "record_id", "received_at", SALE_COLUMNS)
+    prev_seen = F.col("_prev_received_at").isNotNull()
     same_sale = F.lit(True)
     for c in SALE_COLUMNS:
-        same_sale = same_sale & F.lag(c).over(by_record).eqNullSafe(F.col(c))
+        same_sale = same_sale & F.col(f"_prev_{c}").eqNullSafe(F.col(c))
     sale_month = P.sale_month_start("month")
     late = sale_month.isNotNull() & (sale_month <= F.add_months(P.utc_month_start("received_at"), -2))
-    flagged = copies.select(
+    flagged = versions.select(
         "batch_id",
         "_copies",
         (prev_seen & same_sale).alias("_replay"),
