@@ -27,7 +27,7 @@ a step that stopped half way is completed by running it again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -157,15 +157,17 @@ def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame)
         .join(still_used, "transaction_id", "left_anti")
         .select(F.col("transaction_id").alias("_free_tid"))
     )
-    # A free old row is taken over by the first record (by id) whose new sale is not present.
-    new_sales = keyed.where(F.col("_present_tid").isNull())
-    first_per_sale = Window.partitionBy(*[F.col(c) for c in FACT_KEY]).orderBy("record_id")
-    first_per_old = Window.partitionBy("_old_tid").orderBy("record_id")
-    ranked = new_sales.withColumn("_sale_rank", F.row_number().over(first_per_sale)).withColumn(
-        "_old_rank", F.row_number().over(first_per_old)
-    )
+    # A free old row is taken over by one record superseding it whose new sale
+    # is not present: the record with the smallest id both among the records
+    # leaving that row and among the records bringing that sale. Both minima
+    # are aggregations, so no sale or row gathers its records in one task.
+    movers = keyed.where(F.col("_present_tid").isNull() & F.col("_old_tid").isNotNull())
+    first_per_sale = movers.groupBy(*FACT_KEY).agg(F.min("record_id").alias("_first_for_sale"))
+    first_per_old = movers.groupBy("_old_tid").agg(F.min("record_id").alias("_first_for_old"))
     takers = (
-        ranked.where((F.col("_sale_rank") == 1) & (F.col("_old_rank") == 1))
+        null_safe_join(movers, first_per_sale, FACT_KEY, "inner")
+        .join(first_per_old, "_old_tid")
+        .where((F.col("record_id") == F.col("_first_for_sale")) & (F.col("record_id") == F.col("_first_for_old")))
         .join(old, F.col("_old_tid") == F.col("_free_tid"))
         .select(*FACT_KEY, F.col("_free_tid").alias("_reused_tid"))
     )
