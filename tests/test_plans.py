@@ -44,6 +44,8 @@ def test_reports_run_without_python_workers(spark, sf0001, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_copies_are_collapsed_map_side(spark, sf0001):
-    plan = _plan(feed.feed_batch_audit(spark, sf0001))
-    assert "partial_count" in plan
+def test_feed_versions_are_reduced_map_side(spark, sf0001):
+    from tessera.sources.tables import read_table
+
+    plan = _plan(feed.latest_versions(read_table(spark, sf0001, "resale_feed")))
+    assert "partial_max" in plan
