@@ -17,7 +17,6 @@ from tessera.operators.star import (
     finish_dimension,
     number_sales,
     round_trip_check,
-    sales_from_star,
 )
 from tessera.plans import reports as R
 from tessera.session import fresh_dir, materialize
