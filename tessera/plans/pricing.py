@@ -267,11 +267,13 @@ def run_training(
     metrics_path: str | None,
     log_metrics: bool = True,
     run_time: dt.datetime | None = None,
+    evaluate: bool = True,
 ) -> dict:
     """Load, fit, save, score, evaluate and (unless switched off) log one model.
 
     Without a test path the model is scored on its training rows, and the
-    result says so. Returns the metrics, the run id and the saved path.
+    result says so. With ``evaluate=False`` the model is only fitted and
+    saved. Returns the metrics, the run id and the saved path.
     """
     train = training_rows(read_split(spark, train_path)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -281,6 +283,8 @@ def run_training(
     saved = f"{model_dir.rstrip('/')}/{spec.subdir}"
     model.write().overwrite().save(saved)
     scored_on = "test" if test_path else "train"
+    if not evaluate:
+        return {"metrics": None, "run_id": None, "model_path": saved, "scored_on": None}
     rows = training_rows(read_split(spark, test_path or train_path))
     metrics = evaluate_regression(model.transform(rows))
     run_id = None
@@ -327,7 +331,8 @@ def model_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "resale_raw")
     prepared = prepare_splits(spark, raw, f"{work}/data", fit_features=False, run_checks=False)
     result = run_training(
-        spark, MODELS["linear"], prepared.train_path, prepared.test_path, f"{work}/models", None, False
+        spark, MODELS["linear"], prepared.train_path, prepared.test_path, f"{work}/models", None, False,
+        evaluate=False,
     )
     rows = training_rows(clean_table(raw))
     return score(result["model_path"], rows).select(*REQUIRED_COLUMNS, "prediction")
