@@ -118,6 +118,10 @@ def five_number_summary(df: DataFrame, columns: list[str]) -> DataFrame:
 
     The p-quantile is the smallest value v with at least p*n values <= v
     (``percentile_disc``), so every reported quartile is an observed value.
+    Partial aggregates hold one count per distinct value, so memory follows
+    the number of distinct values of the column (prices, areas and years
+    have few), not the number of rows. For a column with nearly all values
+    distinct use ``approx_five_number_summary``.
     """
     aggs = []
     for c in columns:
