@@ -20,7 +20,7 @@ from tessera.operators.star import (
 )
 from tessera.plans import reports as R
 from tessera.session import fresh_dir, materialize
-from tessera.sources.schemas import FACT_TOP, FEED_RECORDS, HISTORY_TOP, RESALE_FEED, SALE_COLUMNS, STAR_SCHEMAS
+from tessera.sources.schemas import FACT_TOP, FEED_RECORDS, RESALE_FEED, SALE_COLUMNS, STAR_SCHEMAS
 from tessera.sources.tables import CSV_EXACT_READ, CSV_EXACT_WRITE, read_table
 
 STAR_TABLES = ["resale", "location", "flat", "lease", "time"]
@@ -94,20 +94,25 @@ def write_star(spark: SparkSession, raw: DataFrame, star_dir: str) -> dict[str,
     """Normalise raw sales into the star and write the five tables as headed CSV.
 
     The distinct sales are computed once and kept for the five writes. The
-    fact is built against the dimensions as written, so the stored ids are
-    the ones the fact references. Earlier output in ``star_dir`` is replaced.
-    Returns the row count of each written table.
+    fact is built against the staged dimensions, which hold exactly the rows
+    written, so the stored ids are the ones the fact references. Earlier
+    output in ``star_dir`` is replaced. Returns the row count of each table.
     """
     sales = distinct_rows(raw.select(*SALE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Each table is staged as Parquet once, then written as CSV from the
+        # staged copy: the fact's range-partitioned write samples its input
+        # first, and the fact joins the dimensions, so neither recomputes the
+        # numbering. The stage and the CSV hold the same rows.
+        dims = {}
         for name in DIMENSIONS:
-            write_star_table(build_dimension(sales, name), f"{star_dir}/{name}")
-        written = read_star_dims(spark, star_dir)
-        write_star_table(attach_ids(number_sales(sales), written), f"{star_dir}/resale")
+            dims[name] = materialize(build_dimension(sales, name), f"star-{name}")
+            write_star_table(dims[name], f"{star_dir}/{name}")
+        fact = materialize(attach_ids(number_sales(sales), dims), "star-resale")
+        write_star_table(fact, f"{star_dir}/resale")
+        counts = {name: df.count() for name, df in {"resale": fact, **dims}.items()}
     finally:
         sales.unpersist()
-    star = read_star(spark, star_dir)
-    counts = star_row_counts(star)
     reset_merge_state(spark, star_dir, counts["resale"])
     return counts
 
@@ -115,8 +120,11 @@ def write_star(spark: SparkSession, raw: DataFrame, star_dir: str) -> dict[str,
 def reset_merge_state(spark: SparkSession, star_dir: str, top: int) -> None:
     """Start feed-merge state afresh for a newly built star whose ids run 1..top."""
     spark.createDataFrame([], FEED_RECORDS).write.mode("overwrite").parquet(f"{star_dir}/records")
-    spark.createDataFrame([(int(top),)], HISTORY_TOP).write.mode("overwrite").parquet(f"{star_dir}/history_top")
-    spark.createDataFrame([(int(top),)], FACT_TOP).write.mode("overwrite").parquet(f"{star_dir}/fact_top")
+    one = spark.range(1)
+    one.select(F.lit(int(top)).cast("long").alias("history_top")).write.mode("overwrite").parquet(
+        f"{star_dir}/history_top"
+    )
+    one.select(F.lit(int(top)).cast("long").alias("fact_top")).write.mode("overwrite").parquet(f"{star_dir}/fact_top")
 
 
 def read_star_dims(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
