@@ -11,7 +11,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tessera.plans import evaluation, features, market, model_runs, pricing, profiling, star_jobs, uploads
+from tessera.plans import evaluation, features, market, model_runs, pricing, profiling, star_feed, star_jobs, uploads
 from tessera.streaming import feed
 
 JOBS = {
@@ -42,6 +42,7 @@ JOBS = {
     "star_round_trip_check": star_jobs.star_round_trip_check,
     "resale_star_incremental_merge": star_jobs.resale_star_incremental_merge,
     "market_report_suite": star_jobs.market_report_suite,
+    "resale_star_stream_merge": star_feed.resale_star_stream_merge,
     "priciest_towns": market.priciest_towns,
     "cheapest_towns": market.cheapest_towns,
     "top_sales": market.top_sales,

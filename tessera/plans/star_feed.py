@@ -39,10 +39,12 @@ from tessera.plans.star_jobs import (
     current_feed_versions,
     overwrite_fact_months,
     read_star,
+    write_star,
     write_star_table,
 )
-from tessera.session import materialize
+from tessera.session import fresh_dir, materialize
 from tessera.sources.schemas import FACT_TOP, FEED_RECORDS, HISTORY_TOP, SALE_COLUMNS
+from tessera.sources.tables import read_table
 from tessera.streaming.feed import feed_stream
 
 RECORDS = FEED_RECORDS
@@ -267,3 +269,17 @@ def merged_sales(spark: SparkSession, star_dir: str) -> DataFrame:
     """The sales the star holds, as the eleven sale columns (for checks)."""
     return sales_from_star(read_star(spark, star_dir))
 
+
+
+def resale_star_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the star from the history, stream the feed into it delivery by delivery, return the fact.
+
+    The feed file is read as a stream; every micro-batch is one merge step
+    with the record map, so corrections arriving later replace their rows.
+    """
+    work = fresh_dir(spark, "star-stream")
+    star_dir = f"{work}/star"
+    write_star(spark, read_table(spark, tables_dir, "resale_raw"), star_dir)
+    query = start_star_merge_stream(spark, tables_dir, star_dir, f"{work}/checkpoint", file_glob="resale_feed.parquet")
+    query.awaitTermination()
+    return read_star(spark, star_dir)["resale"]

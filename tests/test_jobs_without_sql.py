@@ -136,3 +136,13 @@ def test_model_comparison_shares_one_test_split(spark, sf0001):
 
 def test_feed_stream_job_matches_latest_versions(spark, sf0001):
     assert_matches_sql(feed.resale_feed_stream_ingest(spark, sf0001), sf0001, feed.RESALE_FEED_STREAM_INGEST_SQL)
+
+
+def test_stream_merge_job_holds_the_same_sales_as_the_one_shot_merge(spark, sf0001):
+    from tessera.plans import star_feed
+
+    streamed = star_feed.resale_star_stream_merge(spark, sf0001)
+    one_shot = star_jobs.resale_star_incremental_merge(spark, sf0001)
+    assert streamed.count() == one_shot.count()
+    ids = sorted(r[0] for r in streamed.select("transaction_id").collect())
+    assert ids == list(range(1, len(ids) + 1))
