@@ -98,6 +98,9 @@ def decode(ids: list[int], encoder: tiktoken.Encoding, leaf_tokens: int = LEAF_C
 def encode_column(docs: DataFrame, ranks_file: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of every text as an array column; a null text counts as empty.
 
+    Ids are decoded again before they leave the task, and any difference from
+    the text is an error.
+
     ``ranks_file`` is the content of a tiktoken rank file, so executors need no
     file of their own. A column already named ``ids`` is replaced.
     """
@@ -107,7 +110,10 @@ def encode_column(docs: DataFrame, ranks_file: bytes, text: str = "text", ids: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks_file)
         for block in blocks(batches, text):
-            tokens = [encode(t or "", encoder) for t in block.column(text).to_pylist()]
+            texts = [t or "" for t in block.column(text).to_pylist()]
+            tokens = [encode(t, encoder) for t in texts]
+            if any(decode(own, encoder) != t.encode() for own, t in zip(tokens, texts)):
+                raise ValueError("token ids do not decode to their text")
             yield pa.RecordBatch.from_arrays([*block.columns, pa.array(tokens, pa.list_(pa.int32()))], [*block.schema.names, ids])
 
     return kept.mapInArrow(run, schema)

@@ -179,17 +179,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, similarity: float = 0.8, recall: float = 0.995) -> DataFrame:
-    """One row a document: its key, ``class_id``, ``n_links`` and ``n_copies``.
+def _classify(docs: DataFrame, key: str, text: str, n: int = 5, similarity: float = 0.8, recall: float = 0.995) -> DataFrame:
+    """Each document's ``key``, ``doc``, ``component``, ``links`` and ``copies``; the last three are null without words.
 
     Two documents are linked if the Jaccard similarity of their sets of ``n``
-    words in a row is at least ``similarity``; linked documents, directly or
-    through others, form a class, named by its least key. ``n_links`` counts
-    the documents linked to this one, ``n_copies`` those with the same words,
-    itself included. ``recall`` is the share of pairs exactly at the limit that
-    banding finds; closer pairs are found more surely. A text of fewer than
-    ``n`` words is one n-gram. Texts without words, null ones included, are
-    linked to nothing and have their own key as class.
+    words in a row is at least ``similarity``. ``recall`` is the share of pairs
+    exactly at the limit that banding finds; closer pairs are found more
+    surely. A text of fewer than ``n`` words is one n-gram.
     """
     bands, rows = choose_bands(similarity, recall)
     all_docs = materialize(signatures(docs, key, text, n, bands, rows), "signatures")
@@ -213,7 +209,19 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     known = nodes.select("node", "copies").join(links, "node", "left").join(connected_components(compared), "node", "left")
     known = known.select("node", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "node").alias("component"))
-    placed = materialize(all_docs.select("key", "node").join(known, "node", "left"), "placed")
+    return materialize(all_docs.select("key", "doc", "node").join(known, "node", "left"), "placed")
+
+
+def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", **options: float) -> DataFrame:
+    """One row a document: its key, ``class_id``, ``n_links`` and ``n_copies``.
+
+    Documents are linked as ``_classify`` says, with its options; linked documents, directly or
+    through others, form a class, named by its least key. ``n_links`` counts
+    the documents linked to this one, ``n_copies`` those with the same words,
+    itself included. Texts without words, null ones included, are linked to
+    nothing and have their own key as class.
+    """
+    placed = _classify(docs, key, text, **options)
     names = placed.where("component is not null").groupBy("component").agg(F.min("key").alias("class_id"))
     named = placed.join(names, "component", "left")
     return named.select(
@@ -222,3 +230,18 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
         F.coalesce("copies", F.lit(1)).alias("n_copies"),
     )
+
+
+def keep_first_of_class(docs: DataFrame, key: str = "doc_id", text: str = "text", **options: float) -> DataFrame:
+    """The documents without all but one of each class, the one with the least key.
+
+    Documents without words all stay. Of rows that repeat key and text, one stays.
+    """
+    placed = _classify(docs, key, text, **options).where("component is not null")
+    first = placed.groupBy("component").agg(F.min(F.struct("key", "doc")).alias("first"))
+    others = placed.join(first, "component").where("doc <> first.doc").select("doc").distinct()
+    marked = docs.withColumn("_doc", F.xxhash64(key, text))
+    kept = marked.join(broadcast_if_small(others.withColumnRenamed("doc", "_doc")), "_doc", "left_anti")
+    if not placed.groupBy("doc").count().where("count > 1").isEmpty():
+        kept = kept.where(F.col(text).isNull()).unionByName(kept.where(F.col(text).isNotNull()).dropDuplicates(["_doc"]))
+    return kept.select(docs.columns)

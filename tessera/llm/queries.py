@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pair, decontamination, language, quality_classifier, quality_rules, sharding, warc
+from tessera.llm import byte_pair, decontamination, language, near_duplicates, quality_classifier, quality_rules, repeated_chunks, repeated_strings, sharding, warc
 from tessera.llm.joins import broadcast_if_small
 from tessera.session import fresh_dir
 from tessera.sources.tables import table_path
@@ -32,6 +32,25 @@ def ranks_file(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def near_duplicates_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's class of near duplicates, with its numbers of links and of copies."""
+    return near_duplicates.similarity_classes(_read(spark, tables, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """What remains of each document without strings of 200 bytes that occur elsewhere."""
+    cut = repeated_strings.remove_repeated_strings(_read(spark, tables, "documents"))
+    bounds = F.col("removed")
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), (F.size(bounds) / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What remains of each document without passages that a document before it holds."""
+    docs = _read(spark, tables, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    cut, left = repeated_chunks.remove_repeated_chunks(docs), F.coalesce("text", F.lit(""))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length(left)).alias("n_removed"), (F.size("removed_spans") / 2).cast("long").alias("n_spans"), F.sha2(left, 256).alias("kept_sha256"))
+
+
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document lies inside benchmark passages, and whether that contaminates it."""
     docs = _read(spark, tables, "documents").select("doc_id", "text")

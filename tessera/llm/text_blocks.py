@@ -74,6 +74,15 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
+def all_gram_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of every n consecutive bytes."""
+    if len(data) < n:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * _powers(_STEP, len(data))[: len(data)], out=sums[1:])
+    return mix((sums[n:] - sums[:-n]) * _powers(_STEP_INVERSE, len(data))[: len(data) - n + 1])
+
+
 @dataclass
 class Words:
     """The words of a block of texts: byte spans, hashes, and each text's range of words."""
