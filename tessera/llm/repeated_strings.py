@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.joins import broadcast_if_small
@@ -147,7 +147,7 @@ def _compare(length: int):
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """For ``doc``, all ``spans`` (start, end) of bytes in strings that occur again; they may overlap.
+    """For ``doc``, the ``spans`` (start, end) of bytes in strings that occur again, in order and apart.
 
     ``docs`` has ``doc``, an identifier, and ``text``.
     """
@@ -164,7 +164,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     marked = known.join(whole.unionByName(partly.select("around", "skip", "covered")), "around")
     start = F.col("low") + F.col("skip")
     spans = marked.select("doc", F.struct(start.alias("start"), (start + F.coalesce("covered", "size")).alias("end")).alias("span"))
-    return spans.groupBy("doc").agg(F.collect_set("span").alias("spans"))
+    gathered = spans.groupBy("doc").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    return gathered.withColumn("spans", _merge(F.col("spans")))
+
+
+def _merge(spans: Column) -> Column:
+    """Sorted spans with those joined that overlap or touch."""
+    first = F.get(spans, F.lit(0))
+    return F.aggregate(
+        spans,
+        F.struct(first.alias("open"), F.slice(spans, 1, 0).alias("done")),
+        lambda so_far, span: F.when(
+            span.start <= so_far.open.end,
+            F.struct(F.struct(so_far.open.start.alias("start"), F.greatest(so_far.open.end, span.end).alias("end")).alias("open"), so_far.done.alias("done")),
+        ).otherwise(F.struct(span.alias("open"), F.array_append(so_far.done, so_far.open).alias("done"))),
+        lambda result: F.array_append(result.done, result.open),
+    )
 
 
 def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
