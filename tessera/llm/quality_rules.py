@@ -150,7 +150,9 @@ def learn_rules(
     rules. ``bins`` thresholds are tried for every feature.
     """
     features = quality_features()
-    rows = labelled.where(F.col(quality).isNotNull()).select(*(f.alias(name) for name, f in features.items()), (F.col(quality) == 0).cast("int").alias("low"))
+    rows = labelled.where(F.col(quality).isNotNull()).select(
+        *(f.alias(name) for name, f in features.items()), (F.col(quality) == 0).cast("int").alias("low"), (F.pmod(F.xxhash64(*labelled.columns), F.lit(3)) == 0).alias("held_back")
+    )
     cuts = [k / bins for k in range(1, bins)]
     # Thresholds follow the low-quality rows as well as the rest, however rare these are.
     quantiles = rows.groupBy("low").agg(*(F.percentile_approx(name, cuts, 1000).alias(name) for name in features)).collect()
@@ -160,18 +162,20 @@ def learn_rules(
     thresholds = {name: [(a + b) / 2 for a, b in zip(found, found[1:])] for name, found in values.items()}
     binned = rows.select(
         "low",
-        (F.pmod(F.xxhash64(*features), F.lit(3)) == 0).alias("held_back"),
+        "held_back",
         *(_bin(F.col(name), thresholds[name]).alias(name) for name in features),
     )
     counts = materialize(binned.groupBy(*binned.columns).agg(F.count(F.lit(1)).alias("n")).coalesce(8), "quality-counts")
     rules: list[Rule] = []
     left = counts
-    while len(rules) < max_rules:
-        rule = _prune(left, _grow(left, thresholds, max_conditions), min_precision, min_rows)
-        if not rule:
+    for _ in range(max_rules):
+        grown = _grow(left, thresholds, max_conditions)
+        if not grown:
             break
-        rules.append(rule)
-        left = left.where(~_all([c.holds_binned() for c in rule]))
+        rule = _prune(left, grown, min_precision, min_rows)
+        if rule:
+            rules.append(rule)
+        left = left.where(~_all([c.holds_binned() for c in rule or grown]))  # a failed rule's rows are set aside too
     return rules
 
 
