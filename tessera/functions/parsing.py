@@ -70,13 +70,14 @@ def lease_months_part(text: ColumnLike) -> Column:
 
 
 def remaining_lease_months(text: ColumnLike) -> Column:
-    """Whole months of remaining lease, never NULL."""
-    return (lease_years(text) * 12 + lease_months_part(text)).cast("int")
+    """Whole months of remaining lease, never NULL; 0 when the total is too large to hold."""
+    months = lease_years(text).cast("long") * 12 + lease_months_part(text)
+    return F.coalesce(months.try_cast("int"), F.lit(0))
 
 
 def flat_age(transaction_year: ColumnLike, lease_commence_date: ColumnLike) -> Column:
-    """Sale year minus lease start year, not clamped at zero."""
-    return (_col(transaction_year) - _col(lease_commence_date)).cast("int")
+    """Sale year minus lease start year, not clamped at zero; NULL when too large to hold."""
+    return (_col(transaction_year).cast("long") - _col(lease_commence_date)).try_cast("int")
 
 
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
@@ -95,7 +96,7 @@ def storey_avg(storey_range: ColumnLike) -> Column:
     parts = F.split(_col(storey_range), " TO ", -1)
     lower = _int_or_null(F.get(parts, 0))
     upper = _int_or_null(F.get(parts, 1))
-    return ((lower + upper) / F.lit(2.0)).cast("double")
+    return (lower.cast("double") + upper) / 2
 
 
 def price_per_sqm(price: ColumnLike, area: ColumnLike) -> Column:

@@ -44,7 +44,7 @@ from tessera.plans.star_jobs import (
 )
 from tessera.session import fresh_dir, materialize
 from tessera.sources.schemas import FACT_TOP, FEED_RECORDS, HISTORY_TOP, SALE_COLUMNS
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_path
 from tessera.streaming.feed import feed_stream
 
 RECORDS = FEED_RECORDS
@@ -274,12 +274,12 @@ def merged_sales(spark: SparkSession, star_dir: str) -> DataFrame:
 def resale_star_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the star from the history, stream the feed into it delivery by delivery, return the fact.
 
-    The feed file is read as a stream; every micro-batch is one merge step
+    The feed, one file or a folder of them, is read as a stream; every micro-batch is one merge step
     with the record map, so corrections arriving later replace their rows.
     """
     work = fresh_dir(spark, "star-stream")
     star_dir = f"{work}/star"
     write_star(spark, read_table(spark, tables_dir, "resale_raw"), star_dir)
-    query = start_star_merge_stream(spark, tables_dir, star_dir, f"{work}/checkpoint", file_glob="resale_feed.parquet")
+    query = start_star_merge_stream(spark, table_path(tables_dir, "resale_feed") + "*", star_dir, f"{work}/checkpoint")
     query.awaitTermination()
     return read_star(spark, star_dir)["resale"]

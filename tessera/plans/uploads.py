@@ -39,7 +39,7 @@ cleaned AS (
 ),
 split AS (
   SELECT *, list_transform(
-           regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda f: NULLIF(CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                             THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END, '')) AS fields
   FROM cleaned
@@ -49,6 +49,7 @@ parsed AS (
       WHEN text = '' THEN 'blank'
       WHEN text = 'month,town,flat_type,block,street_name,storey_range,floor_area_sqm,flat_model,lease_commence_date,remaining_lease,resale_price' THEN 'header'
       WHEN len(fields) <> 11 THEN 'field_count'
+      WHEN array_to_string(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1), ',') <> text THEN 'field_count'
       WHEN (fields[7] IS NOT NULL AND NOT regexp_full_match(fields[7], '[+-]?[0-9]+(\.[0-9]+)?'))
         OR (fields[11] IS NOT NULL AND NOT regexp_full_match(fields[11], '[+-]?[0-9]+(\.[0-9]+)?'))
         OR (fields[9] IS NOT NULL AND (NOT regexp_full_match(fields[9], '[+-]?[0-9]+') OR TRY_CAST(fields[9] AS INTEGER) IS NULL))

@@ -16,11 +16,12 @@ from tessera.sources.schemas import SALE_COLUMNS
 
 HEADER = ",".join(SALE_COLUMNS)
 
-# One CSV field: a quoted field with doubled quotes inside, or unquoted text.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a quoted field with doubled quotes inside, or unquoted text.
+# The line gets a comma in front. Possessive repeats keep long fields from deep recursion.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 # Plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 NUMERIC_DOUBLE = ["floor_area_sqm", "resale_price"]
 NUMERIC_INT = ["lease_commence_date"]
@@ -39,7 +40,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             F.col("_nobom")
         ),
     )
-    step = step.withColumn("_raw_fields", F.regexp_extract_all(F.col("_text"), F.lit(CSV_FIELD_PATTERN), 1))
+    step = step.withColumn("_raw_fields", F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(CSV_FIELD_PATTERN), 1))
     step = step.withColumn(
         "_fields",
         F.transform(
@@ -67,6 +68,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("_text") == "", "blank")
         .when(F.col("_text") == HEADER, "header")
         .when(F.size("_fields") != len(SALE_COLUMNS), "field_count")
+        # Text after a closing quote belongs to no field.
+        .when(F.array_join("_raw_fields", ",") != F.col("_text"), "field_count")
         .when(bad_number, "bad_number")
     )
     typed = []

@@ -17,8 +17,11 @@ CSV_EXACT_WRITE = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "quoteAll": False,
+    "maxRecordsPerFile": 1_000_000,
 }
-CSV_EXACT_READ = {**CSV_EXACT_WRITE, "nullValue": "\u0000"}
+# Quoted text may hold line breaks, so a file is read whole; the writer bounds its rows.
+CSV_EXACT_READ = {**CSV_EXACT_WRITE, "nullValue": "\u0000", "multiLine": True}
 
 
 def table_path(base_dir: str, name: str) -> str:
