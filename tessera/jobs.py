@@ -40,7 +40,7 @@ JOBS = {
     "dim_time": star_jobs.dim_time,
     "resale_star_build": star_jobs.resale_star_build,
     "star_round_trip_check": star_jobs.star_round_trip_check,
-    "resale_star_incremental_merge": star_jobs.resale_star_incremental_merge,
+    "resale_star_incremental_merge": star_feed.resale_star_incremental_merge,
     "market_report_suite": star_jobs.market_report_suite,
     "resale_star_stream_merge": star_feed.resale_star_stream_merge,
     "priciest_towns": market.priciest_towns,

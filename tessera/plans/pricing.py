@@ -37,7 +37,7 @@ from tessera.plans.profiling import OUTLIER_CHECK_COLUMNS
 from tessera.session import fresh_dir, materialize
 from tessera.sources import metrics_log
 from tessera.sources.schemas import CLEAN, CLEAN_COLUMNS, SALE_COLUMNS
-from tessera.sources.tables import CSV_EXACT_READ, CSV_EXACT_WRITE, read_table
+from tessera.sources.tables import CSV_EXACT_READ, CSV_EXACT_WRITE, read_if_present, read_table
 
 CATEGORICAL = ["town", "flat_type", "flat_model"]
 TRAINING_NUMERIC = [
@@ -119,8 +119,13 @@ def clean_with_split(raw: DataFrame, seed: int = SPLIT_SEED, train_fraction: flo
 
 
 def read_split(spark: SparkSession, path: str) -> DataFrame:
-    """A train or test split as written by preparation, with its declared schema."""
-    return spark.read.options(**CSV_EXACT_READ).schema(CLEAN).csv(path)
+    """A headed CSV train or test split, its columns found by name in any order.
+
+    Fields that do not parse as their column's type are NULL; columns that the
+    file lacks are absent.
+    """
+    rows = spark.read.options(**CSV_EXACT_READ).csv(path)
+    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in CLEAN.fields if f.name in rows.columns])
 
 
 # ---------------------------------------------------------------------------
@@ -233,6 +238,9 @@ def prepare_splits(
         **CSV_EXACT_WRITE
     ).csv(out_dir)
     train_path, test_path = f"{out_dir}/split=train", f"{out_dir}/split=test"
+    for path in (train_path, test_path):
+        if read_if_present(spark.read.text, path) is None:  # no row fell into this split
+            spark.createDataFrame([], CLEAN).write.options(**CSV_EXACT_WRITE).csv(path)
     train = read_split(spark, train_path)
     if run_checks:
         both = train.unionByName(read_split(spark, test_path))

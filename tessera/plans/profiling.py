@@ -9,7 +9,7 @@ from tessera.operators import profile as prof
 from tessera.operators.dedupe import distinct_rows, duplicate_count as _duplicate_count
 from tessera.operators.dedupe import duplicate_examples as _duplicate_examples
 from tessera.sources.schemas import TABLES
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_path
 
 # The hotel columns whose value frequencies are profiled.
 BOOKING_FREQUENCY_COLUMNS = [
@@ -31,8 +31,8 @@ OUTLIER_CHECK_COLUMNS = ["resale_price", "floor_area_sqm", "lease_commence_date"
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count, column count and schema of each input table."""
-    return prof.table_shape(spark, {name: read_table(spark, tables_dir, name) for name in TABLES})
+    """Row count, column count and schema of each input table, as it is stored."""
+    return prof.table_shape(spark, {name: spark.read.parquet(table_path(tables_dir, name)) for name in TABLES})
 
 
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

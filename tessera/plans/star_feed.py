@@ -1,11 +1,9 @@
 """Record-aware merging of feed deliveries into a written star, batch by batch.
 
-A one-shot merge of the whole feed only needs each record's current version
-(``star_jobs.write_merged_star``). Merging delivery by delivery must also
-remember which fact row holds each record's sale, so that a correction
-arriving later replaces the row of the version it supersedes. That memory is
-the ``records`` table next to the star: ``(record_id, received_at,
-transaction_id)`` for the current version of every merged record.
+A merge must remember which fact row holds each record's sale, so that a
+correction arriving later replaces the row of the version it supersedes. That
+memory is the ``records`` table next to the star. It is only ever appended to:
+each merge adds the versions it took in, and a record's newest entry counts.
 
 One merge step, for a delivery (or micro-batch):
 
@@ -18,7 +16,8 @@ One merge step, for a delivery (or micro-batch):
    fact row is referenced by no other record and was not built from the
    history, the new sale takes over that row's id (the correction replaces
    the row); any remaining new sales are appended with new ids;
-4. old rows left unreferenced are removed; the records table is rewritten.
+4. old rows left unreferenced are removed; the new versions are added to the
+   records table.
 
 Facts are rewritten only when a delivery replaces or removes rows; otherwise
 new rows are appended in place. Every step reads the star as it is on disk, so
@@ -33,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.joins import null_safe_join
 from tessera.operators.numbering import dense_ids
-from tessera.operators.star import DIMENSIONS, FACT_COLUMNS, finish_dimension, sales_from_star
+from tessera.operators.star import DIMENSIONS, FACT_COLUMNS, finish_dimension
 from tessera.plans.star_jobs import (
     FACT_PARTITION,
     current_feed_versions,
@@ -44,7 +43,7 @@ from tessera.plans.star_jobs import (
 )
 from tessera.session import fresh_dir, materialize
 from tessera.sources.schemas import FACT_TOP, FEED_RECORDS, HISTORY_TOP, SALE_COLUMNS
-from tessera.sources.tables import read_table, table_path
+from tessera.sources.tables import CSV_EXACT_WRITE, read_if_present, read_table, table_path
 from tessera.streaming.feed import feed_stream
 
 RECORDS = FEED_RECORDS
@@ -53,33 +52,28 @@ FACT_KEY = ID_COLS + ["resale_price"]
 
 
 def _records(spark: SparkSession, star_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(RECORDS).parquet(f"{star_dir}/records")
-    except Exception:
+    """The current version of every merged record: its newest entry in the records table."""
+    entries = read_if_present(spark.read.schema(RECORDS).parquet, f"{star_dir}/records")
+    if entries is None:
         return spark.createDataFrame([], RECORDS)
+    newest = F.max(F.struct("received_at", "transaction_id", "time_id")).alias("newest")
+    return entries.groupBy("record_id").agg(newest).select("record_id", "newest.*")
 
 
 def _history_top(spark: SparkSession, star_dir: str, fact: DataFrame) -> int:
     """Largest transaction id built from the history, recorded at the first merge."""
     path = f"{star_dir}/history_top"
-    try:
-        return spark.read.schema(HISTORY_TOP).parquet(path).first()["history_top"]
-    except Exception:
+    if read_if_present(spark.read.schema(HISTORY_TOP).parquet, path) is None:
         top = fact.agg(F.coalesce(F.max("transaction_id"), F.lit(0)).cast("long").alias("history_top"))
-        top.write.mode("overwrite").parquet(path)
-        return spark.read.schema(HISTORY_TOP).parquet(path).first()["history_top"]
+        top.write.parquet(path)
+    return spark.read.schema(HISTORY_TOP).parquet(path).first()["history_top"]
 
 
 def _fact_top(spark: SparkSession, star_dir: str, fact: DataFrame) -> int:
     """Largest transaction id, kept beside the star so merges need not scan the fact."""
-    try:
-        return spark.read.schema(FACT_TOP).parquet(f"{star_dir}/fact_top").first()["fact_top"]
-    except Exception:
-        return fact.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0]
-
-
-def _write_fact_top(spark: SparkSession, star_dir: str, top: int) -> None:
-    spark.createDataFrame([(int(top),)], FACT_TOP).write.mode("overwrite").parquet(f"{star_dir}/fact_top")
+    tops = read_if_present(spark.read.schema(FACT_TOP).parquet, f"{star_dir}/fact_top")
+    found = tops.agg(F.max("fact_top")).first()[0] if tops is not None else None
+    return fact.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0] if found is None else found
 
 
 def _append_members(star: dict[str, DataFrame], keyed: DataFrame, star_dir: str) -> DataFrame:
@@ -217,28 +211,18 @@ def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame)
             "feed-merge-fact",
         )
         kept_months = {r[0] for r in staged.select(FACT_PARTITION).distinct().collect()}
-        if set(months) <= kept_months:
-            overwrite_fact_months(staged, f"{star_dir}/resale")
-        else:
-            # A month lost its last row: dynamic overwrite cannot empty a folder,
-            # so the whole fact is rewritten from a staged copy.
-            whole = materialize(
-                star["resale"].where(~F.col(FACT_PARTITION).isin(months)).unionByName(staged), "feed-merge-whole"
-            )
-            write_star_table(whole, f"{star_dir}/resale")
+        # A month that lost its last row is emptied on its own, since the overwrite
+        # below replaces only months with rows. Doing it first lets a rerun put
+        # back whatever a stop in between leaves out.
+        for month in set(months) - kept_months:
+            no_rows = staged.drop(FACT_PARTITION).limit(0)
+            no_rows.write.mode("overwrite").options(**CSV_EXACT_WRITE).csv(f"{star_dir}/resale/{FACT_PARTITION}={month}")
+        overwrite_fact_months(staged, f"{star_dir}/resale")
     elif appended.count():
         write_star_table(appended.select(*FACT_COLUMNS), f"{star_dir}/resale", mode="append")
-    new_top = appended.agg(F.max("transaction_id")).first()[0]
-    if new_top is not None:
-        _write_fact_top(spark, star_dir, new_top)
-
-    new_records = materialize(
-        records.join(final.select("record_id"), "record_id", "left_anti").unionByName(
-            final.select(*RECORDS.fieldNames())
-        ),
-        "feed-merge-records",
-    )
-    new_records.write.mode("overwrite").parquet(f"{star_dir}/records")
+    # Taken from all rows of this delivery, so that a rerun also records ids given before a stop.
+    final.agg(F.max("transaction_id").alias("fact_top")).write.mode("append").parquet(f"{star_dir}/fact_top")
+    final.select(*RECORDS.fieldNames()).write.mode("append").parquet(f"{star_dir}/records")
     return {"changes": changes.count(), "rewritten_rows": n_touched, "appended_rows": appended.count()}
 
 
@@ -265,10 +249,12 @@ def start_star_merge_stream(
     return writer.start()
 
 
-def merged_sales(spark: SparkSession, star_dir: str) -> DataFrame:
-    """The sales the star holds, as the eleven sale columns (for checks)."""
-    return sales_from_star(read_star(spark, star_dir))
-
+def resale_star_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the star from the history, merge the whole feed as one delivery, return the fact."""
+    star_dir = fresh_dir(spark, "star")
+    write_star(spark, read_table(spark, tables_dir, "resale_raw"), star_dir)
+    merge_feed_delivery(spark, star_dir, read_table(spark, tables_dir, "resale_feed"))
+    return read_star(spark, star_dir)["resale"]
 
 
 def resale_star_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.dedupe import distinct_rows
-from tessera.operators.joins import null_safe_join
-from tessera.operators.numbering import dense_ids
 from tessera.operators.star import (
     DIMENSIONS,
     FACT_COLUMNS,
     attach_ids,
     build_dimension,
-    finish_dimension,
     number_sales,
     round_trip_check,
 )
 from tessera.plans import reports as R
 from tessera.session import fresh_dir, materialize
-from tessera.sources.schemas import FACT_TOP, FEED_RECORDS, RESALE_FEED, SALE_COLUMNS, STAR_SCHEMAS
+from tessera.sources.schemas import FEED_RECORDS, RESALE_FEED, SALE_COLUMNS, STAR_SCHEMAS
 from tessera.sources.tables import CSV_EXACT_READ, CSV_EXACT_WRITE, read_table
 
 STAR_TABLES = ["resale", "location", "flat", "lease", "time"]
@@ -127,19 +126,6 @@ def reset_merge_state(spark: SparkSession, star_dir: str, top: int) -> None:
     one.select(F.lit(int(top)).cast("long").alias("fact_top")).write.mode("overwrite").parquet(f"{star_dir}/fact_top")
 
 
-def read_star_dims(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
-    return {name: read_star_table(spark, star_dir, name) for name in DIMENSIONS}
-
-
-def star_row_counts(star: dict[str, DataFrame]) -> dict[str, int]:
-    """Row count of each star table, in one job."""
-    counts = None
-    for name in STAR_TABLES:
-        c = star[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n")
-        counts = c if counts is None else counts.unionByName(c)
-    return {r["table"]: r["n"] for r in counts.collect()}
-
-
 def resale_star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the star from the raw history; return the written fact."""
     star_dir = fresh_dir(spark, "star")
@@ -163,11 +149,11 @@ def run_report_suite(spark: SparkSession, star: dict[str, DataFrame]) -> dict[st
     """All market reports over the star, registered as temporary views.
 
     The five tables become views; the sales view joins the fact to its
-    dimensions by id and is cached, since every report reads it.
+    dimensions by id and is written once, since every report reads it.
     """
     for name, df in star.items():
         df.createOrReplaceTempView(name)
-    sales = spark.sql(
+    joined = spark.sql(
         """
         SELECT r.transaction_id, t.month, l.town, f.flat_type, l.block, l.street_name,
                f.storey_range, f.floor_area_sqm, f.flat_model, s.lease_commence_date,
@@ -178,7 +164,8 @@ def run_report_suite(spark: SparkSession, star: dict[str, DataFrame]) -> dict[st
         JOIN flat f ON r.flat_id = f.flat_id
         JOIN lease s ON r.lease_id = s.lease_id
         """
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    sales = materialize(joined, "report-sales")
     sales.createOrReplaceTempView("sales")
     plain = sales.drop("transaction_id")
     out = {}
@@ -195,16 +182,13 @@ def run_report_suite(spark: SparkSession, star: dict[str, DataFrame]) -> dict[st
 def market_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the star, load it as views and run all twenty-one reports.
 
-    Returns one row per report: report and rows, its number of result rows.
+    Returns every row of every report: the report's name and the row as JSON.
     """
     star_dir = fresh_dir(spark, "star")
     write_star(spark, read_table(spark, tables_dir, "resale_raw"), star_dir)
     results = run_report_suite(spark, read_star(spark, star_dir))
-    summary = None
-    for name, df in results.items():
-        part = df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("report"), "rows")
-        summary = part if summary is None else summary.unionByName(part)
-    return summary
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("report"), as_json.alias("result")) for name, df in results.items()])
 
 
 # ---------------------------------------------------------------------------
@@ -225,90 +209,6 @@ def current_feed_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_sales_into_star(star: dict[str, DataFrame], new_sales: DataFrame) -> dict[str, DataFrame]:
-    """Rows to add to a star so that it also holds ``new_sales``; existing ids are kept.
-
-    Returns, per star table, only the rows to append. Sales already present
-    (NULLs equal) add nothing. New dimension members and new sales get ids
-    above the current maximum, numbered in content order, so ids stay dense
-    and the same input always gets the same ids.
-
-    Work is driven from the (small) incoming side: incoming sales look up
-    their member ids in each dimension, and the fact is only semi-joined with
-    the incoming id tuples, so the fact is never joined back to its
-    dimensions. Intermediate results are written once below the shared root.
-    """
-    candidates = distinct_rows(new_sales.select(*SALE_COLUMNS))
-    keyed = candidates
-    for name, (id_col, cols) in DIMENSIONS.items():
-        keyed = null_safe_join(keyed, star[name].select(id_col, *cols), cols, "left")
-    keyed = materialize(keyed, "merge-keyed")
-    id_cols = [DIMENSIONS[n][0] for n in DIMENSIONS]
-    fact_key = id_cols + ["resale_price"]
-    present = null_safe_join(
-        star["resale"].select(*fact_key), keyed.select(*fact_key).distinct(), fact_key, "left_semi"
-    )
-    added = materialize(null_safe_join(keyed, present, fact_key, "left_anti"), "merge-added")
-
-    appended = {}
-    resolved = added
-    for name, (id_col, cols) in DIMENSIONS.items():
-        fresh = added.where(F.col(id_col).isNull()).select(*cols).distinct()
-        top = star[name].agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
-        numbered = (
-            dense_ids(fresh, id_col, cols)
-            .join(F.broadcast(top))
-            .withColumn(id_col, F.col(id_col) + F.col("_top"))
-            .drop("_top")
-        )
-        new_members = materialize(finish_dimension(numbered, name), f"merge-{name}")
-        appended[name] = new_members
-        resolved = null_safe_join(
-            resolved, new_members.select(F.col(id_col).alias(f"_new_{id_col}"), *cols), cols, "left"
-        ).withColumn(id_col, F.coalesce(F.col(id_col), F.col(f"_new_{id_col}"))).drop(f"_new_{id_col}")
-    top_tx = star["resale"].agg(F.coalesce(F.max("transaction_id"), F.lit(0)).alias("_top"))
-    new_fact = (
-        dense_ids(resolved, "transaction_id", SALE_COLUMNS)
-        .join(F.broadcast(top_tx))
-        .withColumn("transaction_id", F.col("transaction_id") + F.col("_top"))
-        .select(*FACT_COLUMNS)
-    )
-    appended["resale"] = materialize(new_fact, "merge-fact")
-    return appended
-
-
-def write_merged_star(spark: SparkSession, star_dir: str, feed: DataFrame) -> dict[str, int]:
-    """Upsert the current feed sales into the star written at ``star_dir``, in place.
-
-    New dimension members and new sales are appended to the written tables
-    (dimensions first, the fact last); existing rows are never rewritten.
-    Re-running with the same feed appends nothing, and a rerun after a
-    failure between appends finds the members already present and adds only
-    what is missing. Returns the number of rows appended to each table.
-    """
-    star = read_star(spark, star_dir)
-    feed_sales = current_feed_versions(feed).select(*SALE_COLUMNS)
-    appended = merge_sales_into_star(star, feed_sales)
-    counts = {}
-    for name in [*DIMENSIONS, "resale"]:
-        rows = appended[name]
-        counts[name] = rows.count()
-        if counts[name]:
-            write_star_table(rows, f"{star_dir}/{name}", mode="append")
-    top = appended["resale"].agg(F.max("transaction_id")).first()[0]
-    if top is not None:
-        spark.createDataFrame([(int(top),)], FACT_TOP).write.mode("overwrite").parquet(f"{star_dir}/fact_top")
-    return counts
-
-
-def resale_star_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the star from the history, merge the current feed sales, return the fact."""
-    star_dir = fresh_dir(spark, "star")
-    write_star(spark, read_table(spark, tables_dir, "resale_raw"), star_dir)
-    write_merged_star(spark, star_dir, read_table(spark, tables_dir, "resale_feed"))
-    return read_star(spark, star_dir)["resale"]
-
-
 # What a correct star build reports when joined back: every distinct sale
 # matched once, nothing missing or extra. Stated in DuckDB SQL for testing.
 STAR_ROUND_TRIP_CHECK_SQL = """

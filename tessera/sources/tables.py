@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from tessera.sources.schemas import TABLES
 
@@ -26,37 +28,23 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one of the known Parquet tables with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
-
-
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV file or folder.
-
-    With a schema nothing is inferred; without one Spark infers types, which
-    costs an extra pass and is meant only for profiling unknown files.
-    """
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
-    """Write a headed CSV folder.
+    """Read one of the known Parquet tables with its declared schema.
 
-    Writing stays parallel (one part file per partition) unless a single file
-    is asked for, which funnels every row through one task and is meant for
-    small outputs only.
+    Raises ``ValueError`` naming every declared column that the stored table lacks.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", True).csv(path)
+    path = table_path(base_dir, name)
+    stored = spark.read.parquet(path).columns
+    missing = [c for c in TABLES[name].fieldNames() if c not in stored]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
+def read_if_present(read: Callable[[str], DataFrame], path: str) -> DataFrame | None:
+    """What ``read`` finds at ``path``, or None if nothing was written there yet."""
+    try:
+        return read(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import features, market, pricing, star_jobs
+from tessera.plans import features, market, pricing, star_feed, star_jobs
 from tessera.streaming import feed
 
 from oracle import assert_matches_sql, duckdb_result
@@ -40,7 +40,7 @@ def test_transaction_ids_are_stable_across_runs(spark, sf001):
 
 
 def test_merged_fact_holds_history_and_current_feed_sales(spark, sf001):
-    fact = star_jobs.resale_star_incremental_merge(spark, sf001)
+    fact = star_feed.resale_star_incremental_merge(spark, sf001)
     _, rows = duckdb_result(sf001, """
         WITH latest AS (
           SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY record_id ORDER BY received_at DESC) rn
@@ -139,10 +139,8 @@ def test_feed_stream_job_matches_latest_versions(spark, sf0001):
 
 
 def test_stream_merge_job_holds_the_same_sales_as_the_one_shot_merge(spark, sf0001):
-    from tessera.plans import star_feed
-
     streamed = star_feed.resale_star_stream_merge(spark, sf0001)
-    one_shot = star_jobs.resale_star_incremental_merge(spark, sf0001)
+    one_shot = star_feed.resale_star_incremental_merge(spark, sf0001)
     assert streamed.count() == one_shot.count()
     ids = sorted(r[0] for r in streamed.select("transaction_id").collect())
     assert ids == list(range(1, len(ids) + 1))

@@ -43,6 +43,25 @@ def test_missing_columns_are_named(spark):
     assert "flat_type" in str(err.value) and "storey_avg" in str(err.value)
 
 
+def test_splits_are_read_by_column_name(spark, scratch):
+    columns = list(reversed(pricing.CLEAN_COLUMNS))
+    row = {c: "7" for c in columns} | {"town": "ELMSTEAD"}
+    for name, header in (("whole", columns), ("partial", [c for c in columns if c not in ("storey_avg", "flat_type")])):
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write(",".join(header) + "\n" + ",".join(row[c] for c in header) + "\n")
+    read = pricing.training_rows(pricing.read_split(spark, f"{scratch}/whole.csv")).first()
+    assert read.town == "ELMSTEAD" and read.resale_price == 7.0
+    with pytest.raises(ValueError, match="flat_type.*storey_avg"):
+        pricing.training_rows(pricing.read_split(spark, f"{scratch}/partial.csv"))
+
+
+def test_an_empty_split_can_be_read(spark, scratch, sf0001):
+    raw = read_table(spark, sf0001, "resale_raw").limit(50)
+    prepared = pricing.prepare_splits(spark, raw, scratch, train_fraction=1.0, fit_features=False, run_checks=False)
+    assert pricing.read_split(spark, prepared.test_path).columns == pricing.CLEAN_COLUMNS
+    assert pricing.read_split(spark, prepared.test_path).isEmpty() and not pricing.read_split(spark, prepared.train_path).isEmpty()
+
+
 def test_encoding_widths_and_unseen_values(spark):
     train = spark.createDataFrame([(c, c, c) for c in ["a", "a", "c", "b"]], "town string, flat_type string, flat_model string")
     test = spark.createDataFrame([(c, c, c) for c in ["a", "c", "z", None]], "town string, flat_type string, flat_model string")

@@ -1,12 +1,13 @@
 """Dense keys, the star build, its round trip and merging feed sales."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from tessera.operators.numbering import dense_ids
 from tessera.operators.star import DIMENSIONS, build_star, round_trip_check, sales_from_star
-from tessera.plans import star_jobs
+from tessera.plans import star_feed, star_jobs
 from tessera.sources.schemas import RESALE_FEED, RESALE_RAW, SALE_COLUMNS
 
 ROW = ("2020-01", "AMBERVALE", "4 ROOM", "12A", "MEADOW RD", "04 TO 06", 90.0, "IMPROVED", 1990, "69 years", 500000.0)
@@ -88,7 +89,7 @@ def test_merge_keeps_ids_adds_new_members_and_is_idempotent(spark, scratch):
         (1, 2, t0 + dt.timedelta(days=7), *corrected),  # correction: only this version is a sale
         (2, 1, t0, *ROW),  # repeats a history sale under a new record id
     ])
-    star_jobs.write_merged_star(spark, star_dir, feed)
+    star_feed.merge_feed_delivery(spark, star_dir, feed)
     merged = star_jobs.read_star(spark, star_dir)
     after = _by_id(merged)
     assert {k: after[k] for k in before} == before
@@ -98,7 +99,7 @@ def test_merge_keeps_ids_adds_new_members_and_is_idempotent(spark, scratch):
     for name, (id_col, _) in DIMENSIONS.items():
         ids = sorted(r[0] for r in merged[name].select(id_col).collect())
         assert ids == list(range(1, len(ids) + 1)), name
-    star_jobs.write_merged_star(spark, star_dir, feed)
+    star_feed.merge_feed_delivery(spark, star_dir, feed)
     again = _by_id(star_jobs.read_star(spark, star_dir))
     assert again == after
 
@@ -119,8 +120,6 @@ def _delivery(spark, rows):
 
 
 def test_delivery_by_delivery_merge_replaces_corrected_rows(spark, scratch):
-    from tessera.plans import star_feed
-
     raw = _sales(spark)
     star_dir = f"{scratch}/star"
     star_jobs.write_star(spark, raw, star_dir)
@@ -148,9 +147,22 @@ def test_delivery_by_delivery_merge_replaces_corrected_rows(spark, scratch):
     assert {v[1:] for v in after_second.values()} == expected
 
 
-def test_star_merge_stream_survives_restart(spark, scratch):
-    from tessera.plans import star_feed
+def test_correction_that_empties_a_month_moves_its_sale(spark, scratch):
+    star_dir = f"{scratch}/star"
+    star_jobs.write_star(spark, _sales(spark), star_dir)
+    t0 = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    sale = ("2024-06", "LARKSPUR", "3 ROOM", "9", "IVY CL", "01 TO 03", 70.0, "MODEL A", 2000, "75 years", 400000.0)
+    moved = ("2024-07",) + sale[1:]
+    star_feed.merge_feed_delivery(spark, star_dir, _delivery(spark, [(1, 1, t0, *sale)]))
+    before = _by_id(star_jobs.read_star(spark, star_dir))
+    both = [(1, 1, t0, *sale), (1, 2, t0 + dt.timedelta(days=7), *moved)]  # the feed has grown by a correction
+    star_feed.merge_feed_delivery(spark, star_dir, _delivery(spark, both))
+    after = _by_id(star_jobs.read_star(spark, star_dir))
+    changed = {k for k in before if before[k] != after[k]}
+    assert before.keys() == after.keys() and [after[k][1:] for k in changed] == [moved]
+
 
+def test_star_merge_stream_survives_restart(spark, scratch):
     raw = _sales(spark)
     star_dir, landing, ck = f"{scratch}/star", f"{scratch}/landing", f"{scratch}/ck"
     star_jobs.write_star(spark, raw, star_dir)
@@ -170,8 +182,11 @@ def test_star_merge_stream_survives_restart(spark, scratch):
 def test_report_suite_over_the_star_matches_the_direct_reports(spark, sf0001):
     from tessera.plans import market
 
-    suite = {r.report: r.rows for r in star_jobs.market_report_suite(spark, sf0001).collect()}
+    suite = {}
+    for r in star_jobs.market_report_suite(spark, sf0001).collect():
+        suite.setdefault(r.report, []).append(json.loads(r.result))
     assert len(suite) == 21
     for name in ("priciest_towns", "top_sales_per_year", "modal_type_by_town", "monthly_revenue_growth",
                  "town_market_share", "storey_premium", "price_outliers", "area_extent"):
-        assert suite[name] == getattr(market, name)(spark, sf0001).count(), name
+        assert len(suite[name]) == getattr(market, name)(spark, sf0001).count(), name
+    assert suite["priciest_towns"] == [r.asDict() for r in market.priciest_towns(spark, sf0001).collect()]
