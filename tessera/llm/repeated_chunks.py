@@ -19,10 +19,10 @@ from tessera.llm.text_blocks import BYTE_CODES, blocks, hash_spans, runs, text_b
 
 #: Bytes that decide about a cut, and the share of positions cut, one in 2 ** CUT_BITS.
 GEAR_BYTES = 16
-CUT_BITS = 5
+CUT_BITS = 4
 
 #: No two cuts are nearer than this.
-MIN_CHUNK = 16
+MIN_CHUNK = 12
 
 #: Shorter stretches of repeated chunks are ordinary phrases and stay.
 MIN_REMOVED = 100
