@@ -7,10 +7,12 @@ table rather than printing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import materialize
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -114,22 +116,37 @@ def _long_stats(wide: DataFrame, cols: list[str], stats: list[str]) -> DataFrame
 
 
 def five_number_summary(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact min, quartiles and max per column.
-
-    The p-quantile is the smallest value v with at least p*n values <= v
-    (``percentile_disc``), so every reported quartile is an observed value.
-    Partial aggregates hold one count per distinct value, so memory follows
-    the number of distinct values of the column (prices, areas and years
-    have few), not the number of rows. For a column with nearly all values
-    distinct use ``approx_five_number_summary``.
+    """Exact min, quartiles and max per column; all NULL if a column has no value.
+
+    The p-quantile is the smallest value v with at least p*n values <= v, so
+    every reported quartile is an observed value. Rows are first counted per
+    value. The counts are range-partitioned by value, so that each task ranks
+    its own range, starting from the total of the ranges before it. No task
+    holds all distinct values of a column.
     """
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
-        for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
-            aggs.append(F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY CAST(`{c}` AS DOUBLE))").alias(f"{c}__{name}"))
-    return _long_stats(df.agg(*aggs), columns, ["min", "p25", "p50", "p75", "max"])
+    pairs = F.array(*[F.struct(F.lit(i).alias("col"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns)])
+    counts = df.select(F.inline(pairs)).where("value IS NOT NULL").groupBy("col", "value").agg(F.count(F.lit(1)).alias("n"))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Written once, so that ranges and their totals come from the same partitioning.
+    ranged = materialize(counts.repartitionByRange(partitions, "col", "value").withColumn("part", F.spark_partition_id()), "value-counts")
+    # One row per column and range, so these windows are small.
+    totals = ranged.groupBy("col", "part").agg(F.sum("n").alias("in_part"))
+    column = Window.partitionBy("col")
+    starts = totals.select(
+        "col",
+        "part",
+        (F.sum("in_part").over(column.orderBy("part")) - F.col("in_part")).alias("before"),
+        F.sum("in_part").over(column).alias("total"),
+    )
+    up_to = F.col("before") + F.sum("n").over(Window.partitionBy("col", "part").orderBy("value"))
+    ranked = ranged.join(F.broadcast(starts), ["col", "part"]).withColumn("up_to", up_to)
+    quartiles = [
+        F.min(F.when(F.col("up_to") >= p * F.col("total"), F.col("value"))).alias(name)
+        for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))
+    ]
+    found = ranked.groupBy("col").agg(F.min("value").alias("min"), *quartiles, F.max("value").alias("max"))
+    names = df.sparkSession.range(1).select(F.posexplode(F.array(*map(F.lit, columns))).alias("col", "column_name"))
+    return names.join(found, "col", "left").orderBy("col").drop("col")
 
 
 def approx_five_number_summary(df: DataFrame, columns: list[str], accuracy: int = 10000) -> DataFrame:

@@ -206,7 +206,8 @@ class PreparedSplits:
     train_path: str
     test_path: str
     checks: dict[str, list] = field(default_factory=dict)
-    feature_model: PipelineModel | None = None
+    feature_model_path: str | None = None
+    vectors_path: str | None = None
 
 
 def prepare_splits(
@@ -215,7 +216,7 @@ def prepare_splits(
     out_dir: str,
     seed: int = SPLIT_SEED,
     train_fraction: float = TRAIN_FRACTION,
-    fit_features: bool = True,
+    features_dir: str | None = None,
     run_checks: bool = True,
 ) -> PreparedSplits:
     """Clean, check, split and write train and test as headed CSV (overwriting).
@@ -223,9 +224,12 @@ def prepare_splits(
     Checks before cleaning: duplicates, NULLs and the five-number summary of
     price, area and lease year. After cleaning: NULLs and an approximate range
     check of the derived features. Each check is one small aggregation whose
-    result rows are returned in ``checks``. The preparation feature pipeline is fitted
-    on the train split only. Each split is written as one headed CSV folder
-    with parallel part files.
+    result rows are returned in ``checks``. Each split is written as one headed
+    CSV folder with parallel part files. With a ``features_dir``, the preparation
+    feature pipeline is fitted on the complete rows of the train split and saved
+    there, next to both splits with their ``features`` vectors (as Parquet,
+    partitioned by ``split``); a missing number is NaN in a vector. Without a
+    complete train row there is nothing to fit, and both paths stay None.
     """
     checks = {}
     if run_checks:
@@ -246,20 +250,28 @@ def prepare_splits(
         both = train.unionByName(read_split(spark, test_path))
         checks["nulls_after"] = prof.null_counts(both).collect()
         checks["ranges_after"] = prof.approx_five_number_summary(both, DERIVED_FEATURES).collect()
-    model = None
-    if fit_features:
-        complete = train.na.drop(subset=CATEGORICAL + PREPARATION_NUMERIC)
+    prepared = PreparedSplits(train_path, test_path, checks)
+    complete = train.na.drop(subset=CATEGORICAL + PREPARATION_NUMERIC)
+    if features_dir and not complete.isEmpty():
+        prepared.feature_model_path, prepared.vectors_path = f"{features_dir}/model", f"{features_dir}/vectors"
         model = Pipeline(stages=feature_stages("preparation")).fit(complete)
-    return PreparedSplits(train_path, test_path, checks, model)
+        model.write().overwrite().save(prepared.feature_model_path)
+        vectors = model.transform(read_both_splits(spark, prepared)).select(*CLEAN_COLUMNS, "split", "features")
+        vectors.write.mode("overwrite").partitionBy("split").parquet(prepared.vectors_path)
+    return prepared
+
+
+def read_both_splits(spark: SparkSession, prepared: PreparedSplits) -> DataFrame:
+    """The train and test rows with their ``split``."""
+    train = read_split(spark, prepared.train_path).withColumn("split", F.lit("train"))
+    return train.unionByName(read_split(spark, prepared.test_path).withColumn("split", F.lit("test")))
 
 
 def sale_feature_prep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean, check, split 80/20 and write the splits; return the rows with their split."""
+    """Clean, check, split 80/20, write the splits and their feature vectors; return the rows with their split."""
     out_dir = fresh_dir(spark, "prep")
-    prepared = prepare_splits(spark, read_table(spark, tables_dir, "resale_raw"), out_dir)
-    train = read_split(spark, prepared.train_path).withColumn("split", F.lit("train"))
-    test = read_split(spark, prepared.test_path).withColumn("split", F.lit("test"))
-    return train.unionByName(test)
+    raw = read_table(spark, tables_dir, "resale_raw")
+    return read_both_splits(spark, prepare_splits(spark, raw, f"{out_dir}/data", features_dir=f"{out_dir}/features"))
 
 
 # ---------------------------------------------------------------------------
@@ -309,7 +321,7 @@ def score(model_path: str, rows: DataFrame) -> DataFrame:
 def _train_one(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
     work = fresh_dir(spark, f"model-{key}")
     prepared = prepare_splits(
-        spark, read_table(spark, tables_dir, "resale_raw"), f"{work}/data", fit_features=False, run_checks=False
+        spark, read_table(spark, tables_dir, "resale_raw"), f"{work}/data", run_checks=False
     )
     log_path = f"{work}/metrics_log"
     result = run_training(
@@ -337,7 +349,7 @@ def model_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every clean sale with the saved ridge model (loaded from storage)."""
     work = fresh_dir(spark, "scoring")
     raw = read_table(spark, tables_dir, "resale_raw")
-    prepared = prepare_splits(spark, raw, f"{work}/data", fit_features=False, run_checks=False)
+    prepared = prepare_splits(spark, raw, f"{work}/data", run_checks=False)
     result = run_training(
         spark, MODELS["linear"], prepared.train_path, prepared.test_path, f"{work}/models", None, False,
         evaluate=False,
@@ -350,7 +362,7 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three price models fitted on one shared split, held-out metrics side by side."""
     work = fresh_dir(spark, "comparison")
     prepared = prepare_splits(
-        spark, read_table(spark, tables_dir, "resale_raw"), f"{work}/data", fit_features=False, run_checks=False
+        spark, read_table(spark, tables_dir, "resale_raw"), f"{work}/data", run_checks=False
     )
     rows = []
     for key in ("linear", "forest", "boosted"):

@@ -5,15 +5,15 @@ replayed, repeated exactly, or re-sent later with a corrected price, and a
 sale may arrive months after its sale month. The current version of a record
 is its row with the latest ``received_at``.
 
-Streaming design: one stateful aggregation keyed by record_id keeps the
-latest version of every record in the fault-tolerant state store (its
-maximum over ``(received_at, ...)``). Because a maximum is idempotent and
-order-free, the result is the same however the stream is cut into
-micro-batches, in whatever order rows arrive, and after a restart from the
-checkpoint; no row is dropped for lateness, since the key is the record, not
-event time. Each micro-batch then writes the current-state table and the
-monthly revenue derived from it, replacing the previous version, so
-re-running a batch after a failure writes the same tables again.
+Streaming design: each micro-batch adds the latest version per record that it
+delivered to a written table of versions, and readers take the latest version
+of every record in that table. A micro-batch thus writes only what arrived,
+however many records there are. Because a maximum over ``(received_at, ...)``
+is idempotent and order-free, the result is the same however the stream is cut
+into micro-batches, in whatever order rows arrive, and when a micro-batch is
+written again after a restart from the checkpoint. No row is dropped for
+lateness, since the key is the record, not event time. Monthly revenue is
+derived from the current versions when it is read.
 """
 
 from __future__ import annotations
@@ -67,14 +67,6 @@ def monthly_revenue(current: DataFrame) -> DataFrame:
     )
 
 
-def _write_outputs(state: DataFrame, epoch_id: int, current_path: str, monthly_path: str) -> None:
-    # The monthly table is derived from the state as written, so the state
-    # is computed once per micro-batch.
-    state.write.mode("overwrite").parquet(current_path)
-    current = state.sparkSession.read.schema(RESALE_FEED).parquet(current_path)
-    monthly_revenue(current).write.mode("overwrite").parquet(monthly_path)
-
-
 def start_feed_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -87,17 +79,15 @@ def start_feed_ingest(
 ) -> StreamingQuery:
     """Start the feed ingestion stream.
 
-    Writes ``out_dir/current`` (one row per record_id, its latest version)
-    and ``out_dir/monthly`` (sales and revenue per sale month). State and
-    progress live in ``checkpoint_dir``; restarting with the same folder
+    Adds to ``out_dir/versions``, which ``read_current`` and ``read_monthly``
+    read. Progress lives in ``checkpoint_dir``; restarting with the same folder
     resumes without loss or duplicates.
     """
-    state = latest_versions(feed_stream(spark, source_dir, file_glob, max_files_per_trigger))
-    current_path, monthly_path = f"{out_dir}/current", f"{out_dir}/monthly"
+    versions = f"{out_dir}/versions"
     writer = (
-        state.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, epoch: _write_outputs(df, epoch, current_path, monthly_path))
+        feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda delivered, _: latest_versions(delivered).write.mode("append").parquet(versions))
     )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -107,11 +97,13 @@ def start_feed_ingest(
 
 
 def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(RESALE_FEED).parquet(f"{out_dir}/current")
+    """One row per record_id: its latest version so far."""
+    return latest_versions(spark.read.schema(RESALE_FEED).parquet(f"{out_dir}/versions"))
 
 
 def read_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema("year int, month_num int, sales bigint, revenue double").parquet(f"{out_dir}/monthly")
+    """Sales and revenue per sale month so far."""
+    return monthly_revenue(read_current(spark, out_dir))
 
 
 def _run_to_end(spark: SparkSession, tables_dir: str) -> str:
@@ -125,12 +117,12 @@ def _run_to_end(spark: SparkSession, tables_dir: str) -> str:
 
 
 def resale_feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the feed into the current-state table; return that table."""
+    """Stream the feed into a written table of versions; return the current version of each record."""
     return read_current(spark, _run_to_end(spark, tables_dir))
 
 
 def monthly_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the feed and maintain monthly sales and revenue; return the monthly table."""
+    """Stream the feed and return monthly sales and revenue over the current versions."""
     return read_monthly(spark, _run_to_end(spark, tables_dir))
 
 

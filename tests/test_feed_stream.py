@@ -78,6 +78,19 @@ def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, scratch):
     assert _monthly(spark, f"{scratch}/out") == EXPECTED_MONTHLY
 
 
+def test_a_delivery_writes_only_its_own_records(spark, scratch):
+    source = f"{scratch}/landing"
+    _land(spark, source, DELIVERIES[:1])
+    _run(spark, source, f"{scratch}/out", f"{scratch}/ck")
+    before = set(spark.read.parquet(f"{scratch}/out/versions").inputFiles())
+    _land(spark, source, DELIVERIES[:2])
+    _run(spark, source, f"{scratch}/out", f"{scratch}/ck")
+    after = set(spark.read.parquet(f"{scratch}/out/versions").inputFiles())
+    assert before < after
+    added = {r.record_id for r in spark.read.parquet(*(after - before)).collect()}
+    assert {1, 3} <= added <= {1, 2, 3}
+
+
 def test_batch_audit_counts(spark):
     rows = [r for d in DELIVERIES for r in d]
     audit = {r.batch_id: tuple(r)[1:] for r in feed.batch_audit(spark.createDataFrame(rows, RESALE_FEED)).collect()}

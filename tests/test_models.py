@@ -57,7 +57,7 @@ def test_splits_are_read_by_column_name(spark, scratch):
 
 def test_an_empty_split_can_be_read(spark, scratch, sf0001):
     raw = read_table(spark, sf0001, "resale_raw").limit(50)
-    prepared = pricing.prepare_splits(spark, raw, scratch, train_fraction=1.0, fit_features=False, run_checks=False)
+    prepared = pricing.prepare_splits(spark, raw, scratch, train_fraction=1.0, run_checks=False)
     assert pricing.read_split(spark, prepared.test_path).columns == pricing.CLEAN_COLUMNS
     assert pricing.read_split(spark, prepared.test_path).isEmpty() and not pricing.read_split(spark, prepared.train_path).isEmpty()
 
@@ -118,7 +118,7 @@ def test_split_is_balanced_and_independent_of_partitioning(spark, sf001):
 def prepared(spark, tmp_path_factory, data_root):
     out = str(tmp_path_factory.mktemp("prep"))
     raw = read_table(spark, f"{data_root}/sf0.001", "resale_raw")
-    return pricing.prepare_splits(spark, raw, out)
+    return pricing.prepare_splits(spark, raw, out, features_dir=str(tmp_path_factory.mktemp("features")))
 
 
 def test_linear_model_beats_the_mean_and_reloads(spark, prepared, tmp_path):
@@ -168,8 +168,12 @@ def test_log_appends_never_change_existing_rows(spark, sf0001, tmp_path):
     assert new["rmse"] == 1.0 and new["mape"] is None and math.isnan(new["r2"])
 
 
-def test_preparation_runs_its_checks(prepared):
+def test_preparation_runs_its_checks_and_saves_vectors(spark, prepared):
     assert prepared.checks["duplicates_before"][0]["total_rows"] >= prepared.checks["duplicates_before"][0]["distinct_rows"]
     assert [r["column_name"] for r in prepared.checks["ranges_after"]] == ["remaining_lease_months", "flat_age", "storey_avg"]
     assert len(prepared.checks["five_numbers_before"]) == 3
-    assert prepared.feature_model is not None
+    vectors = spark.read.parquet(prepared.vectors_path)
+    both = pricing.read_both_splits(spark, prepared)
+    assert vectors.drop("features").exceptAll(both).isEmpty() and vectors.count() == both.count()
+    again = pricing.score(prepared.feature_model_path, both).select("features").distinct()
+    assert again.exceptAll(vectors.select("features").distinct()).isEmpty()

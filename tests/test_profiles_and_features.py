@@ -2,6 +2,7 @@
 
 import pytest
 
+from tessera.operators.profile import five_number_summary
 from tessera.plans import features, profiling
 
 from oracle import assert_matches_sql
@@ -35,3 +36,14 @@ def test_job_matches_sql(spark, sf001, name, job, sql, ordered):
 def test_job_on_odd_rows(spark, data_root, name, job, sql, ordered):
     odd = f"{data_root}/odd"
     assert_matches_sql(job(spark, odd), odd, sql, ordered=ordered)
+
+
+def test_quartiles_are_observed_values(spark):
+    rows = [(float(v), None, 7) for v in (9, 1, 5, 3, 3)] + [(None, None, 7)]
+    found = five_number_summary(spark.createDataFrame(rows, "a double, b double, c int"), ["a", "b", "c"]).collect()
+    assert [tuple(r) for r in found] == [("a", 1, 3, 3, 5, 9), ("b", None, None, None, None, None), ("c", 7, 7, 7, 7, 7)]
+
+
+def test_quartiles_over_many_ranges(spark):
+    df = spark.range(10_001).selectExpr("id * 37 % 10001 AS a")
+    assert tuple(five_number_summary(df, ["a"]).first()) == ("a", 0, 2500, 5000, 7500, 10000)
