@@ -12,19 +12,17 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be storage every executor sees (HDFS, object
-    store); jobs write checkpoints and intermediate tables below it. Only when
-    the session leaves it unset (a local run or a test) does this pick a fresh
-    local folder and register it, so later calls agree.
+    store); jobs write checkpoints and intermediate tables below it. Without
+    the setting this is the session's checkpoint folder; a local session that
+    has none (a test, say) gets a fresh local one, so later calls agree.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
-            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not root and context.getCheckpointDir() is None and (not context.master.startswith("local") or context.master.startswith("local-cluster")):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="tessera-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
