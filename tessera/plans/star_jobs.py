@@ -56,7 +56,8 @@ def overwrite_fact_months(df: DataFrame, path: str) -> None:
 
 
 def read_star_table(spark: SparkSession, star_dir: str, name: str) -> DataFrame:
-    df = spark.read.options(**CSV_EXACT_READ).schema(STAR_SCHEMAS[name]).csv(f"{star_dir}/{name}")
+    options = CSV_EXACT_READ | {"multiLine": name in DIMENSIONS}  # the fact holds numbers only
+    df = spark.read.options(**options).schema(STAR_SCHEMAS[name]).csv(f"{star_dir}/{name}")
     return df.select(*STAR_SCHEMAS[name].fieldNames())
 
 

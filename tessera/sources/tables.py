@@ -19,8 +19,11 @@ CSV_EXACT_WRITE = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 1_000_000,
 }
-CSV_EXACT_READ = {**CSV_EXACT_WRITE, "nullValue": "\u0000"}
+# Quoted text may hold line breaks, so a task reads a whole file; the writer
+# bounds its rows. Tables without text are read with multiLine off.
+CSV_EXACT_READ = {**CSV_EXACT_WRITE, "nullValue": "\u0000", "multiLine": True}
 
 
 def table_path(base_dir: str, name: str) -> str:

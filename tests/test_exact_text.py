@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import flat_age, remaining_lease_months, storey_avg
 from tessera.sources.csv_upload import parse_lines
+from tessera.sources.tables import CSV_EXACT_READ, CSV_EXACT_WRITE
 from tessera.streaming.feed import resale_feed_stream_ingest
 
 GOOD = '2020-01,TOWN,3 ROOM,1,"A, ""B"" ST",01 TO 03,60,Model A,1980,59 years,300000'
@@ -25,6 +26,13 @@ def test_malformed_upload_lines_are_rejected(spark):
     assert [r.reason for r in parse_lines(frame).orderBy("line_no").collect()] == ["field_count", "bad_number"]
 
 
+def test_csv_files_keep_line_breaks(spark, scratch):
+    rows = [("a\nb",), ("a\rb",), ("a\r\nb",), ('"q", ',), ("",), (None,), (" x ",)]
+    spark.createDataFrame(rows, "t string").withColumn("n", F.lit(1)).write.options(**CSV_EXACT_WRITE).csv(f"{scratch}/t")
+    back = spark.read.options(**CSV_EXACT_READ).schema("t string, n int").csv(f"{scratch}/t").collect()
+    assert sorted((r.t for r in back), key=str) == sorted((t for t, in rows), key=str)
+
+
 def test_huge_numbers_in_text_stop_nothing(spark):
     row = spark.range(1).select(remaining_lease_months(F.lit("200000000 years")), storey_avg(F.lit("2147483647 TO 2147483647")), flat_age(F.lit(2147483647), F.lit(-5))).first()
     assert tuple(row) == (0, 2147483647.0, None)

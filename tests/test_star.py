@@ -55,7 +55,7 @@ def test_star_laws_on_odd_rows(spark):
 
 def test_written_star_round_trips_text_exactly(spark, scratch):
     raw = _sales(spark).unionByName(
-        spark.createDataFrame([ROW[:4] + ("", ) + ROW[5:], ROW[:4] + ('say "hi", ok',) + ROW[5:]], RESALE_RAW)
+        spark.createDataFrame([ROW[:4] + (street,) + ROW[5:] for street in ("", 'say "hi", ok', "A\nB", "A\rB", "A\r\nB")], RESALE_RAW)
     )
     counts = star_jobs.write_star(spark, raw, f"{scratch}/star")
     assert counts["resale"] == raw.distinct().count()
