@@ -2,8 +2,8 @@
 
 A gear rolling hash over the last bytes decides where a text is cut, so equal
 passages are cut alike wherever they stand and an insertion moves only the
-chunks around it. Chunks are compared by digest. Documents have a fixed random
-order, and a passage stays in the first that holds it.
+chunks around it. Runs of chunks as long as a passage are compared by digest.
+Documents have a fixed random order, and a passage stays in the first that holds it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text_blocks import BYTE_CODES, blocks, hash_spans, runs, text_buffer
+from tessera.llm.text_blocks import BYTE_CODES, blocks, hash_spans, text_buffer
 
 #: Bytes that decide about a cut, and the share of positions cut, one in 2 ** CUT_BITS.
 GEAR_BYTES = 16
@@ -24,7 +24,7 @@ CUT_BITS = 4
 #: No two cuts are nearer than this.
 MIN_CHUNK = 12
 
-#: Shorter stretches of repeated chunks are ordinary phrases and stay.
+#: Shorter runs of repeated chunks are ordinary phrases and stay.
 MIN_REMOVED = 100
 
 _GEAR = (BYTE_CODES >> np.uint64(20)).astype(np.uint32)
@@ -52,58 +52,70 @@ def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.union1d(cuts, offsets[:-1][np.diff(offsets) > 0])
 
 
-def _chunks(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text bytes and offsets, chunk starts and ends, and digests."""
-    data, offsets = text_buffer(column)
+def chunk_runs(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and digests of the shortest runs of chunks with ``min_bytes`` or more, in order of start.
+
+    Every chunk has the run that starts with it and the one that ends with it,
+    as far as its text reaches. Together they cover any longer run up to both ends.
+    """
     starts = chunk_bounds(data, offsets)
-    ends = np.append(starts[1:], len(data))[: len(starts)]
-    return data, offsets, starts, ends, hash_spans(data, starts, ends).view(np.int64)
+    if not len(starts):
+        return starts, starts, starts
+    ends = np.append(starts[1:], len(data))
+    text = np.searchsorted(offsets, starts, "right")
+    high = np.append(ends, len(data) + 1)[np.searchsorted(ends, starts + max(min_bytes, 1))]
+    low = np.append(starts, -1)[np.searchsorted(starts, ends - max(min_bytes, 1), "right") - 1]
+    onward, back = high <= offsets[text], low >= offsets[text - 1]
+    both = np.concatenate([starts[onward] * (len(data) + 1) + high[onward], low[back] * (len(data) + 1) + ends[back]])
+    low, high = np.divmod(np.unique(both), len(data) + 1)
+    return low, high, hash_spans(data, low, high).view(np.int64)
 
 
-def later_copies(docs: DataFrame) -> DataFrame:
-    """For each ``doc``, the digests of its chunks that a document before it holds as well."""
+def later_copies(docs: DataFrame, min_bytes: int = MIN_REMOVED) -> DataFrame:
+    """For each ``doc``, the digests of its runs of chunks that a document before it holds as well."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            _, offsets, starts, _, digests = _chunks(block.column("text"))
-            owner = np.searchsorted(offsets, starts, "right") - 1
-            doc = block.column("doc").to_numpy()[owner]
+            data, offsets = text_buffer(block.column("text"))
+            low, _, digests = chunk_runs(data, offsets, min_bytes)
+            doc = block.column("doc").to_numpy()[np.searchsorted(offsets, low, "right") - 1]
             yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array(doc)], ["digest", "doc"])
 
-    chunks = docs.mapInArrow(run, "digest long, doc long")
-    held = chunks.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("digest", "first")
-    return chunks.join(held, "digest").where("doc > first").groupBy("doc").agg(F.collect_set("digest").alias("digests"))
+    found = docs.mapInArrow(run, "digest long, doc long")
+    held = found.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("digest", "first")
+    return found.join(held, "digest").where("doc > first").groupBy("doc").agg(F.collect_set("digest").alias("digests"))
 
 
 def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", min_removed: int = MIN_REMOVED) -> DataFrame:
     """The documents with repeated passages cut out of their texts.
 
-    A stretch of chunks is removed if a document before this one holds each of
-    them and it has ``min_removed`` bytes or more. Repeats within one document
+    A run of chunks is removed if it has ``min_removed`` bytes or more and one
+    document before this one holds all of it; phrases that only different
+    documents hold don't add up to a passage. Repeats within one document
     stay, and rows equal in key and text count as one document. Null and empty
     texts stay as they are. ``removed_spans`` lists start and end of what was
     cut, in bytes of the original; a column of that name is replaced.
     """
     doc = F.xxhash64(key, text)
-    copies = later_copies(docs.select(doc.alias("doc"), F.col(text).alias("text")))
+    copies = later_copies(docs.select(doc.alias("doc"), F.col(text).alias("text")), min_removed)
     others = [c for c in docs.columns if c not in (text, "removed_spans")]
     rows = docs.select(F.struct(*(F.col(c) for c in others)).alias("row"), F.col(text).alias("text"), doc.alias("doc")).join(copies, "doc", "left").drop("doc")
     schema = rows.select("row", "text", F.array().cast("array<long>").alias("removed_spans")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            data, offsets, starts, ends, digests = _chunks(block.column("text"))
-            listed = block.column("digests")
-            size = np.diff(np.searchsorted(starts, offsets))
-            repeated = np.zeros(len(starts), bool)
-            at = np.searchsorted(starts, offsets)
-            for row in np.flatnonzero(size):
+            data, offsets = text_buffer(block.column("text"))
+            low, high, digests = chunk_runs(data, offsets, min_removed)
+            listed, at = block.column("digests"), np.searchsorted(low, offsets)
+            repeated = np.zeros(len(low), bool)
+            for row in np.flatnonzero(np.diff(at)):
                 if listed[row].is_valid:
                     repeated[at[row] : at[row + 1]] = np.isin(digests[at[row] : at[row + 1]], listed[row].values.to_numpy())
-            first, last = runs(repeated, at)
-            long_enough = ends[last - 1] - starts[first] >= min_removed
-            low, high = starts[first[long_enough]], ends[last[long_enough] - 1]
+            low, high = low[repeated], np.maximum.accumulate(high[repeated])
             owner = np.searchsorted(offsets, low, "right") - 1
+            apart = (low[1:] > high[:-1]) | (owner[1:] != owner[:-1])  # runs that overlap or touch are cut as one
+            first, last = np.append(True, apart)[: len(low)], np.append(apart, True)[: len(low)]
+            low, high, owner = low[first], high[last], owner[first]
             spans: list[list[int]] = [[] for _ in range(block.num_rows)]
             for text_, a, b in zip(owner.tolist(), low.tolist(), high.tolist()):
                 spans[text_] += [a - int(offsets[text_]), b - int(offsets[text_])]

@@ -131,6 +131,29 @@ def test_shared_passages_stay_in_one_document(docs):
         assert r.text == (None if before[r.doc_id] is None else repeated_chunks.cut_out(before[r.doc_id], r.removed_spans))
 
 
+def test_phrases_of_several_documents_are_no_passage(spark):
+    """Made-up texts: others hold every 90 bytes of the first, but none holds 100."""
+    whole = prose(200, 80)
+    starts = repeated_chunks.chunk_bounds(np.frombuffer(whole.encode(), np.uint8), np.array([0, len(whole)])).tolist()
+    rows = [whole] + [f"{whole[s : s + 90]}{mark}{prose(1000 * s + i, 20)}" for s in starts for i, mark in enumerate("#+=*")]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert repeated_chunks.remove_repeated_chunks(frame).where("doc_id = 0").first().removed_spans == []
+
+
+def test_runs_of_chunks_reach_both_ends():
+    texts = ["", prose(201, 90), "short", prose(202, 90), ""]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)])
+    edges = np.union1d(repeated_chunks.chunk_bounds(data, offsets), offsets).tolist()
+    expected = set()
+    for a, b in zip(offsets.tolist(), offsets[1:].tolist()):
+        own = [e for e in edges if a <= e <= b]
+        for e in own:
+            expected |= {(e, x) for x in own if x - e >= 100 and not any(e + 100 <= y < x for y in own)}
+            expected |= {(x, e) for x in own if e - x >= 100 and not any(x < y <= e - 100 for y in own)}
+    low, high, _ = repeated_chunks.chunk_runs(data, offsets, 100)
+    assert list(zip(low.tolist(), high.tolist())) == sorted(expected)
+
+
 def test_permutation_is_one_to_one(spark):
     for n in (1, 2, 3, 5, 10, 101):
         assert sorted(r[0] for r in spark.range(n).select(sharding.permute(F.col("id"), n, 3)).collect()) == list(range(n))
