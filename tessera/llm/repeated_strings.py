@@ -10,7 +10,9 @@ Not every suffix is shuffled. Each string of ``length`` bytes has an anchor:
 its gram with the least hash. Equal strings have equal anchors, so only anchors
 are sent out. An anchor alone in its bucket rules out all strings around it.
 Anchors whose surroundings are equal as a whole are decided by counting. Only
-for the rest are the surrounding bytes compared, by refinement.
+for the rest are the surrounding bytes compared, by refinement. A line common to
+many documents can put any number of them into one bucket; there, strings are
+counted one by one instead, which spreads the bucket over tasks.
 """
 
 from __future__ import annotations
@@ -34,16 +36,19 @@ LENGTH = 200
 _SEGMENT = 2 << 20
 _PLACE = np.uint64((1 << 23) - 1)
 
-#: Surroundings compared at once, unless one bucket has more.
+#: Surroundings compared at once, besides those of one more bucket.
 _COMPARED = 20_000
 
+#: Buckets with more distinct surroundings than this are spread over tasks.
+CROWDED = 2_000
+
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Anchors of all strings of ``length`` bytes within texts, with the strings that share each.
 
     Returns the anchors' bucket identifiers, an identifier of their whole
-    surroundings (from the first string's start to the last one's end), and
-    those surroundings' starts and ends.
+    surroundings (from the first string's start to the last one's end), those
+    surroundings' starts and ends, and the anchors' own starts.
     """
     found: list[tuple[np.ndarray, ...]] = []
     last = np.repeat(offsets[1:], np.diff(offsets)) - length  # of starts in each byte's text
@@ -64,8 +69,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
         new = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (starts[1:] != starts[:-1] + 1)))
         low, high = starts[new], starts[np.append(new[1:], len(starts)) - 1] + length
         around = mix(hash_spans(part, low, high) + (at[new] - low).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        found.append((grams[at[new]].view(np.int64), around.view(np.int64), low + base, high + base))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
+        found.append((grams[at[new]].view(np.int64), around.view(np.int64), low + base, high + base, at[new] + base))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 5
 
 
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
@@ -74,7 +79,7 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             data, offsets = text_buffer(block.column("text"))
-            bucket, around, low, high = anchors(data, offsets, length)
+            bucket, around, low, high, _ = anchors(data, offsets, length)
             owner = np.searchsorted(offsets, low, "right") - 1
             doc = block.column("doc").to_numpy()[owner]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (bucket, around, doc, low - offsets[owner], (high - low).astype(np.int32))], ["bucket", "around", "doc", "low", "size"])
@@ -88,29 +93,37 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             data, offsets = text_buffer(block.column("text"))
-            bucket, around, low, high = anchors(data, offsets, length)
+            bucket, around, low, high, at = anchors(data, offsets, length)
             edges = np.searchsorted(low, offsets)
             take = [a + np.flatnonzero(np.isin(around[a:b], wanted.values.to_numpy())) for a, b, wanted in zip(edges, edges[1:], block.column("wanted"))]
             take = np.concatenate(take)
             take = take[np.unique(around[take], return_index=True)[1]]
             parts = pa.array([data[a:b].tobytes() for a, b in zip(low[take], high[take])], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[take]), pa.array(around[take]), parts], ["bucket", "around", "bytes"])
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[take]), pa.array(around[take]), pa.array((at - low)[take].astype(np.int32)), parts], ["bucket", "around", "at", "bytes"])
 
-    return docs.select("text", "wanted").mapInArrow(run, "bucket long, around long, bytes binary")
+    return docs.select("text", "wanted").mapInArrow(run, "bucket long, around long, at int, bytes binary")
 
 
 def repeated_starts(parts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each string of ``length`` bytes in the parts occurs in them again, and the strings' starts."""
-    data, offsets = text_buffer(parts)
-    identifiers, covered = all_gram_hashes(data, GRAM), GRAM
-    while covered < length:  # refine by the identifiers at the next offset
-        step = min(covered, length - covered)
-        identifiers = mix(identifiers[:-step] * np.uint64(0xD6E8FEB86659FD93) + identifiers[step:])
-        covered += step
-    last = np.repeat(offsets[1:], np.diff(offsets))[: len(identifiers)] - length
-    starts = np.flatnonzero(np.arange(len(identifiers)) <= last)
-    _, bucket, size = np.unique(identifiers[starts], return_inverse=True, return_counts=True)
-    return size[bucket] > 1, starts
+    """Whether each string of ``length`` bytes in the parts occurs in them again, and the strings' starts.
+
+    Parts are refined block by block, so only identifiers of whole strings are held for all.
+    """
+    found, places, base = [], [], 0
+    for block in blocks(iter([pa.RecordBatch.from_arrays([parts], ["bytes"])]), "bytes"):
+        data, offsets = text_buffer(block.column("bytes"))
+        identifiers, covered = all_gram_hashes(data, GRAM), GRAM
+        while covered < length:  # refine by the identifiers at the next offset
+            step = min(covered, length - covered)
+            identifiers = mix(identifiers[:-step] * np.uint64(0xD6E8FEB86659FD93) + identifiers[step:])
+            covered += step
+        last = np.repeat(offsets[1:], np.diff(offsets))[: len(identifiers)] - length
+        starts = np.flatnonzero(np.arange(len(identifiers)) <= last)
+        found.append(identifiers[starts])
+        places.append(starts + base)
+        base += len(data)
+    _, bucket, size = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    return size[bucket] > 1, np.concatenate(places)
 
 
 def _compare(length: int):
@@ -146,6 +159,43 @@ def _compare(length: int):
     return run
 
 
+def _count_strings(parts: DataFrame, length: int) -> DataFrame:
+    """Decide strings of differing surroundings by counting each; no task needs a whole bucket.
+
+    A string holds the ``half`` bytes before its anchor or else those after it.
+    Only strings for which these bytes occur again are counted. All strings of
+    one surrounding hold its anchor, so what the repeated ones cover has no gap.
+    """
+    half = (length - GRAM + 1) // 2
+    at, size = F.col("at"), F.length("bytes")
+
+    def side(number: int, held: Column, skip: Column, end: Column) -> Column:
+        return F.struct(
+            F.xxhash64("bucket", F.lit(number), F.substring("bytes", held + 1, F.lit(half))).alias("half"), skip.alias("skip"), F.substring("bytes", skip + 1, F.greatest(end - skip, F.lit(0))).alias("bytes")
+        )
+
+    before = side(0, F.greatest(at - half, F.lit(0)), F.lit(0), at - half + length)
+    after = side(1, at + GRAM, F.greatest(at - half + 1, F.lit(0)), size)
+    sides = parts.select("around", F.explode(F.array(before, after)).alias("side")).select("around", "side.*").where(F.length("bytes") >= length)
+    shared = sides.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "bytes"):
+            data, offsets = text_buffer(block.column("bytes"))
+            strings = all_gram_hashes(data, length).view(np.int64)
+            last = np.repeat(offsets[1:], np.diff(offsets))[: len(strings)] - length
+            starts = np.flatnonzero(np.arange(len(strings)) <= last)
+            owner = np.searchsorted(offsets, starts, "right") - 1
+            around, half_, skip = (block.column(c).to_numpy()[owner] for c in ("around", "half", "skip"))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (around, half_, strings[starts], (skip + starts - offsets[owner]).astype(np.int32))], ["around", "half", "string", "skip"])
+
+    again = sides.join(broadcast_if_small(shared, 16), "half").select("around", "half", "skip", "bytes")
+    strings = materialize(again.mapInArrow(run, "around long, half long, string long, skip int"), "strings")
+    repeated = strings.groupBy("half", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half", "string")
+    found = strings.join(broadcast_if_small(repeated, 16), ["half", "string"])
+    return found.groupBy("around").agg(F.min("skip").alias("skip"), (F.max("skip") - F.min("skip") + length).alias("covered"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """For ``doc``, the ``spans`` (start, end) of bytes in strings that occur again, in order and apart.
 
@@ -155,12 +205,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = found.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     known = materialize(found.join(broadcast_if_small(shared, 16), "bucket"), "anchors")
     kinds = materialize(known.groupBy("around").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.first("bucket").alias("bucket")), "surroundings")
-    mixed = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1").select("bucket")
-    wanted = kinds.join(broadcast_if_small(mixed, 16), "bucket").groupBy("doc").agg(F.collect_set("around").alias("wanted"))
-    parts = _surroundings(docs.join(broadcast_if_small(wanted, size=F.size("wanted") * 8 + 40), "doc"), length)
-    compared = parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compare(length), "around long, skip int, covered int")
+    mixed = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+    mixed = broadcast_if_small(mixed.select("bucket", (F.col("kinds") > CROWDED).alias("crowded")), 8)
+    wanted = kinds.join(mixed, "bucket").groupBy("doc").agg(F.collect_set("around").alias("wanted"))
+    parts = materialize(_surroundings(docs.join(broadcast_if_small(wanted, size=F.size("wanted") * 8 + 40), "doc"), length), "surrounding-bytes")
+    crowded = F.broadcast(mixed.where("crowded").select("bucket"))
+    counted = _count_strings(parts.join(crowded, "bucket", "left_semi"), length)
+    compared = parts.join(crowded, "bucket", "left_anti").select("bucket", "around", "bytes").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compare(length), "around long, skip int, covered int")
     whole = kinds.where("n > 1").select("around", F.lit(0).alias("skip"), F.lit(None).cast("int").alias("covered"))
-    partly = compared.join(kinds.where("n = 1").select("around"), "around")
+    partly = compared.unionByName(counted).join(kinds.where("n = 1").select("around"), "around")
     marked = known.join(whole.unionByName(partly.select("around", "skip", "covered")), "around")
     start = F.col("low") + F.col("skip")
     spans = marked.select("doc", F.struct(start.alias("start"), (start + F.coalesce("covered", "size")).alias("end")).alias("span"))

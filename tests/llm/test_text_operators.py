@@ -106,7 +106,7 @@ def test_contamination_equals_word_by_word_search(spark, docs, texts):
     assert clean.columns == docs.columns and clean.count() == sum(n for row, n in expected.items() if not row[-1])
 
 
-def test_repeated_strings_equal_all_windows(docs, texts):
+def strings_by_all_windows(texts):
     data = [(t or "").encode() for _, t in texts]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
     expected = Counter()
@@ -116,7 +116,41 @@ def test_repeated_strings_equal_all_windows(docs, texts):
             inside[i : i + 200] |= seen[own[i : i + 200]] > 1
         edges = np.flatnonzero(np.diff(np.concatenate([[False], inside]).astype(int)))
         expected[key, len(own), tuple(edges.tolist()), bytes(b for b, gone in zip(own, inside) if not gone)] += 1
+    return expected
+
+
+@pytest.mark.parametrize("crowded", (repeated_strings.CROWDED, 0))
+def test_repeated_strings_equal_all_windows(docs, texts, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_strings, "CROWDED", crowded)
     found = repeated_strings.remove_repeated_strings(docs).collect()
+    assert Counter((r.doc_id, r.n_bytes, tuple(r.removed), bytes(r.kept)) for r in found) == strings_by_all_windows(texts)
+
+
+def test_common_line_is_not_compared_in_one_task(spark, monkeypatch):
+    """Made-up texts around one line of 150 bytes; some share more on one side of it or on both."""
+    limit, compare = 20, repeated_strings._compare
+    monkeypatch.setattr(repeated_strings, "CROWDED", limit)
+
+    def guarded(length):
+        inner = compare(length)
+
+        def run(batches):
+            held = list(batches)
+            if max(Counter(x for b in held for x in b.column("bucket").to_pylist()).values(), default=0) > limit:
+                raise ValueError("one task got a crowded bucket")
+            yield from inner(iter(held))
+
+        return run
+
+    monkeypatch.setattr(repeated_strings, "_compare", guarded)
+    line, r = prose(300, 60)[:150], random.Random(6)
+    rows = []
+    for i in range(120):
+        before, after = prose(400 + i % 50, 40)[-r.randint(0, 90) :], prose(500 + i % 40, 40)[: r.randint(0, 90)]
+        rows.append((i, f"{prose(600 + i, 30)}{before}{line}{after}{prose(800 + i, 30)}"))
+    found = repeated_strings.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = strings_by_all_windows(rows)
+    assert 10 < sum(n for row, n in expected.items() if row[2]) < 110
     assert Counter((r.doc_id, r.n_bytes, tuple(r.removed), bytes(r.kept)) for r in found) == expected
 
 
