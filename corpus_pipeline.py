@@ -19,8 +19,13 @@ from tessera.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a language: texts without a letter. The others are labelled with their language."""
+    """Drop documents without a language: texts without a letter. The others are labelled with their language.
+
+    If no document is labelled, there is nothing to learn languages from, and the others stay unlabelled.
+    """
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = language.identify_language(docs, model)
     return identified.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 

@@ -300,3 +300,10 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
         assert docs.columns == columns
     assert rows * 0.7 < docs.count() < rows
     assert corpus_pipeline.tokenize(spark, docs, tables).where("size(token_ids) = 0 and text <> ''").count() == 0
+
+
+def test_unlabelled_documents_stay(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "some words", None), (2, "één", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
