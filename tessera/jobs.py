@@ -11,7 +11,23 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tessera.plans import evaluation, features, market, model_runs, pricing, profiling, star_feed, star_jobs, uploads
+from tessera.plans import (
+    comparables,
+    evaluation,
+    features,
+    market,
+    model_drift,
+    model_runs,
+    model_tuning,
+    price_index,
+    pricing,
+    profiling,
+    report_refresh,
+    standardise,
+    star_feed,
+    star_jobs,
+    uploads,
+)
 from tessera.streaming import feed
 
 JOBS = {
@@ -86,6 +102,14 @@ JOBS = {
     "price_model_boosted": pricing.price_model_boosted,
     "model_batch_scoring": pricing.model_batch_scoring,
     "model_comparison": pricing.model_comparison,
+    "comparable_sales_estimate": comparables.comparable_sales_estimate,
+    "constant_quality_price_index": price_index.constant_quality_price_index,
+    "price_model_tuning": model_tuning.price_model_tuning,
+    "price_model_drift": model_drift.price_model_drift,
+    "market_report_refresh": report_refresh.market_report_refresh,
+    "sales_standardise": standardise.sales_standardise,
+    "split_feature_vectors": pricing.split_feature_vectors,
+    "star_table_preview": star_jobs.star_table_preview,
 }
 
 

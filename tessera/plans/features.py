@@ -21,13 +21,8 @@ from tessera.sources.schemas import CLEAN_COLUMNS
 from tessera.sources.tables import read_table
 
 
-def clean_table(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows with the model features derived, in one projection.
-
-    Copies are removed before the text columns are dropped, so two sales that
-    differ only in dropped columns stay as two (possibly equal) clean rows.
-    """
-    sales = distinct_rows(raw)
+def derive_features(sales: DataFrame) -> DataFrame:
+    """The model features of each sale, row by row."""
     year = P.month_year("month")
     return sales.select(
         "town",
@@ -44,6 +39,15 @@ def clean_table(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_table(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows with the model features derived, in one projection.
+
+    Copies are removed before the text columns are dropped, so two sales that
+    differ only in dropped columns stay as two (possibly equal) clean rows.
+    """
+    return derive_features(distinct_rows(raw))
+
+
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "resale_raw")
 

@@ -434,6 +434,27 @@ def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.transform(complete).select(*CLEAN_COLUMNS, vector_to_array("features").alias("features"))
 
 
+def saved_vectors(model_path: str, rows: DataFrame) -> DataFrame:
+    """The preparation feature vectors of the complete rows, from saved encoders and scaler."""
+    complete = rows.na.drop(subset=CATEGORICAL + PREPARATION_NUMERIC)
+    return PipelineModel.load(model_path).transform(complete).withColumn("features", vector_to_array("features"))
+
+
+def split_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and test sales with feature vectors whose encoders and scaler know the train split only.
+
+    Preparation writes the splits, the encoders and the vectors; the vectors
+    returned are computed again from the encoders as saved.
+    """
+    work = fresh_dir(spark, "split-vectors")
+    raw = read_table(spark, tables_dir, "resale_raw")
+    prepared = prepare_splits(spark, raw, f"{work}/data", features_dir=f"{work}/features", run_checks=False)
+    if prepared.feature_model_path is None:
+        raise ValueError("no complete row to fit the encoders on")
+    vectors = saved_vectors(prepared.feature_model_path, read_both_splits(spark, prepared))
+    return vectors.select(*CLEAN_COLUMNS, "split", "features")
+
+
 # ---------------------------------------------------------------------------
 # Command line
 

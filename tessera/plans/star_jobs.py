@@ -142,6 +142,35 @@ def star_round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return round_trip_check(distinct_rows(raw), read_star(spark, star_dir))
 
 
+PREVIEW_ROWS = 50
+
+
+def preview_star(star: dict[str, DataFrame], fact_rows: int = PREVIEW_ROWS) -> DataFrame:
+    """All dimension rows and the first sales of the fact in one table.
+
+    ``table_name`` tells each row's table; columns that a table lacks are NULL.
+    """
+    shown = star | {"resale": star["resale"].orderBy("transaction_id").limit(fact_rows)}
+    fields = {f.name: f.dataType for name in STAR_TABLES for f in STAR_SCHEMAS[name].fields}
+    first = FACT_COLUMNS + ["month", "year", "month_num", "quarter"]
+    columns = first + [c for c in fields if c not in first]
+    parts = [
+        df.select(
+            F.lit(name).alias("table_name"),
+            *[F.col(c) if c in df.columns else F.lit(None).cast(fields[c]).alias(c) for c in columns],
+        )
+        for name, df in shown.items()
+    ]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def star_table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the star and show its four dimensions and the fifty sales with the lowest ids."""
+    star_dir = fresh_dir(spark, "star")
+    write_star(spark, read_table(spark, tables_dir, "resale_raw"), star_dir)
+    return preview_star(read_star(spark, star_dir))
+
+
 # Reports that read the flat dimension on its own rather than the sales.
 _FLAT_ONLY = {"area_extent", "large_flat_count"}
 
