@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pair, decontamination, language, near_duplicates, quality_classifier, quality_rules, repeated_chunks, repeated_strings, sharding, warc
+from tessera.llm import byte_pair, decontamination, language, mixing, near_duplicates, quality_classifier, quality_rules, repeated_chunks, repeated_strings, sharding, warc
 from tessera.llm.joins import broadcast_if_small
 from tessera.session import fresh_dir
 from tessera.sources.tables import table_path
@@ -103,3 +103,11 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every document to tokens and back; digests show both results."""
     return byte_pair.round_trip_digests(_read(spark, tables, "documents"), ranks_file())
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Mix the sources of all documents by weights 5, 2 and 1 in turn, repeating none more than three times."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    docs = _read(spark, tables, "documents").select("doc_id", "source", words.cast("long").alias("size"))
+    mixed = mixing.mix_sources(docs, mixing.cyclic_weights(docs, [5.0, 2.0, 1.0]), max_epochs=3)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
