@@ -3,7 +3,8 @@
 A text is encoded by halves: short pieces directly, longer ones by joining the
 encodings of their two halves. Only tokens near the seam can change in a join.
 The seam's window grows to the nearest cut that no split-pattern match can
-cross, so everything outside it is proven stable and is kept as it is. Token
+cross, so everything outside it is proven stable and is kept as it is. A very long run of one kind of
+character around a seam is taken out and encoded on its own. Token
 lists under this join form a monoid, so a text's ids do not depend on where it
 was halved, and no step handles more than one window of raw text at once.
 Decoding concatenates bytes up the same tree.
@@ -33,14 +34,29 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SAFE_CUT = regex.compile(r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=[^\s\p{L}\p{N}])(?=[\s\p{N}])")
 
 #: Characters encoded in one go; longer texts are halved.
-LEAF_CHARS = 1 << 16
+LEAF_CHARS = 512
+
+#: Seams whose window is longer lie in one long run of spaces, letters, digits or other characters.
+LONG_WINDOW = 1 << 13
+
+
+class Encoder(tiktoken.Encoding):
+    """An encoder that also takes windows with matches of any length."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        super().__init__("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.matches = regex.compile(SPLIT_PATTERN)
+        self.one_match = tiktoken.Encoding("one match", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode_long_window(self, text: str, start: int, end: int) -> list[int]:
+        """Encode match by match, since the library's own pattern search fails on very long runs of spaces."""
+        return [token for match in self.matches.finditer(text, start, end) for token in self.one_match.encode_ordinary(match[0])]
 
 
 @lru_cache(maxsize=4)
-def encoding(ranks_file: bytes) -> tiktoken.Encoding:
+def encoding(ranks_file: bytes) -> Encoder:
     """The encoder for a rank file's content: lines of a base64 token and its rank."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return Encoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())})
 
 
 def _cut_before(text: str, end: int) -> int:
@@ -60,17 +76,17 @@ def _cut_after(text: str, start: int) -> int:
     return found.start() if found else len(text)
 
 
-def encode(text: str, encoder: tiktoken.Encoding, leaf_chars: int = LEAF_CHARS) -> list[int]:
+def encode(text: str, encoder: Encoder, leaf_chars: int = LEAF_CHARS) -> list[int]:
     """Token ids of a whole text, without special tokens."""
 
     def tree(start: int, end: int) -> list[int]:
         if end - start <= leaf_chars:
             return encoder.encode_ordinary(text[start:end])
         middle = (start + end) // 2
-        return join(tree(start, middle), tree(middle, end), start, middle, end)
-
-    def join(left: list[int], right: list[int], start: int, middle: int, end: int) -> list[int]:
         low, high = max(start, _cut_before(text, middle)), min(end, _cut_after(text, middle))
+        if high - low > LONG_WINDOW:  # encode the run once, instead of again in each join
+            return tree(start, low) + encoder.encode_long_window(text, low, high) + tree(high, end)
+        left, right = tree(start, middle), tree(middle, end)
         keep = len(left) - _tokens_spanning(reversed(left), text[low:middle], encoder)
         skip = _tokens_spanning(iter(right), text[middle:high], encoder)
         return left[:keep] + encoder.encode_ordinary(text[low:high]) + right[skip:]
@@ -78,7 +94,7 @@ def encode(text: str, encoder: tiktoken.Encoding, leaf_chars: int = LEAF_CHARS)
     return tree(0, len(text))
 
 
-def _tokens_spanning(tokens: Iterator[int], part: str, encoder: tiktoken.Encoding) -> int:
+def _tokens_spanning(tokens: Iterator[int], part: str, encoder: Encoder) -> int:
     """How many of the tokens, in the order given, make up the bytes of ``part``."""
     left, count = len(part.encode()), 0
     while left > 0:
@@ -87,7 +103,7 @@ def _tokens_spanning(tokens: Iterator[int], part: str, encoder: tiktoken.Encodin
     return count
 
 
-def decode(ids: list[int], encoder: tiktoken.Encoding, leaf_tokens: int = LEAF_CHARS) -> bytes:
+def decode(ids: list[int], encoder: Encoder, leaf_tokens: int = LEAF_CHARS) -> bytes:
     """The bytes that token ids stand for, concatenated up the tree."""
     if len(ids) <= leaf_tokens:
         return encoder.decode_bytes(ids)

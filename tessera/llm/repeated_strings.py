@@ -1,23 +1,22 @@
 """Find every byte that lies in a long string occurring twice in a corpus.
 
-This follows suffix sorting by bucket refinement. Suffixes start in buckets by
-their first ``GRAM`` bytes; a bucket is refined by the bucket identifiers of
-its members at later offsets, and the refined identifiers serve again for
-twice the length. Identifiers are content hashes, so tasks agree on them
-without a global sort.
+This follows suffix sorting by bucket refinement. Strings start in buckets by
+one ``GRAM`` of their bytes; a bucket is refined by identifiers of what stands at
+other offsets around it, and the refined buckets are refined again in the same
+way. Identifiers are content hashes, so tasks agree on them without a global sort.
 
 Not every suffix is shuffled. Each string of ``length`` bytes has an anchor:
 its gram with the least hash. Equal strings have equal anchors, so only anchors
 are sent out. An anchor alone in its bucket rules out all strings around it.
 Anchors whose surroundings are equal as a whole are decided by counting. Only
-for the rest are the surrounding bytes compared, by refinement. A line common to
-many documents can put any number of them into one bucket; there, strings are
-counted one by one instead, which spreads the bucket over tasks.
+for the rest are the surrounding bytes compared, by refinement: ranges of strings
+are halved until all of a range's strings are known to occur once or again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from tessera.llm.joins import broadcast_if_small
 from tessera.llm.text_blocks import all_gram_hashes, blocks, hash_spans, mix, runs, text_buffer
 from tessera.session import materialize
 
-#: Bytes of the first buckets. Lengths are reached by doubling: 25, 50, 100, 200.
+#: Bytes of the first buckets, and of the strings looked for.
 GRAM = 25
 LENGTH = 200
 
@@ -36,12 +35,6 @@ LENGTH = 200
 _SEGMENT = 2 << 20
 _PLACE = np.uint64((1 << 23) - 1)
 
-#: Surroundings compared at once, besides those of one more bucket.
-_COMPARED = 20_000
-
-#: Buckets with more distinct surroundings than this are spread over tasks.
-CROWDED = 2_000
-
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Anchors of all strings of ``length`` bytes within texts, with the strings that share each.
@@ -104,96 +97,52 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("text", "wanted").mapInArrow(run, "bucket long, around long, at int, bytes binary")
 
 
-def repeated_starts(parts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each string of ``length`` bytes in the parts occurs in them again, and the strings' starts.
+def _halves(parts: DataFrame, length: int) -> DataFrame:
+    """Halve each range of strings, and identify the core and the extent of both halves.
 
-    Parts are refined block by block, so only identifiers of whole strings are held for all.
+    Strings go by their start relative to the anchor, from ``first`` to ``last``. The core is what all
+    strings of a range share, the extent what they cover together. The strings near a text's
+    end may be missing, so an extent is identified together with the strings it has.
     """
-    found, places, base = [], [], 0
-    for block in blocks(iter([pa.RecordBatch.from_arrays([parts], ["bytes"])]), "bytes"):
-        data, offsets = text_buffer(block.column("bytes"))
-        identifiers, covered = all_gram_hashes(data, GRAM), GRAM
-        while covered < length:  # refine by the identifiers at the next offset
-            step = min(covered, length - covered)
-            identifiers = mix(identifiers[:-step] * np.uint64(0xD6E8FEB86659FD93) + identifiers[step:])
-            covered += step
-        last = np.repeat(offsets[1:], np.diff(offsets))[: len(identifiers)] - length
-        starts = np.flatnonzero(np.arange(len(identifiers)) <= last)
-        found.append(identifiers[starts])
-        places.append(starts + base)
-        base += len(data)
-    _, bucket, size = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-    return size[bucket] > 1, np.concatenate(places)
-
-
-def _compare(length: int):
-    """Decide strings of differing surroundings; rows come sorted by bucket."""
-
-    def decide(rows: pa.Table) -> pa.RecordBatch:
-        parts = rows.column("bytes").combine_chunks()
-        again, starts = repeated_starts(parts, length)
-        offsets = text_buffer(parts)[1]
-        cover = np.zeros(offsets[-1] + 1, np.int64)
-        cover[starts[again]] += 1
-        np.add.at(cover, starts[again] + length, -1)
-        first, last = runs(np.cumsum(cover[:-1]) > 0, offsets)
-        owner = np.searchsorted(offsets, first, "right") - 1
-        around = rows.column("around").to_numpy()[owner]
-        return pa.RecordBatch.from_arrays([pa.array(around), pa.array((first - offsets[owner]).astype(np.int32)), pa.array((last - first).astype(np.int32))], ["around", "skip", "covered"])
+    middle = F.floor((F.col("first") + F.col("last")) / 2).cast("int")
+    halves = F.array(F.struct("first", middle.alias("last")), F.struct((middle + 1).alias("first"), "last"))
+    split = parts.where("first < last").withColumn("half", F.explode(halves)).select("bucket", "around", "at", "bytes", "half.*")
+    low, high = F.greatest("first", -F.col("at")), F.least(F.col("last"), F.length("bytes") - F.col("at") - length)
+    there = split.withColumn("low", low).withColumn("high", high).where("low <= high")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(b.num_rows for b in held) < _COMPARED:
-                continue
-            rows = pa.Table.from_batches(held)
-            buckets = rows.column("bucket").to_numpy()
-            whole = int(np.searchsorted(buckets, buckets[-1]))  # the last bucket may go on
-            if whole:
-                yield decide(rows.slice(0, whole))
-            held = rows.slice(whole).to_batches()
-        if held and sum(b.num_rows for b in held):
-            yield decide(pa.Table.from_batches(held))
-
-    return run
-
-
-def _count_strings(parts: DataFrame, length: int) -> DataFrame:
-    """Decide strings of differing surroundings by counting each; no task needs a whole bucket.
-
-    A string holds the ``half`` bytes before its anchor or else those after it.
-    Only strings for which these bytes occur again are counted. All strings of
-    one surrounding hold its anchor, so what the repeated ones cover has no gap.
-    """
-    half = (length - GRAM + 1) // 2
-    at, size = F.col("at"), F.length("bytes")
+    def identify(first: str, last: str, start: Column, end: Column) -> Column:
+        return F.xxhash64("bucket", first, last, F.substring("bytes", F.col("at") + start + 1, end - start))
 
-    def side(number: int, held: Column, skip: Column, end: Column) -> Column:
-        return F.struct(
-            F.xxhash64("bucket", F.lit(number), F.substring("bytes", held + 1, F.lit(half))).alias("half"), skip.alias("skip"), F.substring("bytes", skip + 1, F.greatest(end - skip, F.lit(0))).alias("bytes")
-        )
+    core = identify("first", "last", F.col("last"), F.col("first") + length)
+    return there.withColumn("core", core).withColumn("extent", identify("low", "high", F.col("low"), F.col("high") + length))
 
-    before = side(0, F.greatest(at - half, F.lit(0)), F.lit(0), at - half + length)
-    after = side(1, at + GRAM, F.greatest(at - half + 1, F.lit(0)), size)
-    sides = parts.select("around", F.explode(F.array(before, after)).alias("side")).select("around", "side.*").where(F.length("bytes") >= length)
-    shared = sides.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "bytes"):
-            data, offsets = text_buffer(block.column("bytes"))
-            strings = all_gram_hashes(data, length).view(np.int64)
-            last = np.repeat(offsets[1:], np.diff(offsets))[: len(strings)] - length
-            starts = np.flatnonzero(np.arange(len(strings)) <= last)
-            owner = np.searchsorted(offsets, starts, "right") - 1
-            around, half_, skip = (block.column(c).to_numpy()[owner] for c in ("around", "half", "skip"))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (around, half_, strings[starts], (skip + starts - offsets[owner]).astype(np.int32))], ["around", "half", "string", "skip"])
-
-    again = sides.join(broadcast_if_small(shared, 16), "half").select("around", "half", "skip", "bytes")
-    strings = materialize(again.mapInArrow(run, "around long, half long, string long, skip int"), "strings")
-    repeated = strings.groupBy("half", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half", "string")
-    found = strings.join(broadcast_if_small(repeated, 16), ["half", "string"])
-    return found.groupBy("around").agg(F.min("skip").alias("skip"), (F.max("skip") - F.min("skip") + length).alias("covered"))
+def _refine(parts: DataFrame, length: int) -> DataFrame:
+    """What the repeated strings of each surrounding cover, as ``skip`` and ``covered``.
+
+    A range of strings whose core occurs once holds no repeated string. If its whole extent occurs again,
+    all its strings do. Only ranges between these cases are halved, down to single strings, and only
+    one of equal extents goes on, for the others to be compared with. Buckets of any size take
+    this way, and no task needs a whole bucket.
+    """
+    ranges = parts.select("bucket", "around", "at", "bytes", F.lit(GRAM - length).alias("first"), F.lit(0).alias("last"))
+    found = []
+    for _ in range((length - GRAM).bit_length()):
+        halves = _halves(ranges, length)
+        extents = halves.groupBy("core", "extent").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("chosen"))
+        extents = materialize(extents, "extents")
+        open_cores = extents.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+        decided = extents.join(broadcast_if_small(open_cores.select("core", F.lit(True).alias("open")), 8), "core", "left").where("n > 1 or open")
+        decided = broadcast_if_small(decided.select("extent", (F.col("n") > 1).alias("repeated"), F.when(F.col("open"), F.col("chosen")).alias("chosen")), 12)
+        going_on = F.col("around") == F.col("chosen")
+        ranges = materialize(halves.join(decided, "extent").withColumn("bytes", F.when(going_on, F.col("bytes"))), "string-ranges")
+        found.append(ranges.where("repeated").select("around", (F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high") + length).alias("end")))
+        ranges = ranges.where("bytes is not null and first < last")
+        if ranges.isEmpty():
+            break
+    # All strings of a surrounding hold its anchor, so what the repeated ones cover has no gap.
+    covered = (F.max("end") - F.min("start")).cast("int").alias("covered")
+    return reduce(DataFrame.unionAll, found).groupBy("around").agg(F.min("start").cast("int").alias("skip"), covered)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -206,14 +155,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     known = materialize(found.join(broadcast_if_small(shared, 16), "bucket"), "anchors")
     kinds = materialize(known.groupBy("around").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.first("bucket").alias("bucket")), "surroundings")
     mixed = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
-    mixed = broadcast_if_small(mixed.select("bucket", (F.col("kinds") > CROWDED).alias("crowded")), 8)
-    wanted = kinds.join(mixed, "bucket").groupBy("doc").agg(F.collect_set("around").alias("wanted"))
+    wanted = kinds.join(broadcast_if_small(mixed.select("bucket"), 8), "bucket").groupBy("doc").agg(F.collect_set("around").alias("wanted"))
     parts = materialize(_surroundings(docs.join(broadcast_if_small(wanted, size=F.size("wanted") * 8 + 40), "doc"), length), "surrounding-bytes")
-    crowded = F.broadcast(mixed.where("crowded").select("bucket"))
-    counted = _count_strings(parts.join(crowded, "bucket", "left_semi"), length)
-    compared = parts.join(crowded, "bucket", "left_anti").select("bucket", "around", "bytes").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compare(length), "around long, skip int, covered int")
     whole = kinds.where("n > 1").select("around", F.lit(0).alias("skip"), F.lit(None).cast("int").alias("covered"))
-    partly = compared.unionByName(counted).join(kinds.where("n = 1").select("around"), "around")
+    partly = _refine(parts, length).join(kinds.where("n = 1").select("around"), "around")
     marked = known.join(whole.unionByName(partly.select("around", "skip", "covered")), "around")
     start = F.col("low") + F.col("skip")
     spans = marked.select("doc", F.struct(start.alias("start"), (start + F.coalesce("covered", "size")).alias("end")).alias("span"))

@@ -119,30 +119,21 @@ def strings_by_all_windows(texts):
     return expected
 
 
-@pytest.mark.parametrize("crowded", (repeated_strings.CROWDED, 0))
-def test_repeated_strings_equal_all_windows(docs, texts, monkeypatch, crowded):
-    monkeypatch.setattr(repeated_strings, "CROWDED", crowded)
+def test_repeated_strings_equal_all_windows(docs, texts):
     found = repeated_strings.remove_repeated_strings(docs).collect()
     assert Counter((r.doc_id, r.n_bytes, tuple(r.removed), bytes(r.kept)) for r in found) == strings_by_all_windows(texts)
 
 
-def test_common_line_is_not_compared_in_one_task(spark, monkeypatch):
+def test_common_line_gives_few_ranges(spark, monkeypatch):
     """Made-up texts around one line of 150 bytes; some share more on one side of it or on both."""
-    limit, compare = 20, repeated_strings._compare
-    monkeypatch.setattr(repeated_strings, "CROWDED", limit)
+    halve, sizes = repeated_strings._halves, []
 
-    def guarded(length):
-        inner = compare(length)
+    def counted(parts, length):
+        halves = halve(parts, length)
+        sizes.append((parts.count(), halves.count()))
+        return halves
 
-        def run(batches):
-            held = list(batches)
-            if max(Counter(x for b in held for x in b.column("bucket").to_pylist()).values(), default=0) > limit:
-                raise ValueError("one task got a crowded bucket")
-            yield from inner(iter(held))
-
-        return run
-
-    monkeypatch.setattr(repeated_strings, "_compare", guarded)
+    monkeypatch.setattr(repeated_strings, "_halves", counted)
     line, r = prose(300, 60)[:150], random.Random(6)
     rows = []
     for i in range(120):
@@ -152,6 +143,8 @@ def test_common_line_is_not_compared_in_one_task(spark, monkeypatch):
     expected = strings_by_all_windows(rows)
     assert 10 < sum(n for row, n in expected.items() if row[2]) < 110
     assert Counter((r.doc_id, r.n_bytes, tuple(r.removed), bytes(r.kept)) for r in found) == expected
+    # Each surrounding has at most two open ranges, one at each end of what it shares, at every step.
+    assert sizes and sum(halves for _, halves in sizes) < 20 * sizes[0][0] and all(after <= 4 * sizes[0][0] for _, after in sizes)
 
 
 def test_shared_passages_stay_in_one_document(docs):
@@ -279,6 +272,14 @@ def test_encoding_by_halves_equals_encoding_at_once(docs):
     assert all(bytes(r.decoded) == (r.text or "").encode() for r in decoded)
 
 
+def test_very_long_runs_are_encoded():
+    encoder = byte_pair.encoding(ranks_file())
+    for text in (" " * 2_000_000, "^" * 700_000 + "a b", "word " + " " * 300_000 + "word" + "7" * 100_000, "'s" * 9_000 + "s" * 90_000):
+        assert byte_pair.decode(byte_pair.encode(text, encoder), encoder) == text.encode()
+    for text in (" " * 30_000 + "a", "x" * 20_000 + "'ll " + "!" * 20_000 + " 12", "é" * 9_000 + "\n" * 9_000):
+        assert byte_pair.encode(text, encoder) == encoder.encode_ordinary(text)
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
