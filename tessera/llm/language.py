@@ -94,7 +94,7 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
             rows = [_trigram_shares(t) for t in batch.column(text).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(language), pa.array([r[0] for r in rows], pa.list_(pa.int64())), pa.array([r[1] for r in rows], pa.list_(pa.float64()))], ["language", "slots", "shares"])
 
-    sample = sample_classes(known, language, key, fit_rows).select(language, text).mapInArrow(run, "language string, slots array<long>, shares array<double>").toPandas()
+    sample = sample_classes(known, language, key, text, fit_rows).select(language, text).mapInArrow(run, "language string, slots array<long>, shares array<double>").toPandas()
     rows, languages = list(zip(sample["slots"], sample["shares"])), sample["language"].to_numpy(str)
     families = np.array([family_of(x) for x in languages], str)
     inside = {}

@@ -240,8 +240,9 @@ def keep_first_of_class(docs: DataFrame, key: str = "doc_id", text: str = "text"
     placed = _classify(docs, key, text, **options).where("component is not null")
     first = placed.groupBy("component").agg(F.min(F.struct("key", "doc")).alias("first"))
     others = placed.join(first, "component").where("doc <> first.doc").select("doc").distinct()
-    marked = docs.withColumn("_doc", F.xxhash64(key, text))
-    kept = marked.join(broadcast_if_small(others.withColumnRenamed("doc", "_doc")), "_doc", "left_anti")
+    name = "".join(docs.columns) + "_doc"  # longer than any column's name, so it replaces none
+    marked = docs.withColumn(name, F.xxhash64(key, text))
+    kept = marked.join(broadcast_if_small(others.withColumnRenamed("doc", name)), name, "left_anti")
     if not placed.groupBy("doc").count().where("count > 1").isEmpty():
-        kept = kept.where(F.col(text).isNull()).unionByName(kept.where(F.col(text).isNotNull()).dropDuplicates(["_doc"]))
+        kept = kept.where(F.col(text).isNull()).unionByName(kept.where(F.col(text).isNotNull()).dropDuplicates([name]))
     return kept.select(docs.columns)

@@ -97,7 +97,7 @@ def fit_quality(labelled: DataFrame, key: str = "doc_id", text: str = "text", la
             features, bounds = text_features(block.column(text), slots)
             yield pa.RecordBatch.from_arrays([block.column(label), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(features))], [label, "slots"])
 
-    sample = sample_classes(labelled, label, key, fit_rows).select(text, label).mapInArrow(run, f"{label} int, slots array<int>")
+    sample = sample_classes(labelled, label, key, text, fit_rows).select(text, label).mapInArrow(run, f"{label} int, slots array<int>")
     rows = sample.limit(3 * fit_rows).toPandas()
     labels = np.where(rows[label].to_numpy() == 1, 1, -1)
     if len(set(labels.tolist())) < 2:

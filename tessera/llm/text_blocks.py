@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ import pyarrow.compute as pc
 #: Text bytes handled at once; a longer document forms a block of its own.
 BLOCK_BYTES = 1 << 20
 
+#: Spans of more bytes than this don't rely on polynomial sums, whose weak patterns take 1,024 bytes or more.
+LONG_SPAN = 1_000
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -58,7 +62,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
     Differences of one running polynomial sum give every span's hash, so
     overlapping spans cost nothing extra. Works through ``BLOCK_BYTES`` at a
-    time to bound memory.
+    time to bound memory. Long spans get a cryptographic hash, since certain long
+    patterns of two letters have equal polynomial sums.
     """
     out = np.empty(len(starts), np.uint64)
     first = 0
@@ -71,7 +76,10 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         np.cumsum(BYTE_CODES[part] * _powers(_STEP, len(part))[: len(part)], out=sums[1:])
         out[first:last] = (sums[high] - sums[low]) * _powers(_STEP_INVERSE, len(part))[low]
         first = last
-    return mix(out)
+    out = mix(out)
+    for i in np.flatnonzero(ends - starts > LONG_SPAN):
+        out[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return out
 
 
 def all_gram_hashes(data: np.ndarray, n: int) -> np.ndarray:

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pair, decontamination, language, near_duplicates, quality_classifier, quality_rules, repeated_chunks, repeated_strings, sharding, warc
+from tessera.llm import byte_pair, decontamination, language, near_duplicates, quality_classifier, quality_rules, repeated_chunks, repeated_strings, sharding, text_blocks, warc
 from tessera.llm.queries import ranks_file
+from tessera.llm.training_rows import sample_classes
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -82,6 +83,28 @@ def test_one_document_of_each_class_stays(docs):
     assert set(ids) - {None} == {r.class_id for r in classes.collect()} and ids.count(3) == 1
 
 
+def test_columns_named_like_helpers_are_kept(docs):
+    clashing = docs.withColumn("_doc", F.lit("mine")).withColumn("component", F.lit("too"))
+    kept = near_duplicates.keep_first_of_class(clashing)
+    assert kept.columns == clashing.columns
+    assert {(r[0], r[1]) for r in kept.select("_doc", "component").distinct().collect()} == {("mine", "too")}
+
+
+def test_long_words_of_two_letters_are_told_apart():
+    """The made-up words follow the parity of one bits, a pattern for which polynomial sums agree."""
+    signs = np.array([i.bit_count() % 2 for i in range(4096)], np.uint8)
+    data = np.concatenate([signs, 1 - signs]) + np.uint8(97)
+    first, second = text_blocks.hash_spans(data, np.array([0, 4096]), np.array([4096, 8192]))
+    assert first != second
+    same = text_blocks.hash_spans(np.concatenate([data, data]), np.array([0, 4096, 8192]), np.array([4096, 8192, 12288]))
+    assert same.tolist() == [first, second, first]
+
+
+def test_samples_stay_bounded_without_keys(spark):
+    rows = spark.range(40_000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"), F.lit("en").alias("lang"))
+    assert 300 < sample_classes(rows, "lang", "doc_id", "text", 500).count() < 700
+
+
 def test_contamination_equals_word_by_word_search(spark, docs, texts):
     items = [(1, PASSAGE), (2, " ".join(PASSAGE.split()[5:10])), (3, None), (4, "!"), (None, prose(10, 80)), (5, prose(11, 14)), (5, "12 34")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
