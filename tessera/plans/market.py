@@ -21,6 +21,7 @@ from tessera.functions.sql_fragments import (
 )
 from tessera.operators.star import number_sales
 from tessera.plans import reports as R
+from tessera.session import materialize
 from tessera.sources.tables import read_table
 
 
@@ -64,7 +65,8 @@ flat_type_price_per_sqm_trend = _job(R.flat_type_price_per_sqm_trend)
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales more than 2.5 sample standard deviations above their town-and-type mean."""
-    return R.price_outliers(number_sales(raw_sales(spark, tables_dir)))
+    # Statistics and outliers both read the numbered sales.
+    return R.price_outliers(materialize(number_sales(raw_sales(spark, tables_dir)), "numbered-sales"))
 
 
 # ---------------------------------------------------------------------------

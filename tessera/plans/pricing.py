@@ -20,7 +20,6 @@ import sys
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -295,11 +294,8 @@ def run_training(
     result says so. With ``evaluate=False`` the model is only fitted and
     saved. Returns the metrics, the run id and the saved path.
     """
-    train = training_rows(read_split(spark, train_path)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = training_pipeline(spec.build(), spec.scale_features).fit(train)
-    finally:
-        train.unpersist()
+    train = materialize(training_rows(read_split(spark, train_path)), "train-rows")
+    model = training_pipeline(spec.build(), spec.scale_features).fit(train)
     saved = f"{model_dir.rstrip('/')}/{spec.subdir}"
     model.write().overwrite().save(saved)
     scored_on = "test" if test_path else "train"
@@ -359,18 +355,23 @@ def model_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three price models fitted on one shared split, held-out metrics side by side."""
+    """The three price models fitted on one shared split, held-out metrics side by side.
+
+    Both splits are read and encoded once; all models are fitted on these vectors.
+    """
     work = fresh_dir(spark, "comparison")
-    prepared = prepare_splits(
-        spark, read_table(spark, tables_dir, "resale_raw"), f"{work}/data", run_checks=False
-    )
+    prepared = prepare_splits(spark, read_table(spark, tables_dir, "resale_raw"), f"{work}/data", run_checks=False)
+    train = materialize(training_rows(read_split(spark, prepared.train_path)), "comparison-rows")
+    encoders = Pipeline(stages=feature_stages("training", scale=False)).fit(train)
+    test = training_rows(read_split(spark, prepared.test_path))
+    fitting, held_out = (materialize(encoders.transform(rows).select(LABEL, "features"), "comparison-vectors") for rows in (train, test))
     rows = []
-    for key in ("linear", "forest", "boosted"):
-        spec = MODELS[key]
-        result = run_training(
-            spark, spec, prepared.train_path, prepared.test_path, f"{work}/models", None, False
-        )
-        m = result["metrics"]
+    for spec in MODELS.values():
+        regressor, scaler = spec.build(), []
+        if spec.scale_features:
+            scaler = [StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True)]
+            regressor = regressor.setFeaturesCol("scaled")
+        m = evaluate_regression(Pipeline(stages=[*scaler, regressor]).fit(fitting).transform(held_out))
         rows.append((spec.name, m["rmse"], m["mae"], m["r2"], m["mse"], m["mape"], m["count"]))
     return spark.createDataFrame(
         rows, "model string, rmse double, mae double, r2 double, mse double, mape double, count double"

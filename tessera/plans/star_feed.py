@@ -43,7 +43,7 @@ from tessera.plans.star_jobs import (
 )
 from tessera.session import fresh_dir, materialize
 from tessera.sources.schemas import FACT_TOP, FEED_RECORDS, HISTORY_TOP, SALE_COLUMNS
-from tessera.sources.tables import CSV_EXACT_WRITE, read_if_present, read_table, table_path
+from tessera.sources.tables import CSV_EXACT_WRITE, read_if_present, read_table, stream_path
 from tessera.streaming.feed import feed_stream
 
 RECORDS = FEED_RECORDS
@@ -266,6 +266,6 @@ def resale_star_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "star-stream")
     star_dir = f"{work}/star"
     write_star(spark, read_table(spark, tables_dir, "resale_raw"), star_dir)
-    query = start_star_merge_stream(spark, table_path(tables_dir, "resale_feed") + "*", star_dir, f"{work}/checkpoint")
+    query = start_star_merge_stream(spark, stream_path(tables_dir, "resale_feed"), star_dir, f"{work}/checkpoint")
     query.awaitTermination()
     return read_star(spark, star_dir)["resale"]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,26 +92,23 @@ def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_star(spark: SparkSession, raw: DataFrame, star_dir: str) -> dict[str, int]:
     """Normalise raw sales into the star and write the five tables as headed CSV.
 
-    The distinct sales are computed once and kept for the five writes. The
+    The distinct sales are written once and read by the five writes. The
     fact is built against the staged dimensions, which hold exactly the rows
     written, so the stored ids are the ones the fact references. Earlier
     output in ``star_dir`` is replaced. Returns the row count of each table.
     """
-    sales = distinct_rows(raw.select(*SALE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Each table is staged as Parquet once, then written as CSV from the
-        # staged copy: the fact's range-partitioned write samples its input
-        # first, and the fact joins the dimensions, so neither recomputes the
-        # numbering. The stage and the CSV hold the same rows.
-        dims = {}
-        for name in DIMENSIONS:
-            dims[name] = materialize(build_dimension(sales, name), f"star-{name}")
-            write_star_table(dims[name], f"{star_dir}/{name}")
-        fact = materialize(attach_ids(number_sales(sales), dims), "star-resale")
-        write_star_table(fact, f"{star_dir}/resale")
-        counts = {name: df.count() for name, df in {"resale": fact, **dims}.items()}
-    finally:
-        sales.unpersist()
+    sales = materialize(distinct_rows(raw.select(*SALE_COLUMNS)), "star-sales")
+    # Each table is staged as Parquet once, then written as CSV from the
+    # staged copy: the fact's range-partitioned write samples its input
+    # first, and the fact joins the dimensions, so neither recomputes the
+    # numbering. The stage and the CSV hold the same rows.
+    dims = {}
+    for name in DIMENSIONS:
+        dims[name] = materialize(build_dimension(sales, name), f"star-{name}")
+        write_star_table(dims[name], f"{star_dir}/{name}")
+    fact = materialize(attach_ids(number_sales(sales), dims), "star-resale")
+    write_star_table(fact, f"{star_dir}/resale")
+    counts = {name: df.count() for name, df in {"resale": fact, **dims}.items()}
     reset_merge_state(spark, star_dir, counts["resale"])
     return counts
 

@@ -88,9 +88,15 @@ def good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *SALE_COLUMNS)
 
 
+SKIPPED = ["blank", "header"]
+
+
 def quarantine(parsed: DataFrame) -> DataFrame:
-    """Lines that did not become a sale: file_name, line_no, line and reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    """Lines that hold a sale but a faulty one: file_name, line_no, line and reason.
+
+    Blank lines and headers hold none; they are skipped, and only counted in the summary.
+    """
+    return parsed.where(F.col("reason").isNotNull() & ~F.col("reason").isin(SKIPPED)).select("file_name", "line_no", "line", "reason")
 
 
 def reject_summary(parsed: DataFrame) -> DataFrame:

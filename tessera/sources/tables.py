@@ -30,6 +30,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """A pattern for exactly this table, as one file or as a folder of files.
+
+    A file stream can't take the path of a file itself, only a pattern that finds it.
+    """
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one of the known Parquet tables with its declared schema.
 

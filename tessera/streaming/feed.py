@@ -27,7 +27,7 @@ from tessera.functions.sql_fragments import sql_month_number, sql_month_year
 from tessera.operators.ranking import previous_row
 from tessera.session import fresh_dir
 from tessera.sources.schemas import RESALE_FEED, SALE_COLUMNS
-from tessera.sources.tables import read_table, table_path
+from tessera.sources.tables import read_table, stream_path
 
 FEED_COLUMNS = RESALE_FEED.fieldNames()
 _VERSION_FIELDS = [c for c in FEED_COLUMNS if c not in ("record_id", "received_at")]
@@ -108,10 +108,7 @@ def read_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _run_to_end(spark: SparkSession, tables_dir: str) -> str:
     work = fresh_dir(spark, "feed")
-    # A pattern matches the table as one file and as a folder of part files; a stream can't take a file's own path.
-    query = start_feed_ingest(
-        spark, table_path(tables_dir, "resale_feed") + "*", f"{work}/out", f"{work}/checkpoint"
-    )
+    query = start_feed_ingest(spark, stream_path(tables_dir, "resale_feed"), f"{work}/out", f"{work}/checkpoint")
     query.awaitTermination()
     return f"{work}/out"
 

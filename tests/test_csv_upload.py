@@ -31,6 +31,7 @@ def test_lines_parse_by_csv_rules(spark):
     assert good[2].remaining_lease == "69 years"
     assert good[3].block is None and good[3].street_name == 'say "hi"' and good[3].floor_area_sqm is None
     assert good[3].flat_model is None and good[3].remaining_lease is None and good[3].resale_price == 437000.5
+    assert {r.line_no for r in U.quarantine(parsed).collect()} == {6, 7, 8, 9, 10}
     summary = {r.reason: r.lines for r in U.reject_summary(parsed).collect()}
     assert summary == {"header": 2, "blank": 1, "field_count": 1, "bad_number": 4}
 

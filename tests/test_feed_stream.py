@@ -98,3 +98,10 @@ def test_batch_audit_counts(spark):
     assert audit[1] == (3, 1, 0, 0, 0, 0)
     assert audit[2] == (2, 0, 0, 1, 1, 0)
     assert audit[3] == (3, 0, 1, 0, 0, 1)
+
+
+def test_jobs_read_only_the_feed_table(spark, scratch):
+    for name in ("resale_feed.parquet", "resale_feed.parquet.bak"):
+        rows = DELIVERIES[0] if name.endswith("parquet") else DELIVERIES[1]
+        spark.createDataFrame(rows, RESALE_FEED).write.parquet(f"{scratch}/{name}")
+    assert {r.record_id: r.resale_price for r in feed.resale_feed_stream_ingest(spark, scratch).collect()} == {1: 400000.0, 2: 500000.0}
