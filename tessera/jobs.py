@@ -28,7 +28,7 @@ from tessera.plans import (
     star_jobs,
     uploads,
 )
-from tessera.streaming import feed
+from tessera.streaming import feed, record_history
 
 JOBS = {
     "dedupe_rows": features.dedupe_rows,
@@ -86,6 +86,7 @@ JOBS = {
     "resale_feed_stream_ingest": feed.resale_feed_stream_ingest,
     "monthly_revenue_stream": feed.monthly_revenue_stream,
     "feed_batch_audit": feed.feed_batch_audit,
+    "resale_record_history": record_history.resale_record_history,
     "resale_csv_ingest": uploads.resale_csv_ingest,
     "csv_reject_summary": uploads.csv_reject_summary,
     "metrics_latest_by_model": model_runs.metrics_latest_by_model,
