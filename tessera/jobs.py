@@ -23,6 +23,7 @@ from tessera.plans import (
     pricing,
     profiling,
     report_refresh,
+    revenue_revisions,
     standardise,
     star_feed,
     star_jobs,
@@ -87,6 +88,7 @@ JOBS = {
     "monthly_revenue_stream": feed.monthly_revenue_stream,
     "feed_batch_audit": feed.feed_batch_audit,
     "resale_record_history": record_history.resale_record_history,
+    "monthly_revenue_revisions": revenue_revisions.monthly_revenue_revisions,
     "resale_csv_ingest": uploads.resale_csv_ingest,
     "csv_reject_summary": uploads.csv_reject_summary,
     "metrics_latest_by_model": model_runs.metrics_latest_by_model,
