@@ -12,6 +12,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tessera.plans import (
+    cancellations,
     comparables,
     evaluation,
     features,
@@ -19,7 +20,9 @@ from tessera.plans import (
     model_drift,
     model_runs,
     model_tuning,
+    price_drivers,
     price_index,
+    price_range,
     pricing,
     profiling,
     report_refresh,
@@ -27,6 +30,7 @@ from tessera.plans import (
     standardise,
     star_feed,
     star_jobs,
+    upload_merge,
     uploads,
 )
 from tessera.streaming import feed, record_history
@@ -113,6 +117,10 @@ JOBS = {
     "sales_standardise": standardise.sales_standardise,
     "split_feature_vectors": pricing.split_feature_vectors,
     "star_table_preview": star_jobs.star_table_preview,
+    "resale_upload_merge": upload_merge.resale_upload_merge,
+    "price_drivers": price_drivers.price_drivers,
+    "price_estimate_range": price_range.price_estimate_range,
+    "booking_cancellation_model": cancellations.booking_cancellation_model,
 }
 
 

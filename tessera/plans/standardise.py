@@ -14,6 +14,15 @@ from tessera.sources.tables import read_table
 SPELLING = {"month": month_text, "remaining_lease": lower_text}
 
 
+def unify_spelling(sales: DataFrame, *other: str) -> DataFrame:
+    """Every sale with its text written one way (see ``standardise_sales``), and the ``other`` columns as they are."""
+    unified = [
+        (SPELLING.get(f.name, upper_text)(f.name) if isinstance(f.dataType, T.StringType) else sales[f.name]).alias(f.name)
+        for f in SALE_FIELDS
+    ]
+    return sales.select(*unified, *other)
+
+
 def standardise_sales(raw: DataFrame) -> DataFrame:
     """One row per sale, its text written one way.
 
@@ -22,11 +31,7 @@ def standardise_sales(raw: DataFrame) -> DataFrame:
     in upper case; text without content is NULL. Rows then equal, NULL equal to
     NULL, are one sale. Doing it again changes nothing.
     """
-    unified = [
-        (SPELLING.get(f.name, upper_text)(f.name) if isinstance(f.dataType, T.StringType) else raw[f.name]).alias(f.name)
-        for f in SALE_FIELDS
-    ]
-    return distinct_rows(raw.select(*unified))
+    return distinct_rows(unify_spelling(raw))
 
 
 def write_standardised(raw: DataFrame, path: str) -> DataFrame:
@@ -59,4 +64,5 @@ def _sql_text(field: T.StructField) -> str:
     return f"upper({spaced}) AS {field.name}" if isinstance(field.dataType, T.StringType) else field.name
 
 
-SALES_STANDARDISE_SQL = f"SELECT DISTINCT {', '.join(map(_sql_text, SALE_FIELDS))} FROM resale_raw"
+UNIFIED_SQL = ", ".join(map(_sql_text, SALE_FIELDS))
+SALES_STANDARDISE_SQL = f"SELECT DISTINCT {UNIFIED_SQL} FROM resale_raw"
