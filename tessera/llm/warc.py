@@ -4,7 +4,9 @@ Pages are first written as WARC text under ordinary gzip compression, where one
 stream spans the whole file and a reader must start at its beginning. The
 normaliser inflates each such stream once, writes every record again as a gzip
 member of its own, and keeps each member's offset in an index beside the
-archive. Any record can then be read by inflating its member alone.
+archive. Any record can then be read by inflating its member alone. Streams are
+inflated piece by piece and archives are closed at a size in bytes, so long pages
+need no more memory than short ones.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +23,12 @@ from pyspark.sql import functions as F
 from tessera.llm.joins import broadcast_if_small
 
 RECORD_END = "\r\n\r\n"
-RECORDS_A_FILE = 2_000
+RECORDS_A_FILE = 500
+
+#: An archive is closed once its members reach this size.
+ARCHIVE_BYTES = 32 << 20
+#: Compressed bytes inflated at a time.
+PIECE_BYTES = 1 << 16
 
 #: Shorter payloads are stored in full each time; a reference would save nothing.
 MIN_SHARED_BYTES = 1_000
@@ -29,6 +36,9 @@ MIN_SHARED_BYTES = 1_000
 _RECORD_ID = re.compile(rb"\r\nWARC-Record-ID: <urn:page:(.*?)>\r\n")
 _GZIP = zlib.MAX_WBITS | 16
 
+RECORD = "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string"
+_RECORD_ARROW = pa.schema([("page_id", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string())])
+
 
 def _header(name: str, value: Column) -> Column:
     """A header line, or nothing for a null value; line breaks in values become spaces."""
@@ -71,15 +81,31 @@ def write_streams(records: DataFrame, path: str, records_a_file: int = RECORDS_A
     records.write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", records_a_file).text(path)
 
 
-def split_records(stream: bytes) -> Iterator[bytes]:
+def inflate_pieces(stream: bytes | memoryview) -> Iterator[bytes]:
+    """The content of a gzip stream, piece by piece."""
+    inflater = zlib.decompressobj(_GZIP)
+    for at in range(0, len(stream), PIECE_BYTES):
+        yield inflater.decompress(stream[at : at + PIECE_BYTES])
+
+
+def split_records(pieces: Iterable[bytes]) -> Iterator[bytes]:
     """The records of an inflated archive, each with its end mark, found by their stated lengths."""
-    at = 0
-    while at < len(stream):
-        head = stream.index(b"\r\n\r\n", at) + 4
-        length = int(re.search(rb"\r\nContent-Length: (\d+)", stream[at:head])[1])
-        end = head + length + len(RECORD_END)
-        yield stream[at:end]
-        at = end
+    waiting, end = bytearray(), None
+    for piece in pieces:
+        waiting += piece
+        while True:
+            if end is None:
+                head = waiting.find(b"\r\n\r\n") + 4
+                if head < 4:
+                    break
+                end = head + int(re.search(rb"\r\nContent-Length: (\d+)", waiting[:head])[1]) + len(RECORD_END)
+            if len(waiting) < end:
+                break
+            yield bytes(waiting[:end])
+            del waiting[:end]
+            end = None
+    if waiting:
+        raise ValueError("the archive ends inside a record")
 
 
 def gzip_member(data: bytes, level: int = 6) -> bytes:
@@ -97,26 +123,34 @@ def gzip_member(data: bytes, level: int = 6) -> bytes:
     return member if member.endswith(b"\0") else member + pack(b"")
 
 
-def normalise(spark: SparkSession, streams: str, path: str) -> None:
+def normalise(spark: SparkSession, streams: str, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Rewrite whole-file gzip archives below ``streams`` as archives with one member a record.
 
     Below ``path``, ``kind=records/archive=NAME`` holds an archive and
     ``kind=index/archive=NAME`` its gzipped index: lines of a record's page id,
-    offset and length. Each source file is inflated once.
+    offset and length. Each source file is inflated once, and becomes several
+    archives if its members exceed ``archive_bytes``.
     """
 
+    def archive(name: str, members: list[bytes], index: list[bytes]) -> pa.RecordBatch:
+        # The text writer puts back the last byte of each, which is zero, as its line separator.
+        data = [b"".join(members)[:-1], gzip_member(b"".join(index))[:-1]]
+        return pa.RecordBatch.from_arrays([pa.array(["records", "index"]), pa.array([name] * 2), pa.array(data, pa.binary())], ["kind", "archive", "value"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for source, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                name, part = source.rsplit("/", 1)[-1].split(".")[0], 0
                 members, index, at = [], [], 0
-                for record in split_records(zlib.decompress(content.as_py(), _GZIP)):
+                for record in split_records(inflate_pieces(memoryview(content.as_buffer()))):
                     members.append(gzip_member(record))
                     index.append(b"%s\t%d\t%d\n" % (_RECORD_ID.search(record)[1], at, len(members[-1])))
                     at += len(members[-1])
-                name = source.rsplit("/", 1)[-1].split(".")[0]
-                # The text writer puts back the last byte of each, which is zero, as its line separator.
-                data = [(b"".join(members) or gzip_member(b""))[:-1], gzip_member(b"".join(index))[:-1]]
-                yield pa.RecordBatch.from_arrays([pa.array(["records", "index"]), pa.array([name] * 2), pa.array(data, pa.binary())], ["kind", "archive", "value"])
+                    if at >= archive_bytes:
+                        yield archive(f"{name}-{part}", members, index)
+                        members, index, at, part = [], [], 0, part + 1
+                if members or not part:
+                    yield archive(f"{name}-{part}", members or [gzip_member(b"")], index)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(streams).select("path", "content")
     archives = files.mapInArrow(run, "kind string, archive string, value binary")
@@ -140,30 +174,77 @@ def _parse(record: bytes) -> tuple[str | None, int, str, str, str | None]:
     return page[len("<urn:page:") : -1] or None, size, digest, kind, refers and refers[len("<urn:page:") : -1]
 
 
+def _records_of(members: Iterable[bytes]) -> pa.RecordBatch:
+    """What the records say, as a batch with the columns of ``RECORD``."""
+    rows = [_parse(member) for member in members]
+    return pa.RecordBatch.from_pylist([dict(zip(_RECORD_ARROW.names, row)) for row in rows], _RECORD_ARROW)
+
+
+def _files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(f"{path}/kind={kind}").select(F.col("archive").cast("string"), "content")
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every record below ``path``, each inflated on its own from its offset in the index.
+    """Every record below ``path``, in one pass over the archives and without a shuffle.
 
     Returns ``page_id`` and ``refers_to`` as text, ``payload_bytes``,
     ``payload_digest`` and ``record_type``. A stored payload that differs from
     its digest is an error.
     """
-    schema = "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string"
 
-    def files(kind: str, name: str) -> DataFrame:
-        return spark.read.format("binaryFile").load(f"{path}/kind={kind}").select(F.regexp_extract("path", "archive=([^/]+)", 1).alias("archive"), F.col("content").alias(name))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column("content"):
+                yield _records_of(filter(None, inflate_members(memoryview(content.as_buffer()))))
+
+    return _files(spark, path, "records").mapInArrow(run, RECORD)
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """``archive``, ``page_id`` (as text), ``at`` and ``length`` of every record's member below ``path``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for archive, index in zip(batch.column("records"), batch.column("index")):
-                data, rows = memoryview(archive.as_buffer()), []
-                for line in zlib.decompress(index.as_py(), _GZIP).splitlines():
-                    _, at, length = line.rsplit(b"\t", 2)
-                    rows.append(_parse(inflate_member(data[int(at) : int(at) + int(length)])))
-                yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], arrow_schema)
-
-    arrow_schema = pa.schema([("page_id", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string())])
-    names = arrow_schema.names
-    return files("records", "records").join(files("index", "index"), "archive").mapInArrow(run, schema)
+            for archive, content in zip(batch.column("archive").to_pylist(), batch.column("content")):
+                lines = [line.rsplit(b"\t", 2) for line in zlib.decompress(content.as_py(), _GZIP).splitlines()]
+                ids, starts, lengths = [page.decode() or None for page, _, _ in lines], [int(at) for _, at, _ in lines], [int(n) for _, _, n in lines]
+                columns = [pa.array([archive] * len(lines), pa.string()), pa.array(ids, pa.string()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["archive", "page_id", "at", "length"])
+
+    return _files(spark, path, "index").mapInArrow(run, "archive string, page_id string, at long, length long")
+
+
+def find_records(spark: SparkSession, path: str, pages: DataFrame, page: str = "page_id") -> DataFrame:
+    """The records of the wanted ``pages``, as ``read_archives`` gives them, found by the index.
+
+    Only archives with a wanted record are kept, and only its member is inflated.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, places in zip(batch.column("content"), batch.column("places").to_pylist()):
+                archive = memoryview(content.as_buffer())
+                yield _records_of(inflate_member(archive[p["at"] : p["at"] + p["length"]]) for p in places)
+
+    wanted = pages.select(F.col(page).cast("string").alias("page_id")).distinct()
+    places = read_index(spark, path).join(broadcast_if_small(wanted), "page_id", "left_semi")
+    places = places.groupBy("archive").agg(F.collect_list(F.struct("at", "length")).alias("places"))
+    places = broadcast_if_small(places, size=F.size("places") * 16 + 100)
+    return _files(spark, path, "records").join(places, "archive").select("content", "places").mapInArrow(run, RECORD)
+
+
+def inflate_members(archive: bytes | memoryview) -> Iterator[bytes]:
+    """The content of each gzip member of an archive, in turn."""
+    at = 0
+    while at < len(archive):
+        inflater, parts = zlib.decompressobj(_GZIP), []
+        while not inflater.eof:
+            piece = archive[at : at + PIECE_BYTES]
+            if not len(piece):
+                raise ValueError("the archive ends inside a member")
+            parts.append(inflater.decompress(piece))
+            at += len(piece) - len(inflater.unused_data)
+        yield b"".join(parts)
 
 
 def inflate_member(data: bytes | memoryview) -> bytes:

@@ -221,12 +221,13 @@ def test_shards_are_even_gapless_and_reproducible(docs):
     assert sharding.assign_shards(rows.limit(0), 4).count() == 0
 
 
-def test_archives_give_back_every_page(spark, tmp_path):
+@pytest.mark.parametrize("archive_bytes", [1, 600, warc.ARCHIVE_BYTES])
+def test_archives_give_back_every_page(spark, tmp_path, archive_bytes):
     pages = [(1, "u", "x" * 2000), (2, None, "x" * 2000), (3, "a\r\nb: c", "y\r\n\r\n" * 500), (4, "v", None), (5, "v", "é"), (6, "v", "é"), (None, None, "x" * 2000), (7, "w", "z" * (17 << 20))]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     warc.write_streams(warc.page_records(frame), f"{tmp_path}/streams", records_a_file=3)
-    warc.normalise(spark, f"{tmp_path}/streams", f"{tmp_path}/archives")
-    found = {(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in warc.read_archives(spark, f"{tmp_path}/archives").collect()}
+    warc.normalise(spark, f"{tmp_path}/streams", f"{tmp_path}/archives", archive_bytes=archive_bytes)
+    found = set(map(tuple, warc.read_archives(spark, f"{tmp_path}/archives").collect()))
     expected = set()
     for page, _, html in pages:
         data = (html or "").encode()
@@ -234,6 +235,26 @@ def test_archives_give_back_every_page(spark, tmp_path):
         expected.add((page and str(page), len(data), hashlib.sha1(data).hexdigest(), "revisit" if refers else "response", refers))
     assert found == expected
 
+    wanted = spark.createDataFrame([(2,), (7,), (2,), (99,), (None,)], "page_id long")
+    assert set(map(tuple, warc.find_records(spark, f"{tmp_path}/archives", wanted).collect())) == {r for r in expected if r[0] in ("2", "7")}
+    assert warc.read_index(spark, f"{tmp_path}/archives").count() == len(pages)
+
+
+def test_archives_of_no_pages(spark, tmp_path):
+    frame = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_streams(warc.page_records(frame), f"{tmp_path}/streams")
+    warc.normalise(spark, f"{tmp_path}/streams", f"{tmp_path}/archives")
+    assert warc.read_archives(spark, f"{tmp_path}/archives").isEmpty() and warc.read_index(spark, f"{tmp_path}/archives").isEmpty()
+
+
+def test_records_are_found_in_any_pieces():
+    records = [b"WARC/1.0\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (n, b"\r\n" * (n // 2)) for n in (0, 10, 400)]
+    stream = b"".join(records)
+    for size in (1, 7, 64, 10_000):
+        assert list(warc.split_records(stream[i : i + size] for i in range(0, len(stream), size))) == records
+    with pytest.raises(ValueError):
+        list(warc.split_records([stream[:-1]]))
+
 
 def test_statistics_equal_plain_counts(docs, texts):
     def counts(text):
