@@ -3,7 +3,9 @@
 A merge must remember which fact row holds each record's sale, so that a
 correction arriving later replaces the row of the version it supersedes. That
 memory is the ``records`` table next to the star. It is only ever appended to:
-each merge adds the versions it took in, and a record's newest entry counts.
+each merge adds the versions it took in, and a record's newest entry counts. A
+merge scans its few narrow columns but joins, groups and shuffles only the
+entries of records and fact rows that the delivery touches.
 
 One merge step, for a delivery (or micro-batch):
 
@@ -15,9 +17,11 @@ One merge step, for a delivery (or micro-batch):
    price. A sale already present is shared; otherwise, when the record's old
    fact row is referenced by no other record and was not built from the
    history, the new sale takes over that row's id (the correction replaces
-   the row); any remaining new sales are appended with new ids;
-4. old rows left unreferenced are removed; the new versions are added to the
-   records table.
+   the row); any remaining new sales are appended, first with ids that removed
+   rows left free, then with new ones;
+4. old rows left unreferenced are removed, and their ids noted as free in the
+   ``free_ids`` table unless a new sale took them; the new versions are added
+   to the records table.
 
 Facts are rewritten only when a delivery replaces or removes rows; otherwise
 new rows are appended in place. Every step reads the star as it is on disk, so
@@ -42,7 +46,7 @@ from tessera.plans.star_jobs import (
     write_star_table,
 )
 from tessera.session import fresh_dir, materialize
-from tessera.sources.schemas import FACT_TOP, FEED_RECORDS, HISTORY_TOP, SALE_COLUMNS
+from tessera.sources.schemas import FACT_TOP, FEED_RECORDS, FREE_IDS, HISTORY_TOP, SALE_COLUMNS
 from tessera.sources.tables import CSV_EXACT_WRITE, read_if_present, read_table, stream_path
 from tessera.streaming.feed import feed_stream
 
@@ -51,13 +55,33 @@ ID_COLS = [DIMENSIONS[n][0] for n in DIMENSIONS]
 FACT_KEY = ID_COLS + ["resale_price"]
 
 
-def _records(spark: SparkSession, star_dir: str) -> DataFrame:
-    """The current version of every merged record: its newest entry in the records table."""
+def _entries(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Every merged version of every record."""
     entries = read_if_present(spark.read.schema(RECORDS).parquet, f"{star_dir}/records")
-    if entries is None:
-        return spark.createDataFrame([], RECORDS)
+    return spark.createDataFrame([], RECORDS) if entries is None else entries
+
+
+def _current(entries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The newest entry of each record whose ``record_id`` is in ``wanted``."""
     newest = F.max(F.struct("received_at", "transaction_id", "time_id")).alias("newest")
-    return entries.groupBy("record_id").agg(newest).select("record_id", "newest.*")
+    found = entries.join(wanted.select("record_id"), "record_id", "left_semi")
+    return found.groupBy("record_id").agg(newest).select("record_id", "newest.*")
+
+
+def _rows_in_use(entries: DataFrame, old_rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Those of ``old_rows`` (by ``transaction_id``) that a record outside ``changes`` still points at."""
+    pointing = entries.join(old_rows, "transaction_id", "left_semi").select("record_id").distinct()
+    others = pointing.join(changes, "record_id", "left_anti")
+    return _current(entries, others).join(old_rows, "transaction_id", "left_semi").select("transaction_id").distinct()
+
+
+def _free_ids(spark: SparkSession, star_dir: str) -> tuple[DataFrame, int]:
+    """Ids that removed rows left free, and the number of the next turn of notes about them."""
+    notes = read_if_present(spark.read.schema(FREE_IDS).parquet, f"{star_dir}/free_ids")
+    if notes is None:
+        return spark.createDataFrame([], FREE_IDS).select("transaction_id"), 1
+    last = notes.groupBy("transaction_id").agg(F.max(F.struct("turn", "free")).alias("last"))
+    return last.where("last.free").select("transaction_id"), (notes.agg(F.max("turn")).first()[0] or 0) + 1
 
 
 def _history_top(spark: SparkSession, star_dir: str, fact: DataFrame) -> int:
@@ -100,11 +124,13 @@ def _append_members(star: dict[str, DataFrame], keyed: DataFrame, star_dir: str)
 def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame) -> dict[str, int]:
     """Merge one delivery of feed rows into the star at ``star_dir`` (see module docs)."""
     star = read_star(spark, star_dir)
-    records = _records(spark, star_dir)
+    entries = _entries(spark, star_dir)
     history_top = _history_top(spark, star_dir, star["resale"])
 
-    incoming = current_feed_versions(delivery).select("record_id", "received_at", *SALE_COLUMNS)
-    known = records.select(
+    incoming = materialize(
+        current_feed_versions(delivery).select("record_id", "received_at", *SALE_COLUMNS), "feed-merge-incoming"
+    )
+    known = _current(entries, incoming).select(
         "record_id",
         F.col("received_at").alias("_known_at"),
         F.col("transaction_id").alias("_old_tid"),
@@ -138,20 +164,17 @@ def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame)
     ).withColumnRenamed("transaction_id", "_present_tid")
     keyed = null_safe_join(keyed, present, FACT_KEY, "left")
 
-    # Old rows: who else still points at them after this delivery?
-    others = records.join(changes.select("record_id"), "record_id", "left_anti")
-    other_refs = others.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_refs"))
+    # Old rows of the feed that nothing points at after this delivery.
+    keyed = materialize(keyed, "feed-merge-present")
+    left = keyed.where(F.col("_old_tid") > history_top).select(F.col("_old_tid").alias("transaction_id")).distinct()
     still_used = keyed.where(F.col("_present_tid").isNotNull()).select(
         F.col("_present_tid").alias("transaction_id")
     )
-    old = (
-        keyed.where(F.col("_old_tid").isNotNull())
-        .select(F.col("_old_tid").alias("transaction_id"))
-        .distinct()
-        .join(other_refs, "transaction_id", "left")
-        .where(F.col("_refs").isNull() & (F.col("transaction_id") > history_top))
-        .join(still_used, "transaction_id", "left_anti")
-        .select(F.col("transaction_id").alias("_free_tid"))
+    old = materialize(
+        left.join(still_used, "transaction_id", "left_anti")
+        .join(_rows_in_use(entries, left, changes), "transaction_id", "left_anti")
+        .select(F.col("transaction_id").alias("_free_tid")),
+        "feed-merge-old",
     )
     # A free old row is taken over by one record superseding it whose new sale
     # is not present: the record with the smallest id both among the records
@@ -174,17 +197,24 @@ def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame)
         .select(*FACT_KEY, *SALE_COLUMNS)
         .dropDuplicates(FACT_KEY)
     )
-    # The largest id so far: the recorded one, or a larger one left in this
-    # slice by an earlier attempt of this delivery that stopped half way.
-    top_tx = fact_slice.agg(
-        F.greatest(F.coalesce(F.max("transaction_id"), F.lit(0)), F.lit(_fact_top(spark, star_dir, star["resale"]))).alias(
-            "_top"
-        )
+    # An earlier attempt of this delivery that stopped half way may have left
+    # larger ids in this slice than the recorded one; ids it skipped are free.
+    fact_top = _fact_top(spark, star_dir, star["resale"])
+    top = max(fact_top, fact_slice.agg(F.max("transaction_id")).first()[0] or 0)
+    noted, turn = _free_ids(spark, star_dir)
+    freed = old.join(takers.select(F.col("_reused_tid").alias("_free_tid")), "_free_tid", "left_anti")
+    free = (
+        noted.union(freed)
+        .union(spark.range(fact_top + 1, top + 1).toDF("transaction_id"))
+        .distinct()
+        .join(still_used, "transaction_id", "left_anti")
     )
+    free = materialize(dense_ids(free, "_n", ["transaction_id"]), "feed-merge-free")
+    n_free = free.count()
     appended = materialize(
         dense_ids(appended_sales, "_n", SALE_COLUMNS)
-        .join(F.broadcast(top_tx))
-        .select((F.col("_n") + F.col("_top")).alias("transaction_id"), *FACT_KEY),
+        .join(free, "_n", "left")
+        .select(F.coalesce("transaction_id", F.col("_n") + F.lit(top - n_free)).alias("transaction_id"), *FACT_KEY),
         "feed-merge-appended",
     )
     keyed = null_safe_join(keyed, appended.withColumnRenamed("transaction_id", "_new_tid"), FACT_KEY, "left")
@@ -193,21 +223,23 @@ def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame)
             "record_id",
             "received_at",
             F.coalesce("_present_tid", "_reused_tid", "_new_tid").alias("transaction_id"),
-            "_old_tid",
             *FACT_KEY,
         ),
         "feed-merge-final",
     )
 
-    freed = old.join(takers.select(F.col("_reused_tid").alias("_free_tid")), "_free_tid", "left_anti")
-    replaced = takers.select(F.col("_reused_tid").alias("transaction_id"), *FACT_KEY)
-    touched = replaced.select("transaction_id").unionByName(freed.select(F.col("_free_tid").alias("transaction_id")))
-    n_touched = touched.count()
+    # A stop between two months can leave a moved row in its old month as well.
+    moved = keyed.where(F.col("_old_tid").isNotNull()).select(F.col("_old_tid").alias("transaction_id"), "_old_time")
+    doubled = moved.join(
+        keyed.select(F.col("_present_tid").alias("transaction_id"), F.col("time_id").alias("_now")).distinct(), "transaction_id"
+    ).where(F.col("_old_time") != F.col("_now"))
+    n_touched = old.union(doubled.select("transaction_id")).distinct().count()
     if n_touched:
+        rows = final.select(*FACT_COLUMNS).distinct()
         staged = materialize(
-            fact_slice.join(touched, "transaction_id", "left_anti")
-            .unionByName(replaced.select(*FACT_COLUMNS))
-            .unionByName(appended.select(*FACT_COLUMNS)),
+            fact_slice.join(rows.select("transaction_id").union(old), "transaction_id", "left_anti")
+            .select(*FACT_COLUMNS)
+            .unionByName(rows),
             "feed-merge-fact",
         )
         kept_months = {r[0] for r in staged.select(FACT_PARTITION).distinct().collect()}
@@ -221,6 +253,13 @@ def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame)
     elif appended.count():
         write_star_table(appended.select(*FACT_COLUMNS), f"{star_dir}/resale", mode="append")
     # Taken from all rows of this delivery, so that a rerun also records ids given before a stop.
+    used = final.select("transaction_id").distinct()
+    newly_free = free.select("transaction_id").join(noted.union(used), "transaction_id", "left_anti")
+    notes = newly_free.withColumn("free", F.lit(True)).union(
+        noted.join(used, "transaction_id", "left_semi").withColumn("free", F.lit(False))
+    )
+    notes = notes.select("transaction_id", F.lit(turn).cast("long").alias("turn"), "free")
+    notes.write.mode("append").parquet(f"{star_dir}/free_ids")
     final.agg(F.max("transaction_id").alias("fact_top")).write.mode("append").parquet(f"{star_dir}/fact_top")
     final.select(*RECORDS.fieldNames()).write.mode("append").parquet(f"{star_dir}/records")
     return {"changes": changes.count(), "rewritten_rows": n_touched, "appended_rows": appended.count()}

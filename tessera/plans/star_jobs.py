@@ -18,7 +18,7 @@ from tessera.operators.star import (
 )
 from tessera.plans import reports as R
 from tessera.session import fresh_dir, materialize
-from tessera.sources.schemas import FEED_RECORDS, RESALE_FEED, SALE_COLUMNS, STAR_SCHEMAS
+from tessera.sources.schemas import FEED_RECORDS, FREE_IDS, RESALE_FEED, SALE_COLUMNS, STAR_SCHEMAS
 from tessera.sources.tables import CSV_EXACT_READ, CSV_EXACT_WRITE, read_table
 
 STAR_TABLES = ["resale", "location", "flat", "lease", "time"]
@@ -116,6 +116,7 @@ def write_star(spark: SparkSession, raw: DataFrame, star_dir: str) -> dict[str,
 def reset_merge_state(spark: SparkSession, star_dir: str, top: int) -> None:
     """Start feed-merge state afresh for a newly built star whose ids run 1..top."""
     spark.createDataFrame([], FEED_RECORDS).write.mode("overwrite").parquet(f"{star_dir}/records")
+    spark.createDataFrame([], FREE_IDS).write.mode("overwrite").parquet(f"{star_dir}/free_ids")
     one = spark.range(1)
     one.select(F.lit(int(top)).cast("long").alias("history_top")).write.mode("overwrite").parquet(
         f"{star_dir}/history_top"

@@ -139,6 +139,14 @@ FEED_RECORDS = T.StructType(
 )
 HISTORY_TOP = T.StructType([T.StructField("history_top", T.LongType())])
 FACT_TOP = T.StructType([T.StructField("fact_top", T.LongType())])
+# Notes on ids that removed fact rows left free or new sales took; the last turn counts.
+FREE_IDS = T.StructType(
+    [
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("turn", T.LongType()),
+        T.StructField("free", T.BooleanType()),
+    ]
+)
 
 STAR_SCHEMAS = {
     "resale": RESALE,

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -147,6 +148,38 @@ def test_delivery_by_delivery_merge_replaces_corrected_rows(spark, scratch):
     assert {v[1:] for v in after_second.values()} == expected
 
 
+def test_ids_of_removed_rows_go_to_the_next_new_sales(spark, scratch):
+    """Also if a merge stops after writing the fact and is run again."""
+    star_dir = f"{scratch}/star"
+    raw = _sales(spark)
+    star_jobs.write_star(spark, raw, star_dir)
+    history = raw.distinct().count()
+    t0 = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    week = dt.timedelta(days=7)
+    base = ("2024-06", "LARKSPUR", "3 ROOM", "9", "IVY CL", "01 TO 03", 70.0, "MODEL A", 2000, "75 years")
+    first, second, third, fourth = (base + (400000.0 + 1000 * i,) for i in range(4))
+    star_feed.merge_feed_delivery(spark, star_dir, _delivery(spark, [(1, 1, t0, *first), (2, 1, t0, *second)]))
+    gone = next(k for k, v in _by_id(star_jobs.read_star(spark, star_dir)).items() if v[1:] == first)
+    star_feed.merge_feed_delivery(spark, star_dir, _delivery(spark, [(1, 2, t0 + week, *second)]))
+    assert gone not in _by_id(star_jobs.read_star(spark, star_dir))
+
+    state = ("records", "free_ids", "fact_top")
+    for name in state:
+        shutil.copytree(f"{star_dir}/{name}", f"{scratch}/before/{name}")
+    delivery = _delivery(spark, [(3, 3, t0 + 2 * week, *third)])
+    star_feed.merge_feed_delivery(spark, star_dir, delivery)
+    after = _by_id(star_jobs.read_star(spark, star_dir))
+    assert after[gone][1:] == third
+    for name in state:
+        shutil.rmtree(f"{star_dir}/{name}")
+        shutil.copytree(f"{scratch}/before/{name}", f"{star_dir}/{name}")
+    star_feed.merge_feed_delivery(spark, star_dir, delivery)
+    assert _by_id(star_jobs.read_star(spark, star_dir)) == after
+    star_feed.merge_feed_delivery(spark, star_dir, _delivery(spark, [(4, 4, t0 + 3 * week, *fourth)]))
+    rows = star_jobs.read_star(spark, star_dir)["resale"].select("transaction_id").collect()
+    assert sorted(r[0] for r in rows) == list(range(1, history + 4))
+
+
 def test_correction_that_empties_a_month_moves_its_sale(spark, scratch):
     star_dir = f"{scratch}/star"
     star_jobs.write_star(spark, _sales(spark), star_dir)
