@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.near_duplicates import text_ngrams
 from tessera.llm.text_blocks import blocks, find_words, runs, text_buffer
 from tessera.session import materialize
 
@@ -26,50 +27,20 @@ PART_BYTES = 16 << 20
 
 @dataclass
 class WindowIndex:
-    """Distinct benchmark windows, ordered by their rarest word."""
+    """Distinct benchmark windows, ordered by their rarest word. A window is a range of the benchmark's words."""
 
     tokens: np.ndarray  # distinct join tokens, sorted
     ranges: np.ndarray  # windows of token i: ranges[i] to ranges[i + 1]
-    words: np.ndarray  # word hashes, one row a window, zeros after short ones
+    words: np.ndarray  # word hashes of all items, on end
+    starts: np.ndarray  # of window i in words
     lengths: np.ndarray
     offsets: np.ndarray  # of the token in its window
-    item_ranges: np.ndarray  # items of window i: item_ranges[i] to item_ranges[i + 1]
+    item_starts: np.ndarray  # items of window i: item_numbers[item_starts[i]:item_ends[i]]
+    item_ends: np.ndarray
+    item_numbers: np.ndarray
     items: list[str | None]
 
 
-def benchmark_windows(items: list[tuple[str | None, str | None]], window_words: int) -> dict[tuple[int, ...], set[str | None]]:
-    """The ids of the items that hold each distinct window of word hashes."""
-    found: dict[tuple[int, ...], set[str | None]] = {}
-    words = find_words(*text_buffer(pa.array([text for _, text in items], pa.string())))
-    for (item, _), start, end in zip(items, words.bounds, words.bounds[1:]):
-        hashes = words.hashes[start:end].tolist()
-        for at in range(max(1, len(hashes) - window_words + 1) if hashes else 0):
-            found.setdefault(tuple(hashes[at : at + window_words]), set()).add(item)
-    return found
-
-
-def index_windows(windows: dict[tuple[int, ...], set[str | None]], counts: dict[int, int], window_words: int) -> WindowIndex:
-    """Order windows by their rarest word, given how often each word occurs in the documents."""
-    rows = []
-    for window, items in windows.items():
-        offset = min(range(len(window)), key=lambda at: (counts.get(window[at], 0), window[at], at))
-        rows.append((window[offset], offset, window, sorted(items, key=str)))
-    rows.sort(key=lambda row: (row[0], row[2]))
-    table = np.zeros((len(rows), window_words), np.uint64)
-    for row, (_, _, window, _) in enumerate(rows):
-        table[row, : len(window)] = window
-    tokens, starts = np.unique(np.array([row[0] for row in rows], np.uint64), return_index=True)
-    return WindowIndex(
-        tokens,
-        np.append(starts, len(rows)),
-        table,
-        np.array([len(row[2]) for row in rows], np.int64),
-        np.array([row[1] for row in rows], np.int64),
-        np.cumsum([0, *(len(row[3]) for row in rows)]),
-        [item for row in rows for item in row[3]],
-    )
-
-
 def _expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For ranges [start, end): the number of the range and the value, for each value in it."""
     sizes = ends - starts
@@ -77,6 +48,31 @@ def _expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return of, np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[of]
 
 
+def index_windows(items: list[str | None], words: np.ndarray, bounds: np.ndarray, ranks: np.ndarray, window_words: int) -> WindowIndex:
+    """Order windows by their rarest word.
+
+    ``words`` holds the word hashes of all items, item i's from ``bounds[i]`` to ``bounds[i + 1]``, and
+    ``ranks`` the place of each of them among all different words, rarest first.
+    """
+    sizes = np.diff(bounds)
+    item, start = _expand(bounds[:-1], bounds[:-1] + np.where(sizes > 0, np.maximum(sizes - window_words + 1, 1), 0))
+    grams = text_ngrams(words, bounds, window_words)[start]
+    order = np.argsort(grams, kind="stable")
+    item, start, grams = item[order].astype(np.int32), start[order], grams[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.zeros(0, np.int64)
+    last, start = np.append(first, len(grams))[1:], start[first]
+    length = np.minimum(sizes[item[first]], window_words).astype(np.int32)
+    rarest, offset = np.full(len(start), len(words), np.int64), np.zeros(len(start), np.int32)
+    for k in range(window_words):
+        rank = np.where(k < length, ranks[np.minimum(start + k, len(words) - 1)], len(words)) if len(start) else rarest
+        better = rank < rarest
+        rarest[better], offset[better] = rank[better], k
+    token = words[start + offset]
+    order = np.argsort(token, kind="stable")
+    tokens, ranges = np.unique(token[order], return_index=True)
+    return WindowIndex(tokens, np.append(ranges, len(order)), words, start[order], length[order], offset[order], first[order], last[order], item, items)
+
+
 def find_windows(hashes: np.ndarray, bounds: np.ndarray, index: WindowIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Occurrences of indexed windows in texts: text number, first word, window number."""
     none = np.zeros(0, np.int64)
@@ -92,14 +88,15 @@ def find_windows(hashes: np.ndarray, bounds: np.ndarray, index: WindowIndex) ->
         start, of = at[part][of] - index.offsets[window], text[part][of]
         fits = (start >= bounds[of]) & (start + index.lengths[window] <= bounds[of + 1])
         of, start, window = of[fits], start[fits], window[fits]
-        for k in range(index.words.shape[1]):
-            same = (k >= index.lengths[window]) | (hashes[np.minimum(start + k, len(hashes) - 1)] == index.words[window, k])
+        for k in range(index.lengths.max()):
+            theirs = index.words[np.minimum(index.starts[window] + k, len(index.words) - 1)]
+            same = (k >= index.lengths[window]) | (hashes[np.minimum(start + k, len(hashes) - 1)] == theirs)
             of, start, window = of[same], start[same], window[same]
         found.append((of, start, window))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (none, none, none)
 
 
-def word_counts(docs: DataFrame, words: np.ndarray, text: str) -> dict[int, int]:
+def word_counts(docs: DataFrame, words: np.ndarray, text: str) -> np.ndarray:
     """How often each of the given word hashes (sorted) occurs in all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,10 +108,12 @@ def word_counts(docs: DataFrame, words: np.ndarray, text: str) -> dict[int, int]
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["word", "n"])
 
+    found = np.zeros(len(words), np.int64)
     if not len(words):
-        return {}
-    counts = docs.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {int(words[row.word]): row.n for row in counts.collect()}
+        return found
+    counts = docs.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    found[counts.column("word").to_numpy()] = counts.column("n").to_numpy()
+    return found
 
 
 def _mark(docs: DataFrame, index: WindowIndex, text: str) -> DataFrame:
@@ -138,7 +137,8 @@ def _mark(docs: DataFrame, index: WindowIndex, text: str) -> DataFrame:
             sizes = np.bincount(owner, minlength=block.num_rows) * 2
             items = [set(x) for x in block.column("item_ids").to_pylist()]
             for of, window in set(zip(texts.tolist(), windows.tolist())):
-                items[of].update(i for i in index.items[index.item_ranges[window] : index.item_ranges[window + 1]] if i is not None)
+                names = (index.items[i] for i in index.item_numbers[index.item_starts[window] : index.item_ends[window]])
+                items[of].update(name for name in names if name is not None)
             made = {
                 "n_words": pa.array(np.diff(words.bounds), pa.int64()),
                 "hit_spans": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(flat, pa.int64())),
@@ -177,10 +177,13 @@ def mark_contamination(
     parts = -(-size // part_bytes) or 1
     for part in range(parts):
         own = benchmark if parts == 1 else benchmark.where(F.pmod(F.xxhash64(item, item_text), F.lit(parts)) == part)
-        rows = own.select(F.col(item).cast("string"), item_text).collect()
-        windows = benchmark_windows([tuple(row) for row in rows], window_words)
-        counts = word_counts(docs, np.unique(np.array([w for window in windows for w in window], np.uint64)), text)
-        marked = _mark(marked, index_windows(windows, counts, window_words), text)
+        rows = own.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).toArrow()
+        words = find_words(*text_buffer(rows.column("text").combine_chunks()))
+        different, place = np.unique(words.hashes, return_inverse=True)
+        ranks = np.empty(len(different), np.int64)
+        ranks[np.argsort(word_counts(docs, different, text), kind="stable")] = np.arange(len(different))
+        index = index_windows(rows.column("item").to_pylist(), words.hashes, words.bounds, ranks[place], window_words)
+        marked = _mark(marked, index, text)
         if parts > 1:
             marked = materialize(marked, "contamination")
     # Taking each bound minus the result so far leaves the sum of end - start.
