@@ -177,3 +177,11 @@ def test_preparation_runs_its_checks_and_saves_vectors(spark, prepared):
     assert vectors.drop("features").exceptAll(both).isEmpty() and vectors.count() == both.count()
     again = pricing.score(prepared.feature_model_path, both).select("features").distinct()
     assert again.exceptAll(vectors.select("features").distinct()).isEmpty()
+
+
+def test_forest_rows_remember_their_nodes_with_equal_trees(spark, prepared):
+    rows = pricing.training_rows(pricing.read_split(spark, prepared.train_path)).limit(500).coalesce(1)
+    encoded = Pipeline(stages=pricing.feature_stages("training", False)).fit(rows).transform(rows).cache()
+    forest = pricing.forest_regressor().setNumTrees(5)
+    assert forest.getCacheNodeIds()
+    assert forest.fit(encoded).toDebugString.split("\n")[1:] == forest.copy().setCacheNodeIds(False).fit(encoded).toDebugString.split("\n")[1:]
