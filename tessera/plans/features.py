@@ -15,7 +15,7 @@ from tessera.functions.sql_fragments import (
     sql_storey_avg,
 )
 from tessera.operators import profile as prof
-from tessera.operators.dedupe import distinct_rows
+from tessera.operators.dedupe import distinct_rows, distinct_stored_rows
 from tessera.operators.star import number_sales
 from tessera.sources.schemas import CLEAN_COLUMNS
 from tessera.sources.tables import read_table
@@ -45,7 +45,7 @@ def clean_table(raw: DataFrame) -> DataFrame:
     Copies are removed before the text columns are dropped, so two sales that
     differ only in dropped columns stay as two (possibly equal) clean rows.
     """
-    return derive_features(distinct_rows(raw))
+    return derive_features(distinct_stored_rows(raw))
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def dedupe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct raw sales numbered densely from 1 (reproducible across runs)."""
-    return number_sales(distinct_rows(_raw(spark, tables_dir)))
+    return number_sales(distinct_stored_rows(_raw(spark, tables_dir)))
 
 
 def sale_month_parts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import parsing as P
 from tessera.operators import profile as prof
-from tessera.operators.dedupe import distinct_rows, duplicate_count
+from tessera.operators.dedupe import distinct_stored_rows, duplicate_count
 from tessera.plans.evaluation import evaluate_regression
 from tessera.plans.features import CLEAN_FEATURES_SQL, DERIVED_FEATURES, clean_table
 from tessera.plans.profiling import OUTLIER_CHECK_COLUMNS
@@ -97,7 +97,7 @@ def split_column(cols: list[str], seed: int = SPLIT_SEED, train_fraction: float
 
 def clean_with_split(raw: DataFrame, seed: int = SPLIT_SEED, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """The clean feature table plus ``split``, hashed on the full distinct raw row."""
-    sales = distinct_rows(raw.select(*SALE_COLUMNS)).withColumn(
+    sales = distinct_stored_rows(raw.select(*SALE_COLUMNS)).withColumn(
         "split", split_column(SALE_COLUMNS, seed, train_fraction)
     )
     year = P.month_year("month")
