@@ -19,17 +19,12 @@ def _col(c: ColumnLike) -> Column:
 
 
 # A sale month is four digits, a hyphen and a one- or two-digit month number,
-# nothing else. It is checked with plain string functions rather than a
-# regular expression because it runs on every row.
+# nothing else.
+MONTH_PATTERN = r"^[0-9]{4}-[0-9]{1,2}\z"
 
 
 def _month_shape(month: ColumnLike) -> Column:
-    m = _col(month)
-    return (
-        F.length(m).isin(6, 7)
-        & (F.substring(m, 5, 1) == "-")
-        & (F.translate(m, "0123456789", "") == "-")
-    )
+    return _col(month).rlike(MONTH_PATTERN)
 
 
 def month_number(month: ColumnLike) -> Column:
@@ -53,6 +48,8 @@ def quarter_of(month_num: ColumnLike) -> Column:
 # Remaining lease text such as "61 years 04 months" (case-sensitive words).
 LEASE_YEARS_PATTERN = r"(\d+)\s*years?"
 LEASE_MONTHS_PATTERN = r"(\d+)\s*months?"
+# Almost all texts look like this: their numbers stand in fixed places, which is much faster than a search.
+USUAL_LEASE = r"^[0-9]{2} years( [0-9]{2} months?)?\z"
 
 
 def lease_years(text: ColumnLike) -> Column:
@@ -71,8 +68,10 @@ def lease_months_part(text: ColumnLike) -> Column:
 
 def remaining_lease_months(text: ColumnLike) -> Column:
     """Whole months of remaining lease, never NULL; 0 when the total is too large to hold."""
-    months = lease_years(text).cast("long") * 12 + lease_months_part(text)
-    return F.coalesce(months.try_cast("int"), F.lit(0))
+    t = _col(text)
+    usual = F.substring(t, 1, 2).try_cast("int") * 12 + F.coalesce(F.substring(t, 10, 2).try_cast("int"), F.lit(0))
+    months = lease_years(t).cast("long") * 12 + lease_months_part(t)
+    return F.coalesce(F.when(t.rlike(USUAL_LEASE), usual).otherwise(months.try_cast("int")), F.lit(0))
 
 
 def flat_age(transaction_year: ColumnLike, lease_commence_date: ColumnLike) -> Column:
@@ -81,6 +80,7 @@ def flat_age(transaction_year: ColumnLike, lease_commence_date: ColumnLike) -> C
 
 
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
+USUAL_STOREYS = r"^[0-9]{2} TO [0-9]{2}\z"
 
 
 def _int_or_null(text: Column) -> Column:
@@ -93,10 +93,12 @@ def storey_avg(storey_range: ColumnLike) -> Column:
     The text is split at each ``" TO "``; the first two pieces must read as
     integers. Anything else (a bare number, lower-case ``to``) gives NULL.
     """
-    parts = F.split(_col(storey_range), " TO ", -1)
+    s = _col(storey_range)
+    usual = (F.substring(s, 1, 2).try_cast("double") + F.substring(s, 7, 2).try_cast("int")) / 2
+    parts = F.split(s, " TO ", -1)
     lower = _int_or_null(F.get(parts, 0))
     upper = _int_or_null(F.get(parts, 1))
-    return (lower.cast("double") + upper) / 2
+    return F.when(s.rlike(USUAL_STOREYS), usual).otherwise((lower.cast("double") + upper) / 2)
 
 
 def price_per_sqm(price: ColumnLike, area: ColumnLike) -> Column:

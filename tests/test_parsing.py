@@ -55,3 +55,13 @@ def test_utc_month_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert str(got) == "2024-07-01"
+
+
+def test_usual_and_unusual_texts_are_read_alike(spark):
+    leases = {"61 years 04 months": 736, "62 years 01 month": 745, "70 years": 840, "61 years 4 months": 736, "61 years\n": 732,
+              " 61 years 04 months": 736, "61 years 04 months ": 736, "100 years": 1200, "5 months": 5, "61": 0, None: 0}
+    storeys = {"10 TO 12": 11.0, "10 TO 12\n": 11.0, "1 TO 3": 2.0, "10 TO 12 TO 20": 11.0, "10 to 12": None, "10": None, None: None}
+    months = {"2019-07": 7, "2019-7": 7, "2019-07\n": None, "2019-13": None, "2019/07": None, "219-07": None, None: None}
+    for texts, read in ((leases, P.remaining_lease_months), (storeys, P.storey_avg), (months, P.month_number)):
+        table = spark.createDataFrame([(t,) for t in texts], "t string")
+        assert {r.t: r.v for r in table.select("t", read("t").alias("v")).collect()} == texts
