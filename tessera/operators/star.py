@@ -64,19 +64,42 @@ def number_sales(sales: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     )
 
 
-def attach_ids(numbered_sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Replace members by dimension ids (NULL-safe on every member column)."""
-    fact = numbered_sales
-    for name, (id_col, cols) in DIMENSIONS.items():
-        fact = null_safe_join(fact, dims[name].select(id_col, *cols), cols, "left")
-    return fact.select(*FACT_COLUMNS)
+# Dimensions of at most so many members (some 60 MB) are broadcast once their size is known.
+BROADCAST_MEMBERS = 500_000
+
+
+def attach_ids(sales: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int] | None = None) -> DataFrame:
+    """Replace members by dimension ids (NULL-safe on every member column).
+
+    ``sizes`` are the dimensions' row counts, if known. The location, which has
+    most members, comes last: when it is too large to broadcast, the sales are
+    shuffled for it with short ids in place of all other texts.
+    """
+    fact = sales
+    for name in ["time", "lease", "flat", "location"]:
+        id_col, cols = DIMENSIONS[name]
+        members = dims[name].select(id_col, *cols)
+        if sizes and sizes[name] <= BROADCAST_MEMBERS:
+            members = F.broadcast(members)
+        fact = null_safe_join(fact, members, cols, "left")
+    return fact.select(*[c for c in FACT_COLUMNS if c in fact.columns])
+
+
+def build_fact(
+    sales: DataFrame, dims: dict[str, DataFrame], buckets: int = DEFAULT_BUCKETS, sizes: dict[str, int] | None = None
+) -> DataFrame:
+    """The fact of distinct sales with ``transaction_id`` dense from 1 (reproducible).
+
+    Member ids and price tell sales apart as well as their texts do, so only these
+    short rows are shuffled and sorted for the numbering.
+    """
+    return dense_ids(attach_ids(sales, dims, sizes), "transaction_id", FACT_COLUMNS[1:], buckets).select(*FACT_COLUMNS)
 
 
 def build_star(sales: DataFrame, buckets: int = DEFAULT_BUCKETS) -> dict[str, DataFrame]:
     """The five star tables from distinct sales: resale, location, flat, lease, time."""
     dims = {name: build_dimension(sales, name, buckets) for name in DIMENSIONS}
-    fact = attach_ids(number_sales(sales, buckets), dims)
-    return {"resale": fact, **dims}
+    return {"resale": build_fact(sales, dims, buckets), **dims}
 
 
 def sales_from_star(star: dict[str, DataFrame], keep_id: bool = False) -> DataFrame:

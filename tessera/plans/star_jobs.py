@@ -7,13 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.dedupe import distinct_rows
+from tessera.operators.dedupe import distinct_rows, distinct_stored_rows
 from tessera.operators.star import (
     DIMENSIONS,
     FACT_COLUMNS,
-    attach_ids,
     build_dimension,
-    number_sales,
+    build_fact,
     round_trip_check,
 )
 from tessera.plans import reports as R
@@ -97,7 +96,7 @@ def write_star(spark: SparkSession, raw: DataFrame, star_dir: str) -> dict[str,
     written, so the stored ids are the ones the fact references. Earlier
     output in ``star_dir`` is replaced. Returns the row count of each table.
     """
-    sales = materialize(distinct_rows(raw.select(*SALE_COLUMNS)), "star-sales")
+    sales = materialize(distinct_stored_rows(raw.select(*SALE_COLUMNS)), "star-sales")
     # Each table is staged as Parquet once, then written as CSV from the
     # staged copy: the fact's range-partitioned write samples its input
     # first, and the fact joins the dimensions, so neither recomputes the
@@ -106,9 +105,10 @@ def write_star(spark: SparkSession, raw: DataFrame, star_dir: str) -> dict[str,
     for name in DIMENSIONS:
         dims[name] = materialize(build_dimension(sales, name), f"star-{name}")
         write_star_table(dims[name], f"{star_dir}/{name}")
-    fact = materialize(attach_ids(number_sales(sales), dims), "star-resale")
+    sizes = {name: df.count() for name, df in dims.items()}
+    fact = materialize(build_fact(sales, dims, sizes=sizes), "star-resale")
     write_star_table(fact, f"{star_dir}/resale")
-    counts = {name: df.count() for name, df in {"resale": fact, **dims}.items()}
+    counts = {"resale": fact.count(), **sizes}
     reset_merge_state(spark, star_dir, counts["resale"])
     return counts
 
@@ -136,7 +136,7 @@ def star_round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     star_dir = fresh_dir(spark, "star")
     raw = read_table(spark, tables_dir, "resale_raw")
     write_star(spark, raw, star_dir)
-    return round_trip_check(distinct_rows(raw), read_star(spark, star_dir))
+    return round_trip_check(distinct_stored_rows(raw), read_star(spark, star_dir))
 
 
 PREVIEW_ROWS = 50

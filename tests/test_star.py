@@ -6,8 +6,9 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from sales import sale, sales_table
 from tessera.operators.numbering import dense_ids
-from tessera.operators.star import DIMENSIONS, build_star, round_trip_check, sales_from_star
+from tessera.operators.star import DIMENSIONS, build_dimension, build_fact, build_star, round_trip_check, sales_from_star
 from tessera.plans import star_feed, star_jobs
 from tessera.sources.schemas import RESALE_FEED, RESALE_RAW, SALE_COLUMNS
 
@@ -223,3 +224,13 @@ def test_report_suite_over_the_star_matches_the_direct_reports(spark, sf0001):
                  "town_market_share", "storey_premium", "price_outliers", "area_extent"):
         assert len(suite[name]) == getattr(market, name)(spark, sf0001).count(), name
     assert suite["priciest_towns"] == [r.asDict() for r in market.priciest_towns(spark, sf0001).collect()]
+
+
+def test_fact_ids_are_dense_and_lead_back_to_the_sales(spark):
+    rows = [sale(block=str(i % 7), resale_price=float(i), town=None if i % 5 == 0 else "ELMSTEAD") for i in range(60)]
+    sales = sales_table(spark, rows)
+    dims = {name: build_dimension(sales, name) for name in DIMENSIONS}
+    for sizes in (None, {name: df.count() for name, df in dims.items()}):
+        fact = build_fact(sales, dims, sizes=sizes)
+        assert sorted(r.transaction_id for r in fact.collect()) == list(range(1, 61))
+        assert sales_from_star({"resale": fact, **dims}).exceptAll(sales).isEmpty()
