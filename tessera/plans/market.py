@@ -19,6 +19,7 @@ from tessera.functions.sql_fragments import (
     sql_quarter,
     sql_round2,
 )
+from tessera.operators.dedupe import distinct_stored_rows
 from tessera.operators.star import number_sales
 from tessera.plans import reports as R
 from tessera.session import materialize
@@ -66,7 +67,7 @@ flat_type_price_per_sqm_trend = _job(R.flat_type_price_per_sqm_trend)
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales more than 2.5 sample standard deviations above their town-and-type mean."""
     # Statistics and outliers both read the numbered sales.
-    return R.price_outliers(materialize(number_sales(raw_sales(spark, tables_dir)), "numbered-sales"))
+    return R.price_outliers(materialize(number_sales(distinct_stored_rows(read_table(spark, tables_dir, "resale_raw"))), "numbered-sales"))
 
 
 # ---------------------------------------------------------------------------
