@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tessera.functions.spelling import lower_text, month_text, upper_text
-from tessera.operators.dedupe import distinct_rows
-from tessera.session import fresh_dir
+from tessera.operators.dedupe import distinct_stored_rows
+from tessera.session import fresh_dir, materialize
 from tessera.sources.schemas import RESALE_RAW, SALE_FIELDS
 from tessera.sources.tables import read_table
 
@@ -29,9 +29,10 @@ def standardise_sales(raw: DataFrame) -> DataFrame:
     White space is single and never at an end, months are ``yyyy-MM`` (NULL if
     they can't be read), remaining leases are in lower case and all other text is
     in upper case; text without content is NULL. Rows then equal, NULL equal to
-    NULL, are one sale. Doing it again changes nothing.
+    NULL, are one sale. Doing it again changes nothing. The respelled sales are
+    written once, so that copies can be found by their hashes.
     """
-    return distinct_rows(unify_spelling(raw))
+    return distinct_stored_rows(materialize(unify_spelling(raw), "respelled-sales"))
 
 
 def write_standardised(raw: DataFrame, path: str) -> DataFrame:

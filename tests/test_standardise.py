@@ -28,3 +28,11 @@ def test_matches_sql_and_changes_nothing_the_second_time(spark, data_root, scrat
     assert_matches_sql(once, f"{data_root}/{tables}", standardise.SALES_STANDARDISE_SQL)
     twice = standardise.write_standardised(once, f"{scratch}/again")
     assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+
+
+def test_respelled_sales_without_copies_are_not_grouped_in_full(spark):
+    rows = sales_table(spark, [sale(block=str(i)) for i in range(50)] + [sale(town=" elmstead")])
+    found = standardise.standardise_sales(rows)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "getbit" in plan
+    assert found.count() == 50
