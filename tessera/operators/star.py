@@ -10,13 +10,14 @@ a larger one is joined by shuffle with skew splitting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import parsing as P
 from tessera.operators.joins import null_safe_join
 from tessera.operators.numbering import DEFAULT_BUCKETS, dense_ids
-from tessera.sources.schemas import SALE_COLUMNS
+from tessera.session import materialize
+from tessera.sources.schemas import SALE_COLUMNS, SALE_FIELDS
 
 # Dimension name -> (id column, member columns).
 DIMENSIONS = {
@@ -111,20 +112,63 @@ def sales_from_star(star: dict[str, DataFrame], keep_id: bool = False) -> DataFr
     return joined.select(*cols)
 
 
+# Sales are compared in so many parts, whose sums are small enough to shuffle from every task.
+CHECK_PARTS = 1 << 16
+
+
+def sale_hash(seed: int) -> Column:
+    """A hash of a whole sale that is the same for sales that grouping takes for equal."""
+    # Hashes skip NULLs, so their places are hashed too; adding 0.0 makes -0.0 hash like 0.0.
+    values = [F.col(f.name) + F.lit(0.0) if f.dataType.typeName() == "double" else F.col(f.name) for f in SALE_FIELDS]
+    return F.xxhash64(F.lit(seed), *values, *[F.col(c).isNull() for c in SALE_COLUMNS])
+
+
+def sale_part() -> Column:
+    """The part in which a sale is compared."""
+    return sale_hash(1).bitwiseAND(F.lit(CHECK_PARTS - 1))
+
+
+def compare_parts(both: DataFrame) -> DataFrame:
+    """For each part of the sales of both sides: its original sales, and whether the rebuilt ones are the same.
+
+    A part is alike if both sides have as many sales and all their 128-bit hashes
+    cancel out. Copies among the rebuilt sales are noticed by the numbers, since
+    the original ones are distinct.
+    """
+    hashed = both.select("_side", sale_part().alias("_part"), sale_hash(1).alias("_first"), sale_hash(2).alias("_second"))
+    return hashed.groupBy("_part").agg(
+        F.count_if(F.col("_side") == 0).alias("_sales"),
+        (
+            (F.count_if(F.col("_side") == 0) == F.count_if(F.col("_side") == 1))
+            & (F.bit_xor("_first") == 0)
+            & (F.bit_xor("_second") == 0)
+        ).alias("_alike"),
+    )
+
+
 def round_trip_check(sales: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
     """Compare the star joined back together with the distinct sales.
 
-    Both sides are tagged, unioned and grouped on the full row, so NULL
-    members compare equal without a NULL-safe outer join, in one shuffle.
+    Both sides are tagged, unioned and first compared part by part through
+    hashes, which shuffles a few numbers instead of all sales. Only parts that
+    differ are grouped on the full row, where NULL members compare equal.
     """
     rebuilt = sales_from_star(star).withColumn("_side", F.lit(1))
-    original = sales.select(*SALE_COLUMNS).withColumn("_side", F.lit(0))
-    per_row = original.unionByName(rebuilt).groupBy(*SALE_COLUMNS).agg(
+    both = sales.select(*SALE_COLUMNS).withColumn("_side", F.lit(0)).unionByName(rebuilt)
+    parts = materialize(compare_parts(both), "compared-parts")
+    alike = parts.where("_alike").agg(F.coalesce(F.sum("_sales"), F.lit(0))).first()[0]
+    differing = parts.where("NOT _alike").select("_part")
+    if differing.isEmpty():
+        suspects = both.limit(0)
+    else:
+        suspects = both.withColumn("_part", sale_part()).join(F.broadcast(differing), "_part", "left_semi")
+    per_row = suspects.groupBy(*SALE_COLUMNS).agg(
         F.count_if(F.col("_side") == 0).alias("_s"), F.count_if(F.col("_side") == 1).alias("_r")
     )
+    in_both = F.coalesce(F.sum(F.when((F.col("_s") > 0) & (F.col("_r") > 0), 1)), F.lit(0))
     totals = per_row.agg(
-        F.coalesce(F.sum("_s"), F.lit(0)).cast("long").alias("distinct_sales"),
-        F.coalesce(F.sum(F.when((F.col("_s") > 0) & (F.col("_r") > 0), 1)), F.lit(0)).cast("long").alias("matched"),
+        (F.coalesce(F.sum("_s"), F.lit(0)) + F.lit(alike)).cast("long").alias("distinct_sales"),
+        (in_both + F.lit(alike)).cast("long").alias("matched"),
         F.coalesce(F.sum(F.when((F.col("_s") > 0) & (F.col("_r") == 0), 1)), F.lit(0)).cast("long").alias("missing"),
         F.coalesce(F.sum(F.when(F.col("_s") == 0, F.col("_r"))), F.lit(0)).cast("long").alias("extra"),
     )

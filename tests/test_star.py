@@ -234,3 +234,22 @@ def test_fact_ids_are_dense_and_lead_back_to_the_sales(spark):
         fact = build_fact(sales, dims, sizes=sizes)
         assert sorted(r.transaction_id for r in fact.collect()) == list(range(1, 61))
         assert sales_from_star({"resale": fact, **dims}).exceptAll(sales).isEmpty()
+
+
+def test_a_right_star_is_checked_without_grouping_whole_sales(spark):
+    sales = sales_table(spark, [sale(block=str(i)) for i in range(50)])
+    check = round_trip_check(sales, build_star(sales))
+    assert "LocalRelation <empty>" in check._jdf.queryExecution().optimizedPlan().toString()
+    assert check.first().asDict() == {"distinct_sales": 50, "fact_rows": 50, "matched": 50, "missing": 0, "extra": 0, "ok": True}
+
+
+def test_wrong_stars_are_told_sale_by_sale(spark):
+    rows = [sale(block=str(i), resale_price=-0.0) for i in range(40)] + [sale(town=None, flat_type="X"), sale(floor_area_sqm=float("nan"))]
+    sales = sales_table(spark, rows)
+    swapped = sales_table(spark, [*rows[:40], sale(town="X", flat_type=None), rows[41]])
+    check = round_trip_check(sales, build_star(swapped)).first()
+    assert (check.distinct_sales, check.matched, check.missing, check.extra, check.ok) == (42, 41, 1, 1, False)
+    star = build_star(sales)
+    doubled = star | {"resale": star["resale"].where("transaction_id > 2").unionAll(star["resale"].where("transaction_id IN (3, 4)"))}
+    check = round_trip_check(sales, doubled).first()
+    assert (check.fact_rows, check.matched, check.missing, check.ok) == (42, 40, 2, False)
