@@ -25,16 +25,18 @@ STAR_TABLES = ["resale", "location", "flat", "lease", "time"]
 # The fact is stored in one folder per time member (sale month), so a merge of
 # recent deliveries reads and rewrites only the months it touches.
 FACT_PARTITION = "time_id"
+# The fact is by far the largest table, and its numbers shrink to less than half.
+FACT_WRITE = CSV_EXACT_WRITE | {"compression": "gzip"}
 
 
 def write_star_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write one star table as headed CSV; the fact is partitioned by sale month."""
+    """Write one star table as headed CSV; the fact is compressed and partitioned by sale month."""
     if "transaction_id" in df.columns:
         # Range-partitioning on (month, id) gives each task a contiguous slice,
         # so a task writes to few month folders and a big month is split across
         # tasks instead of landing in one.
         df.repartitionByRange(FACT_PARTITION, "transaction_id").write.mode(mode).options(
-            **CSV_EXACT_WRITE
+            **FACT_WRITE
         ).partitionBy(FACT_PARTITION).csv(path)
     else:
         df.write.mode(mode).options(**CSV_EXACT_WRITE).csv(path)
@@ -47,7 +49,7 @@ def overwrite_fact_months(df: DataFrame, path: str) -> None:
         .repartitionByRange(FACT_PARTITION, "transaction_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_EXACT_WRITE)
+        .options(**FACT_WRITE)
         .partitionBy(FACT_PARTITION)
         .csv(path)
     )
@@ -97,18 +99,16 @@ def write_star(spark: SparkSession, raw: DataFrame, star_dir: str) -> dict[str,
     output in ``star_dir`` is replaced. Returns the row count of each table.
     """
     sales = materialize(distinct_stored_rows(raw.select(*SALE_COLUMNS)), "star-sales")
-    # Each table is staged as Parquet once, then written as CSV from the
-    # staged copy: the fact's range-partitioned write samples its input
-    # first, and the fact joins the dimensions, so neither recomputes the
-    # numbering. The stage and the CSV hold the same rows.
+    # Each dimension is staged as Parquet once, then written as CSV from the
+    # staged copy, since the fact joins it too. The fact's range-partitioned
+    # write samples its input first; both passes read the numbering's shuffle.
     dims = {}
     for name in DIMENSIONS:
         dims[name] = materialize(build_dimension(sales, name), f"star-{name}")
         write_star_table(dims[name], f"{star_dir}/{name}")
     sizes = {name: df.count() for name, df in dims.items()}
-    fact = materialize(build_fact(sales, dims, sizes=sizes), "star-resale")
-    write_star_table(fact, f"{star_dir}/resale")
-    counts = {"resale": fact.count(), **sizes}
+    write_star_table(build_fact(sales, dims, sizes=sizes), f"{star_dir}/resale")
+    counts = {"resale": sales.count(), **sizes}
     reset_merge_state(spark, star_dir, counts["resale"])
     return counts
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import shutil
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -253,3 +254,10 @@ def test_wrong_stars_are_told_sale_by_sale(spark):
     doubled = star | {"resale": star["resale"].where("transaction_id > 2").unionAll(star["resale"].where("transaction_id IN (3, 4)"))}
     check = round_trip_check(sales, doubled).first()
     assert (check.fact_rows, check.matched, check.missing, check.ok) == (42, 40, 2, False)
+
+
+def test_the_written_fact_is_compressed(spark, scratch):
+    star_jobs.write_star(spark, sales_table(spark, [sale(), sale(month="2021-02")]), scratch)
+    names = [path.name for path in Path(scratch, "resale").glob("time_id=*/part-*")]
+    assert len(names) == 2 and all(name.endswith(".csv.gz") for name in names)
+    assert star_jobs.read_star(spark, scratch)["resale"].count() == 2
