@@ -20,6 +20,11 @@ def test_each_column_is_dealt_out_once(spark):
     assert abs(dealt.a.corr(dealt.b)) < 0.2  # not merely moved to a neighbour in the data
 
 
+def test_shuffled_rows_are_spread_over_all_cores(spark):
+    shuffled = price_drivers.shuffle_each(spark.range(500).withColumnRenamed("id", "a"), ["a"])
+    assert shuffled.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_drivers_of_a_saved_model(spark, sf0001, scratch):
     rows = pricing.training_rows_load(spark, sf0001).withColumn("transaction_month", F.lit(5.0))
     pricing.training_pipeline(pricing.linear_regressor(), True).fit(rows).save(f"{scratch}/model")
