@@ -13,11 +13,11 @@ from tessera.plans.pricing import (
     REQUIRED_COLUMNS,
     SPLIT_SEED,
     TRAINING_NUMERIC,
+    fit_price_model,
     linear_regressor,
     prepare_splits,
     read_split,
     score,
-    training_pipeline,
     training_rows,
 )
 from tessera.session import fresh_dir, materialize
@@ -40,7 +40,7 @@ def held_out_errors(train: DataFrame, folds: int = FOLDS) -> DataFrame:
         fitting, held_out = parted.where(F.col("fold") != i), parted.where(F.col("fold") == i)
         if fitting.isEmpty():
             continue
-        part = training_pipeline(linear_regressor(), scale_features=True).fit(fitting).transform(held_out)
+        part = fit_price_model(linear_regressor(), fitting, scale_features=True).transform(held_out)
         part = part.select("prediction", (F.col(LABEL) - F.col("prediction")).alias("error"))
         predicted = part if predicted is None else predicted.unionByName(part)
     if predicted is None:
@@ -74,7 +74,7 @@ def range_stages(errors: DataFrame, coverage: float = COVERAGE, bands: int = BAN
 def fit_price_range(train: DataFrame) -> PipelineModel:
     """Encoders, the ridge price model and its ranges, learned from model input rows and saved as one."""
     stages = range_stages(held_out_errors(train))
-    model = training_pipeline(linear_regressor(), scale_features=True).fit(train)
+    model = fit_price_model(linear_regressor(), train, scale_features=True)
     return PipelineModel([*model.stages, *stages])
 
 
