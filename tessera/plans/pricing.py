@@ -63,6 +63,8 @@ REQUIRED_COLUMNS = CATEGORICAL + TRAINING_NUMERIC + [LABEL]
 
 SPLIT_SEED = 42
 TRAIN_FRACTION = 0.8
+# The splits hold the clean sales once more, as text that shrinks to about a quarter at the fastest level.
+SPLIT_WRITE = CSV_EXACT_WRITE | {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 TREES = (RandomForestRegressor, GBTRegressor)
 # A forest keeps almost a kilobyte for each of its rows.
@@ -256,7 +258,7 @@ def prepare_splits(
     features_dir: str | None = None,
     run_checks: bool = True,
 ) -> PreparedSplits:
-    """Clean, check, split and write train and test as headed CSV (overwriting).
+    """Clean, check, split and write train and test as compressed headed CSV (overwriting).
 
     Checks before cleaning: duplicates, NULLs and the five-number summary of
     price, area and lease year. After cleaning: NULLs and an approximate range
@@ -276,7 +278,7 @@ def prepare_splits(
     split = clean_with_split(raw, seed, train_fraction)
     # One pass writes both splits: out_dir/split=train and out_dir/split=test.
     split.select(*CLEAN_COLUMNS, "split").write.mode("overwrite").partitionBy("split").options(
-        **CSV_EXACT_WRITE
+        **SPLIT_WRITE
     ).csv(out_dir)
     train_path, test_path = f"{out_dir}/split=train", f"{out_dir}/split=test"
     for path in (train_path, test_path):

@@ -209,3 +209,8 @@ def test_batch_scoring_cleans_the_sales_once(spark, sf0001, monkeypatch):
     rows = scored.drop("prediction")
     assert rows.exceptAll(expected).isEmpty() and expected.exceptAll(rows).isEmpty()
     assert scored.where("prediction IS NULL OR isnan(prediction)").isEmpty()
+
+
+def test_splits_are_written_compressed(spark, prepared):
+    files = [f for path in (prepared.train_path, prepared.test_path) for f in spark.read.text(path).inputFiles()]
+    assert files and all(f.endswith(".csv.gz") for f in files)
