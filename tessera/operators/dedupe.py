@@ -59,6 +59,13 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     )
 
 
+def stored_duplicate_count(df: DataFrame) -> DataFrame:
+    """``duplicate_count`` of a table that gives the same rows whenever it is read, by short hashes."""
+    rows = df.agg(F.count(F.lit(1)).alias("total_rows"))
+    distinct = distinct_stored_rows(df).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    return rows.crossJoin(distinct).withColumn("duplicate_rows", F.col("total_rows") - F.col("distinct_rows"))
+
+
 def duplicate_examples(df: DataFrame, copies: int = 2) -> DataFrame:
     """``copies`` copies of every row value that occurs more than once."""
     cols = df.columns

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import parsing as P
 from tessera.operators import profile as prof
-from tessera.operators.dedupe import distinct_stored_rows, duplicate_count
+from tessera.operators.dedupe import distinct_stored_rows, stored_duplicate_count
 from tessera.plans.evaluation import evaluate_regression
 from tessera.plans.features import CLEAN_FEATURES_SQL, DERIVED_FEATURES, clean_table
 from tessera.plans.profiling import OUTLIER_CHECK_COLUMNS
@@ -272,7 +272,7 @@ def prepare_splits(
     """
     checks = {}
     if run_checks:
-        checks["duplicates_before"] = duplicate_count(raw).collect()
+        checks["duplicates_before"] = stored_duplicate_count(raw).collect()
         checks["nulls_before"] = prof.null_counts(raw).collect()
         checks["five_numbers_before"] = prof.five_number_summary(raw, OUTLIER_CHECK_COLUMNS).collect()
     split = clean_with_split(raw, seed, train_fraction)
@@ -284,18 +284,20 @@ def prepare_splits(
     for path in (train_path, test_path):
         if read_if_present(spark.read.text, path) is None:  # no row fell into this split
             spark.createDataFrame([], CLEAN).write.options(**CSV_EXACT_WRITE).csv(path)
-    train = read_split(spark, train_path)
+    prepared = PreparedSplits(train_path, test_path, checks)
+    if not (run_checks or features_dir):
+        return prepared
+    # The written text is parsed once for all that follows.
+    both = materialize(read_both_splits(spark, prepared), "prepared-rows")
     if run_checks:
-        both = train.unionByName(read_split(spark, test_path))
-        checks["nulls_after"] = prof.null_counts(both).collect()
+        checks["nulls_after"] = prof.null_counts(both.drop("split")).collect()
         checks["ranges_after"] = prof.approx_five_number_summary(both, DERIVED_FEATURES).collect()
-    prepared = PreparedSplits(train_path, test_path, checks)
-    complete = train.na.drop(subset=CATEGORICAL + PREPARATION_NUMERIC)
+    complete = both.where("split = 'train'").drop("split").na.drop(subset=CATEGORICAL + PREPARATION_NUMERIC)
     if features_dir and not complete.isEmpty():
         prepared.feature_model_path, prepared.vectors_path = f"{features_dir}/model", f"{features_dir}/vectors"
         model = Pipeline(stages=feature_stages("preparation")).fit(complete)
         model.write().overwrite().save(prepared.feature_model_path)
-        vectors = model.transform(read_both_splits(spark, prepared)).select(*CLEAN_COLUMNS, "split", "features")
+        vectors = model.transform(both).select(*CLEAN_COLUMNS, "split", "features")
         vectors.write.mode("overwrite").partitionBy("split").parquet(prepared.vectors_path)
     return prepared
 

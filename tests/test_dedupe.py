@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tessera.operators.dedupe import distinct_rows, distinct_stored_rows
+from tessera.operators.dedupe import distinct_rows, distinct_stored_rows, duplicate_count, stored_duplicate_count
 
 
 def test_each_stored_row_stays_once(spark):
@@ -22,3 +22,9 @@ def test_rows_without_copies_are_not_grouped_in_full(spark):
     plan = distinct_stored_rows(table)._jdf.queryExecution().optimizedPlan().toString()
     unmarked = plan.split("Aggregate [id", 1)[0]
     assert "Union" in unmarked and "getbit" in unmarked
+
+
+def test_copies_are_counted_alike_by_hashes(spark):
+    rows = [(0.0, "a"), (-0.0, "a"), (None, None), (None, None), (1.0, None)]
+    for table in (spark.createDataFrame(rows, "x double, y string"), spark.createDataFrame([], "x double, y string")):
+        assert stored_duplicate_count(table).collect() == duplicate_count(table).collect()

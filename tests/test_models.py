@@ -214,3 +214,13 @@ def test_batch_scoring_cleans_the_sales_once(spark, sf0001, monkeypatch):
 def test_splits_are_written_compressed(spark, prepared):
     files = [f for path in (prepared.train_path, prepared.test_path) for f in spark.read.text(path).inputFiles()]
     assert files and all(f.endswith(".csv.gz") for f in files)
+
+
+def test_preparation_parses_each_written_split_once(spark, sf0001, scratch, monkeypatch):
+    parsed = []
+    real = pricing.read_split
+    monkeypatch.setattr(pricing, "read_split", lambda spark, path: parsed.append(path) or real(spark, path))
+    prepared = pricing.prepare_splits(
+        spark, read_table(spark, sf0001, "resale_raw"), f"{scratch}/data", features_dir=f"{scratch}/features"
+    )
+    assert sorted(parsed) == [prepared.test_path, prepared.train_path]
