@@ -86,15 +86,23 @@ def attach_ids(sales: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, in
     return fact.select(*[c for c in FACT_COLUMNS if c in fact.columns])
 
 
+def months_apart(sizes: dict[str, int], buckets: int = DEFAULT_BUCKETS) -> bool:
+    """Whether the sale months are few enough to number the sales month by month."""
+    return sizes["time"] <= buckets
+
+
 def build_fact(
     sales: DataFrame, dims: dict[str, DataFrame], buckets: int = DEFAULT_BUCKETS, sizes: dict[str, int] | None = None
 ) -> DataFrame:
     """The fact of distinct sales with ``transaction_id`` dense from 1 (reproducible).
 
     Member ids and price tell sales apart as well as their texts do, so only these
-    short rows are shuffled and sorted for the numbering.
+    short rows are shuffled and sorted for the numbering. With ``months_apart``, ids
+    rise with ``time_id``, and each task has a range of the sale months.
     """
-    return dense_ids(attach_ids(sales, dims, sizes), "transaction_id", FACT_COLUMNS[1:], buckets).select(*FACT_COLUMNS)
+    along = ("time_id", sizes["time"]) if sizes and months_apart(sizes, buckets) else None
+    numbered = dense_ids(attach_ids(sales, dims, sizes), "transaction_id", FACT_COLUMNS[1:], buckets, along=along)
+    return numbered.select(*FACT_COLUMNS)
 
 
 def build_star(sales: DataFrame, buckets: int = DEFAULT_BUCKETS) -> dict[str, DataFrame]:

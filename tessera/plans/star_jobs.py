@@ -13,6 +13,7 @@ from tessera.operators.star import (
     FACT_COLUMNS,
     build_dimension,
     build_fact,
+    months_apart,
     round_trip_check,
 )
 from tessera.plans import reports as R
@@ -25,21 +26,23 @@ STAR_TABLES = ["resale", "location", "flat", "lease", "time"]
 # The fact is stored in one folder per time member (sale month), so a merge of
 # recent deliveries reads and rewrites only the months it touches.
 FACT_PARTITION = "time_id"
-# The fact is by far the largest table, and its numbers shrink to less than half.
-FACT_WRITE = CSV_EXACT_WRITE | {"compression": "gzip"}
+# Numbers shrink to less than half, and the texts of members to a quarter.
+STAR_WRITE = CSV_EXACT_WRITE | {"compression": "gzip"}
 
 
-def write_star_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write one star table as headed CSV; the fact is compressed and partitioned by sale month."""
+def write_star_table(df: DataFrame, path: str, mode: str = "overwrite", by_month: bool = False) -> None:
+    """Write one star table as compressed headed CSV; the fact is partitioned by sale month.
+
+    ``by_month`` says that each task already has few of the fact's months.
+    """
     if "transaction_id" in df.columns:
         # Range-partitioning on (month, id) gives each task a contiguous slice,
         # so a task writes to few month folders and a big month is split across
         # tasks instead of landing in one.
-        df.repartitionByRange(FACT_PARTITION, "transaction_id").write.mode(mode).options(
-            **FACT_WRITE
-        ).partitionBy(FACT_PARTITION).csv(path)
+        rows = df if by_month else df.repartitionByRange(FACT_PARTITION, "transaction_id")
+        rows.write.mode(mode).options(**STAR_WRITE).partitionBy(FACT_PARTITION).csv(path)
     else:
-        df.write.mode(mode).options(**CSV_EXACT_WRITE).csv(path)
+        df.write.mode(mode).options(**STAR_WRITE).csv(path)
 
 
 def overwrite_fact_months(df: DataFrame, path: str) -> None:
@@ -49,7 +52,7 @@ def overwrite_fact_months(df: DataFrame, path: str) -> None:
         .repartitionByRange(FACT_PARTITION, "transaction_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**FACT_WRITE)
+        .options(**STAR_WRITE)
         .partitionBy(FACT_PARTITION)
         .csv(path)
     )
@@ -100,14 +103,14 @@ def write_star(spark: SparkSession, raw: DataFrame, star_dir: str) -> dict[str,
     """
     sales = materialize(distinct_stored_rows(raw.select(*SALE_COLUMNS)), "star-sales")
     # Each dimension is staged as Parquet once, then written as CSV from the
-    # staged copy, since the fact joins it too. The fact's range-partitioned
-    # write samples its input first; both passes read the numbering's shuffle.
+    # staged copy, since the fact joins it too. The fact's numbering already
+    # gives each task a range of months, so its rows are shuffled once.
     dims = {}
     for name in DIMENSIONS:
         dims[name] = materialize(build_dimension(sales, name), f"star-{name}")
         write_star_table(dims[name], f"{star_dir}/{name}")
     sizes = {name: df.count() for name, df in dims.items()}
-    write_star_table(build_fact(sales, dims, sizes=sizes), f"{star_dir}/resale")
+    write_star_table(build_fact(sales, dims, sizes=sizes), f"{star_dir}/resale", by_month=months_apart(sizes))
     counts = {"resale": sales.count(), **sizes}
     reset_merge_state(spark, star_dir, counts["resale"])
     return counts

@@ -67,6 +67,23 @@ def test_written_star_round_trips_text_exactly(spark, scratch):
     assert check.ok, check
 
 
+def test_sales_are_numbered_month_by_month(spark, scratch):
+    raw = sales_table(spark, [sale(month=f"2020-{i % 5 + 1:02d}", block=str(i)) for i in range(300)])
+    star_jobs.write_star(spark, raw, f"{scratch}/star")
+    fact = star_jobs.read_star(spark, f"{scratch}/star")["resale"]
+    months = [r.time_id for r in fact.orderBy("transaction_id").collect()]
+    assert months == sorted(months) and len(set(months)) == 5
+    assert sorted(r.transaction_id for r in fact.collect()) == list(range(1, 301))
+
+
+def test_ids_along_a_column_are_dense_and_rise_with_it(spark):
+    rows = spark.range(100).select((F.col("id") % 40 + 1).alias("month"), "id")
+    for months, buckets in ((40, 64), (40, 1024)):
+        ids = dense_ids(rows, "rid", buckets=buckets, along=("month", months)).orderBy("rid").collect()
+        assert [r.rid for r in ids] == list(range(1, 101))
+        assert [r.month for r in ids] == sorted(r.month for r in ids)
+
+
 def _key(row):
     return tuple("NaN" if isinstance(v, float) and v != v else v for v in row)
 
