@@ -146,7 +146,12 @@ def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame)
     keyed = changes
     for name, (id_col, cols) in DIMENSIONS.items():
         keyed = null_safe_join(keyed, star[name].select(id_col, *cols), cols, "left")
-    keyed = materialize(_append_members(star, keyed, star_dir), "feed-merge-keyed")
+    # Stored before new members are looked for, which reads these rows once for each dimension.
+    keyed = _append_members(star, materialize(keyed, "feed-merge-members"), star_dir)
+    # Ids and price stand for the whole sale from here on.
+    keyed = materialize(
+        keyed.select("record_id", "received_at", "_old_tid", "_old_time", *FACT_KEY), "feed-merge-keyed"
+    )
 
     # Only the month folders of incoming sales and of the rows they supersede are
     # read or rewritten. Their ids are at most one per time member, a bounded list.
@@ -192,11 +197,8 @@ def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame)
     )
     takers = materialize(takers, "feed-merge-takers")
     keyed = null_safe_join(keyed, takers, FACT_KEY, "left")
-    appended_sales = (
-        keyed.where(F.col("_present_tid").isNull() & F.col("_reused_tid").isNull())
-        .select(*FACT_KEY, *SALE_COLUMNS)
-        .dropDuplicates(FACT_KEY)
-    )
+    new_sales = keyed.where(F.col("_present_tid").isNull() & F.col("_reused_tid").isNull())
+    appended_sales = new_sales.select(*FACT_KEY).distinct()
     # An earlier attempt of this delivery that stopped half way may have left
     # larger ids in this slice than the recorded one; ids it skipped are free.
     fact_top = _fact_top(spark, star_dir, star["resale"])
@@ -212,7 +214,7 @@ def merge_feed_delivery(spark: SparkSession, star_dir: str, delivery: DataFrame)
     free = materialize(dense_ids(free, "_n", ["transaction_id"]), "feed-merge-free")
     n_free = free.count()
     appended = materialize(
-        dense_ids(appended_sales, "_n", SALE_COLUMNS)
+        dense_ids(appended_sales, "_n", FACT_KEY)
         .join(free, "_n", "left")
         .select(F.coalesce("transaction_id", F.col("_n") + F.lit(top - n_free)).alias("transaction_id"), *FACT_KEY),
         "feed-merge-appended",

@@ -84,6 +84,18 @@ def test_ids_along_a_column_are_dense_and_rise_with_it(spark):
         assert [r.month for r in ids] == sorted(r.month for r in ids)
 
 
+def test_a_merge_keeps_no_texts_once_members_are_known(spark, scratch, monkeypatch):
+    stored = {}
+    real = star_feed.materialize
+    monkeypatch.setattr(star_feed, "materialize", lambda df, name: stored.setdefault(name, real(df, name)))
+    star_jobs.write_star(spark, sales_table(spark, [sale()]), scratch)
+    feed = [(1, 1, dt.datetime(2024, 1, 1)) + sale(), (2, 1, dt.datetime(2024, 1, 1)) + sale(block="2")]
+    star_feed.merge_feed_delivery(spark, scratch, spark.createDataFrame(feed, RESALE_FEED))
+    assert star_jobs.read_star(spark, scratch)["resale"].count() == 2
+    for name in ("feed-merge-keyed", "feed-merge-present", "feed-merge-appended", "feed-merge-final"):
+        assert not {"town", "month", "remaining_lease"} & set(stored[name].columns), name
+
+
 def _key(row):
     return tuple("NaN" if isinstance(v, float) and v != v else v for v in row)
 
